@@ -7,8 +7,9 @@ tables it needs, with declared schemas, and leaves the plan lazy.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfspark.plans import crawl
+from shelfspark.plans import catalogs, crawl, extracts, listings, loads, profiles, reports, rules
 from shelfspark.plans.context import Inputs
 from shelfspark.sources import captures as C
 
@@ -76,3 +77,205 @@ def broken_page_chains(spark: SparkSession, root: str) -> DataFrame:
 def empty_result_pages(spark: SparkSession, root: str) -> DataFrame:
     """Shop listing pages showing the no-results text."""
     return crawl.empty_result_pages(Inputs(spark, root).latest)
+
+
+# Extraction per page type.
+
+def html_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every hyperlink of the raw web pages table with its position and text."""
+    return extracts.html_records(Inputs(spark, root).table("pages"))
+
+
+def json_records(spark: SparkSession, root: str) -> DataFrame:
+    """One row per product object of the API maker's product lists."""
+    return extracts.json_records(Inputs(spark, root).latest)
+
+
+def extract_attribute_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Paged retailer product tiles read from their link attributes."""
+    return extracts.attribute_cards(Inputs(spark, root).latest)
+
+
+def extract_promo_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Promotion cards of every current promotion page."""
+    latest = Inputs(spark, root).latest
+    return extracts.promo_cards(crawl.captures_of(latest, "promo_mart"))
+
+
+def extract_brand_links(spark: SparkSession, root: str) -> DataFrame:
+    """Brand names and links of the keyword maker's brand index."""
+    return extracts.brand_links(Inputs(spark, root).latest)
+
+
+def extract_capacity_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Product names and capacities of the keyword maker's brand pages."""
+    return extracts.capacity_cards(Inputs(spark, root).latest)
+
+
+def extract_category_tabs(spark: SparkSession, root: str) -> DataFrame:
+    """Category code to label from the tile maker's tabs."""
+    return extracts.category_tabs(Inputs(spark, root).latest)
+
+
+def extract_brand_tiles(spark: SparkSession, root: str) -> DataFrame:
+    """Brands and their tab categories from the tile maker's brand grid."""
+    latest = Inputs(spark, root).latest
+    return extracts.brand_tiles(latest, extracts.category_tabs(latest))
+
+
+def extract_product_refs(spark: SparkSession, root: str) -> DataFrame:
+    """Product ids and names on the tile maker's brand pages."""
+    return extracts.product_refs(Inputs(spark, root).latest)
+
+
+def extract_embedded_html(spark: SparkSession, root: str) -> DataFrame:
+    """Product specs from the HTML held in the tile maker's JSON detail responses."""
+    return extracts.embedded_specs(Inputs(spark, root).latest)
+
+
+def extract_spec_table(spark: SparkSession, root: str) -> DataFrame:
+    """Content quantity from the shop's product detail tables."""
+    return extracts.spec_table(Inputs(spark, root).latest)
+
+
+def flyer_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Viewer URL, file name, file id and download URL of every flyer page."""
+    return extracts.flyer_manifest(Inputs(spark, root).latest)
+
+
+# Retailer listings.
+
+def _listing_inputs(spark, root):
+    inputs = Inputs(spark, root)
+    return inputs, inputs.latest, inputs.requests, inputs.keyword_rules, inputs.brand_rules
+
+
+def promo_listings_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Promotion retailer listing rows as the CSV export writes them (every row)."""
+    inputs, latest, requests, words, brands = _listing_inputs(spark, root)
+    return listings.promo_listings(latest, requests, words, brands)
+
+
+def paged_listings_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Paged retailer listing rows with a category and a brand, brands learned in arrival order."""
+    inputs, latest, requests, words, brands = _listing_inputs(spark, root)
+    rows, _ = listings.paged_listings(latest, inputs.chains, requests, words, brands)
+    return rows
+
+
+def learn_brand_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Brand rules the paged retailer job learns, in learning order."""
+    inputs, latest, requests, words, brands = _listing_inputs(spark, root)
+    _, rules = listings.paged_listings(latest, inputs.chains, requests, words, brands)
+    return rules
+
+
+def shop_listings_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Shop listing rows: first card per product URL, every row classified and branded."""
+    inputs, latest, requests, words, brands = _listing_inputs(spark, root)
+    return listings.shop_listings(latest, inputs.chains, requests, words, brands)
+
+
+def shop_listings_unseen(spark: SparkSession, root: str) -> DataFrame:
+    """Shop listing rows whose product URL the product table does not hold yet."""
+    inputs, latest, requests, words, brands = _listing_inputs(spark, root)
+    seen = inputs.table("loaded_products")
+    return listings.shop_listings(latest, inputs.chains, requests, words, brands, seen=seen)
+
+
+def promo_load_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Promotion retailer rows in the 13-column load shape; uncategorized rows are left out."""
+    rows = promo_listings_csv(spark, root).filter(F.col("category") != "")
+    return listings.to_load_rows(rows, profiles.PROMO_RETAILER, price_col="price")
+
+
+def paged_load_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Paged retailer rows in the 13-column load shape."""
+    return listings.to_load_rows(paged_listings_csv(spark, root), profiles.PAGED_RETAILER)
+
+
+def category_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and branded rows per retailer and category across the three retailer jobs."""
+    inputs, latest, requests, words, brands = _listing_inputs(spark, root)
+    paged, _ = listings.paged_listings(latest, inputs.chains, requests, words, brands)
+    return reports.category_counts({
+        "promo_mart": listings.promo_listings(latest, requests, words, brands),
+        "paged_mart": paged,
+        "shop_mall": listings.shop_listings(latest, inputs.chains, requests, words, brands),
+    })
+
+
+def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th-percentile shop price per category."""
+    return reports.approx_price_quantiles(shop_listings_csv(spark, root))
+
+
+def weekly_deal_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Appearance window and price range of each title on the weekly deals page."""
+    return reports.price_history(Inputs(spark, root).usable, profiles.WEEKLY_DEALS_URL)
+
+
+# Manufacturer catalogs.
+
+def api_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """API maker catalog rows."""
+    return catalogs.api_catalog(Inputs(spark, root).latest)
+
+
+def tiled_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Tile maker catalog rows."""
+    return catalogs.tiled_catalog(Inputs(spark, root).latest)
+
+
+def collection_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Collection maker catalog rows."""
+    inputs = Inputs(spark, root)
+    return catalogs.collection_catalog(inputs.latest, inputs.requests)
+
+
+def keyword_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword maker catalog rows."""
+    inputs = Inputs(spark, root)
+    return catalogs.keyword_catalog(inputs.latest, inputs.keyword_rules)
+
+
+def combined_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The four manufacturer catalogs in one table, in maker order."""
+    inputs = Inputs(spark, root)
+    latest = inputs.latest
+    return catalogs.combined_catalog([
+        catalogs.api_catalog(latest),
+        catalogs.tiled_catalog(latest),
+        catalogs.collection_catalog(latest, inputs.requests),
+        catalogs.keyword_catalog(latest, inputs.keyword_rules),
+    ])
+
+
+# Rules.
+
+def ordered_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Every rule set, brand rules included, ranked in file order."""
+    inputs = Inputs(spark, root)
+    return rules.ordered_rules(inputs.keyword_rules, inputs.brand_rules)
+
+
+def export_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """All rule keywords in set order and rank."""
+    return rules.export_keywords(ordered_rules(spark, root))
+
+
+def shadowed_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Rules that can never fire because an earlier rule's keyword is inside theirs."""
+    return rules.shadowed_rules(ordered_rules(spark, root))
+
+
+# Stored products.
+
+def seen_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct request URLs already in the product table."""
+    return loads.seen_urls(Inputs(spark, root).table("loaded_products"))
+
+
+def repeated_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Product-table rows that repeat an earlier load of the same row (rerun duplicates)."""
+    return loads.repeated_loads(Inputs(spark, root).table("loaded_products"))
