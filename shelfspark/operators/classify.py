@@ -5,9 +5,9 @@ in the text or the keyword length. An empty keyword matches every non-empty text
 
 Two plans give the same answer:
 
-* ``inline`` — for a rule table of checked, bounded size: the rules become one
-  generated ``CASE WHEN instr(...)`` chain over the product rows, so rows are never
-  shuffled and the match runs in whole-stage code generation.
+* ``inline`` — for a rule table of checked, bounded size: the rules become a
+  ``CASE WHEN instr(...)`` chain (or, for longer tables, one literal array
+  scanned in rank order) over the product rows, so rows are never shuffled.
 * ``join`` — for rule tables of any size: every distinct text is cut into its
   substrings of the lengths that occur among the keywords, and those are
   equi-joined to the keywords; the smallest matching rank wins and is joined back.
@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 # Rule tables up to this many rows are inlined into the plan.
 MAX_INLINE_RULES = 2000
+# Up to this many rules the inline plan is a CASE chain (compiled with the rest of
+# the stage); longer tables become one literal array scanned in order.
+MAX_CASE_RULES = 64
 
 
 def substrings_of_lengths(text: Column, lengths: list[int]) -> Column:
@@ -55,18 +58,29 @@ def _non_empty(c: Column) -> Column:
 
 def _inline(df: DataFrame, texts: list[Column], rules: list, payload: list[str],
             guard: Column, out: str) -> DataFrame:
-    branch = None
-    for rule in sorted(rules, key=lambda r: r["rank"]):
-        cond = reduce(lambda a, b: a | b,
-                      [F.coalesce(F.instr(t, rule["keyword"]) > 0, F.lit(False)) for t in texts])
-        value = F.struct(F.lit(rule["rank"]).alias("rank"),
-                         *[F.lit(rule[p]).cast("string").alias(p) for p in payload])
-        branch = F.when(cond, value) if branch is None else branch.when(cond, value)
-    if branch is None:
-        empty = F.struct(F.lit(None).cast("int").alias("rank"),
-                         *[F.lit(None).cast("string").alias(p) for p in payload])
-        return df.withColumn(out, F.when(F.lit(False), empty))
-    return df.withColumn(out, F.when(guard, branch))
+    ordered = sorted(rules, key=lambda r: r["rank"])
+
+    def value(rule):
+        return F.struct(F.lit(rule["rank"]).cast("int").alias("rank"),
+                        *[F.lit(rule[p]).cast("string").alias(p) for p in payload])
+
+    if not ordered:
+        return df.withColumn(out, F.when(F.lit(False), value({"rank": None, **{p: None for p in payload}})))
+    if len(ordered) <= MAX_CASE_RULES:
+        branch = None
+        for rule in ordered:
+            cond = reduce(lambda a, b: a | b,
+                          [F.coalesce(F.instr(t, rule["keyword"]) > 0, F.lit(False)) for t in texts])
+            branch = F.when(cond, value(rule)) if branch is None else branch.when(cond, value(rule))
+        return df.withColumn(out, F.when(guard, branch))
+    table = F.array(*[F.struct(F.lit(r["keyword"]).alias("keyword"), value(r).alias("v")) for r in ordered])
+
+    def hit(r):
+        return reduce(lambda a, b: a | b,
+                      [F.coalesce(F.instr(t, r["keyword"]) > 0, F.lit(False)) for t in texts])
+
+    first = F.try_element_at(F.filter(table, hit), F.lit(1))
+    return df.withColumn(out, F.when(guard, first["v"]))
 
 
 def _joined(df: DataFrame, texts: list[Column], rules: DataFrame, payload: list[str],
