@@ -178,3 +178,96 @@ def broken_page_chains(requests: DataFrame, chains: DataFrame, visitable: DataFr
         .join(listing_seeds.select("seed_id", "source"), "seed_id")
         .select("seed_id", "source", "n_pages", "end_reason", "last_url")
     )
+
+
+# Reference SQL (DuckDB dialect) for the crawl-structure queries; see
+# shelfspark.sources.captures for the shared capture checks.
+
+CATEGORY_TREE_SQL = """
+trees AS (
+  SELECT url AS tree_url,
+         (CASE WHEN starts_with(body, chr(65279)) THEN substr(body, 2) ELSE body END)::JSON AS doc
+  FROM latest WHERE source = 'shop_mall' AND ends_with(url, '/api/categories')
+),
+nodes AS (
+  SELECT t.tree_url, [g.i + 1] AS pos_path,
+         json_extract_string(g.e, '$.displayName.zh_TW') AS path,
+         json_extract_string(g.e, '$.shopCategoryKey') AS key,
+         json_extract(g.e, '$.children') AS children, 1 AS depth
+  FROM trees t, LATERAL (
+    SELECT r.i, json_extract(t.doc, '$.categories[' || r.i || ']') AS e
+    FROM range(CAST(coalesce(json_array_length(t.doc, '$.categories'), 0) AS BIGINT)) AS r(i)) AS g
+  UNION ALL
+  SELECT n.tree_url, list_append(n.pos_path, g.i + 1),
+         n.path || '-' || json_extract_string(g.e, '$.displayName.zh_TW'),
+         json_extract_string(g.e, '$.shopCategoryKey'),
+         json_extract(g.e, '$.children'), n.depth + 1
+  FROM nodes n, LATERAL (
+    SELECT r.i, json_extract(n.children, '$[' || r.i || ']') AS e
+    FROM range(CAST(coalesce(json_array_length(n.children), 0) AS BIGINT)) AS r(i)) AS g
+),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY tree_url ORDER BY pos_path) AS node_pos FROM nodes),
+tree AS (
+  SELECT tree_url, path, first(key ORDER BY node_pos DESC) AS key, min(node_pos) AS node_pos,
+         first(depth ORDER BY node_pos) AS depth
+  FROM numbered GROUP BY tree_url, path
+)"""
+
+SEED_REQUESTS_SQL = """
+requests AS (
+  SELECT seed_id, source, base_url, seed_pos, label, base_url || '/zh/' || label AS start_url
+  FROM seeds WHERE source = 'paged_mart'
+  UNION ALL
+  SELECT seed_id, source, base_url, seed_pos, label, base_url || '/' || code
+  FROM seeds WHERE source = 'promo_mart' AND code IS NOT NULL AND code <> ''
+  UNION ALL
+  SELECT seed_id, source, base_url, seed_pos, label,
+         base_url || '/collections/' || code || '/products.json?per=1000'
+  FROM seeds WHERE source = 'collection_maker' AND code IS NOT NULL AND code <> ''
+  UNION ALL
+  SELECT s.seed_id, s.source, s.base_url, s.seed_pos, s.label, s.base_url || '/category/' || t.key
+  FROM seeds s JOIN tree t ON t.tree_url = s.base_url || '/api/categories' AND t.path = s.label
+  WHERE s.source = 'shop_mall' AND t.key IS NOT NULL AND t.key <> ''
+)"""
+
+
+def _with(*parts: str) -> str:
+    return "WITH RECURSIVE " + ",\n".join(p.strip() for p in parts)
+
+
+def _capture_ctes() -> str:
+    from shelfspark.sources.captures import USABLE_CAPTURES_SQL
+
+    return USABLE_CAPTURES_SQL
+
+
+FLATTEN_CATEGORY_TREE_SQL = _with(_capture_ctes(), CATEGORY_TREE_SQL) + "\nSELECT * FROM tree\n"
+
+SEED_REQUESTS_QUERY_SQL = _with(_capture_ctes(), CATEGORY_TREE_SQL, SEED_REQUESTS_SQL) + "\nSELECT * FROM requests\n"
+
+MISSING_SEED_CODES_SQL = _with(_capture_ctes(), CATEGORY_TREE_SQL) + """
+SELECT seed_id, source, label, 'blank_code' AS reason FROM seeds
+WHERE source IN ('promo_mart', 'collection_maker') AND (code IS NULL OR code = '')
+UNION ALL
+SELECT s.seed_id, s.source, s.label,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM latest l WHERE l.source = 'shop_mall'
+                                AND l.url = s.base_url || '/api/categories') THEN 'no_tree'
+            WHEN t.path IS NULL THEN 'not_in_tree'
+            WHEN t.key IS NULL OR t.key = '' THEN 'blank_code' END AS reason
+FROM seeds s LEFT JOIN tree t ON t.tree_url = s.base_url || '/api/categories' AND t.path = s.label
+WHERE s.source = 'shop_mall'
+  AND (t.path IS NULL OR t.key IS NULL OR t.key = ''
+       OR NOT EXISTS (SELECT 1 FROM latest l WHERE l.source = 'shop_mall' AND l.url = s.base_url || '/api/categories'))
+"""
+
+UNCAPTURED_SEEDS_SQL = _with(_capture_ctes(), CATEGORY_TREE_SQL, SEED_REQUESTS_SQL) + """
+SELECT r.seed_id, r.source, r.start_url,
+       (SELECT count(DISTINCT c.capture_id) FROM checked c WHERE c.url = r.start_url AND c.reason IS NOT NULL) AS n_failed
+FROM requests r
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.url = r.start_url AND l.request_key = '')
+"""
+
+EMPTY_RESULT_PAGES_SQL = _with(_capture_ctes()) + """
+SELECT url, capture_id, captured_at FROM latest
+WHERE source = 'shop_mall' AND contains(url, '/category/') AND contains(body, '查無符合條件的商品。')
+"""

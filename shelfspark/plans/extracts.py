@@ -130,3 +130,30 @@ def flyer_manifest(latest: DataFrame) -> DataFrame:
         "page_url", "viewer_url", "file_id", "file_name",
         T.build_url(P.FLYER_DOWNLOAD_PREFIX, F.col("file_id"), P.FLYER_DOWNLOAD_SUFFIX).alias("download_url"),
     )
+
+
+def _json_records_sql() -> str:
+    from shelfspark.sources.captures import USABLE_CAPTURES_SQL
+
+    return f"""
+WITH {USABLE_CAPTURES_SQL},
+bodies AS (
+  SELECT url, (CASE WHEN starts_with(body, chr(65279)) THEN substr(body, 2) ELSE body END)::JSON AS doc
+  FROM latest WHERE source = 'api_maker' AND ends_with(url, '/products')
+),
+items AS (
+  SELECT b.url, g.i + 1 AS pos, g.e FROM bodies b, LATERAL (
+    SELECT r.i, json_extract(b.doc, '$.data[' || r.i || ']') AS e
+    FROM range(CAST(CASE WHEN json_type(b.doc, '$.data') = 'ARRAY' THEN json_array_length(b.doc, '$.data') ELSE 0 END AS BIGINT))
+      AS r(i)) AS g
+)
+SELECT url, CAST(pos AS INT) AS pos,
+       json_extract_string(e, '$.brand_sub_category_name_zh') AS subcategory,
+       json_extract_string(e, '$.name_zh') AS name,
+       json_extract_string(e, '$.capacity') AS capacity
+FROM items WHERE json_type(e) = 'OBJECT'
+"""
+
+
+# Reference SQL (DuckDB dialect) for the generic JSON record extraction.
+JSON_RECORDS_SQL = _json_records_sql()

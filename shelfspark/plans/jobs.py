@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from shelfspark.plans import catalogs, crawl, extracts, listings, loads, profiles, reports, rules
 from shelfspark.plans.context import Inputs
 from shelfspark.sources import captures as C
+from shelfspark.sources.tables import table_path
+from shelfspark.streaming import captures as streams
 
 
 def capture_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -279,3 +281,30 @@ def seen_urls(spark: SparkSession, root: str) -> DataFrame:
 def repeated_loads(spark: SparkSession, root: str) -> DataFrame:
     """Product-table rows that repeat an earlier load of the same row (rerun duplicates)."""
     return loads.repeated_loads(Inputs(spark, root).table("loaded_products"))
+
+
+# Continuous jobs over the capture log, run here until the log is drained.
+
+def capture_stream_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The current-capture table as the streaming job maintains it, after the whole log arrived."""
+    folder = streams.run_folder(spark, "capture_stream_latest")
+    stream = streams.read_capture_stream(spark, table_path(root, "captures"))
+    streams.maintain_latest(stream, f"{folder}/table", f"{folder}/checkpoint")
+    return streams.read_latest_table(spark, f"{folder}/table")
+
+
+def captures_per_hour_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Crawl volume, failures, late arrivals and URLs per source and capture hour, from the stream."""
+    folder = streams.run_folder(spark, "captures_per_hour_stream")
+    stream = streams.read_capture_stream(spark, table_path(root, "captures"))
+    streams.hourly_volume(stream, f"{folder}/table", f"{folder}/checkpoint")
+    return streams.read_hourly_table(spark, f"{folder}/table")
+
+
+def promo_cards_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Classified cards of every usable promotion capture, appended as the log streams in."""
+    folder = streams.run_folder(spark, "promo_cards_stream")
+    stream = streams.read_capture_stream(spark, table_path(root, "captures"))
+    words = Inputs(spark, root).keyword_rules
+    streams.classify_promo_stream(stream, words, f"{folder}/table", f"{folder}/checkpoint")
+    return spark.read.parquet(f"{folder}/table")

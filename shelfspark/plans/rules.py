@@ -111,3 +111,34 @@ def save_rules(brand_rules: DataFrame, learned: DataFrame, path: str) -> None:
         "keyword", "brand", "manufacturer")
     brand_rules.select("priority", "keyword", "brand", "manufacturer").unionByName(added).write.mode(
         "errorifexists").parquet(path)
+
+
+# Reference SQL (DuckDB dialect) for the rule queries, over views named after the tables.
+
+ORDERED_RULES_SQL = """
+WITH r AS (
+  SELECT rule_set, priority, keyword, value, CAST(NULL AS VARCHAR) AS manufacturer FROM keyword_rules
+  UNION ALL
+  SELECT 'product2brand2manufacturer', priority, keyword, brand, manufacturer FROM brand_rules
+)
+SELECT rule_set, CAST(row_number() OVER (PARTITION BY rule_set ORDER BY priority, keyword, value) AS INT) AS rank,
+       priority, keyword, value, manufacturer
+FROM r
+"""
+
+EXPORT_KEYWORDS_SQL = f"""
+WITH ordered AS ({ORDERED_RULES_SQL}),
+sets(rule_set, set_pos) AS (VALUES ('product2subcategory', 0), ('subcategory2category', 1),
+                                   ('product2category', 2), ('product2brand2manufacturer', 3))
+SELECT CAST(row_number() OVER (ORDER BY s.set_pos, o.rank) AS INT) AS pos, o.rule_set, o.keyword
+FROM ordered o JOIN sets s USING (rule_set)
+"""
+
+SHADOWED_RULES_SQL = f"""
+WITH ordered AS ({ORDERED_RULES_SQL})
+SELECT b.rule_set, b.rank, b.keyword,
+       min(a.rank) AS shadow_rank, arg_min(a.keyword, a.rank) AS shadow_keyword
+FROM ordered b JOIN ordered a
+  ON a.rule_set = b.rule_set AND a.rank < b.rank AND contains(b.keyword, a.keyword)
+GROUP BY b.rule_set, b.rank, b.keyword
+"""

@@ -124,3 +124,55 @@ def changed_pages(usable: DataFrame) -> DataFrame:
     return joined.filter(
         prev_id.isNotNull() & ((prev_digest != F.col("digest")) | (prev_size != F.col("size")))
     ).select(*keys, "capture_id", prev_id.alias("prev_capture_id"), "captured_at")
+
+
+# Reference SQL (DuckDB dialect) stating what the capture queries return, over
+# views named after the tables. The tests compare the Spark jobs with it.
+
+USABLE_CAPTURES_SQL = """
+checked AS (
+  SELECT *,
+    CASE WHEN status_code IS NULL OR status_code <> 200 THEN 'http_status'
+         WHEN body IS NULL OR body = '' THEN 'no_body'
+         WHEN left(CASE WHEN starts_with(body, chr(65279)) THEN substr(body, 2) ELSE body END, 1) IN ('{', '[')
+              AND NOT json_valid(CASE WHEN starts_with(body, chr(65279)) THEN substr(body, 2) ELSE body END)
+              THEN 'bad_json'
+         WHEN left(body, 1) = '<' AND NOT regexp_matches(body, '</[hH][tT][mM][lL]>') THEN 'truncated_html'
+    END AS reason
+  FROM captures
+),
+usable AS (SELECT * EXCLUDE (reason) FROM checked WHERE reason IS NULL),
+latest AS (
+  SELECT url, request_key, capture_id, source, captured_at, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY url, request_key ORDER BY captured_at DESC, capture_id DESC) AS rn
+    FROM usable) WHERE rn = 1
+)"""
+
+CAPTURE_QUARANTINE_SQL = f"""
+WITH {USABLE_CAPTURES_SQL}
+SELECT DISTINCT capture_id, source, url, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+LATEST_CAPTURES_SQL = f"""
+WITH {USABLE_CAPTURES_SQL}
+SELECT * FROM latest
+"""
+
+LATE_CAPTURES_SQL = """
+SELECT DISTINCT capture_id, source, url, captured_at,
+       (epoch_us(ingested_at) - epoch_us(captured_at)) // 1000000 AS lag_seconds
+FROM captures
+WHERE epoch_us(ingested_at) - epoch_us(captured_at) > 86400000000
+"""
+
+CHANGED_PAGES_SQL = f"""
+WITH {USABLE_CAPTURES_SQL},
+distinct_usable AS (SELECT DISTINCT url, request_key, capture_id, captured_at, body FROM usable),
+stepped AS (
+  SELECT *, lag(capture_id) OVER w AS prev_capture_id, lag(body) OVER w AS prev_body
+  FROM distinct_usable
+  WINDOW w AS (PARTITION BY url, request_key ORDER BY captured_at, capture_id)
+)
+SELECT url, request_key, capture_id, prev_capture_id, captured_at
+FROM stepped WHERE prev_capture_id IS NOT NULL AND body <> prev_body
+"""
