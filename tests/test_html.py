@@ -84,7 +84,7 @@ def test_missing_container_gives_no_records():
 
 def test_strict_json():
     assert is_strict_json('{"a": 1}')
-    assert is_strict_json('﻿[1, 2]')
+    assert is_strict_json('\ufeff[1, 2]')
     assert not is_strict_json('{"a": 1} x')
     assert not is_strict_json('{"a": NaN}')
     assert not is_strict_json("{'a': 1}")
@@ -93,7 +93,7 @@ def test_strict_json():
 
 
 def test_json_array_records_keeps_number_text_and_positions():
-    body = '﻿{"data": [{"name_zh": "A", "capacity": 1.50}, 5, null, {"name_zh": null}, {"x": 1}]}'
+    body = '\ufeff{"data": [{"name_zh": "A", "capacity": 1.50}, 5, null, {"name_zh": null}, {"x": 1}]}'
     assert json_array_records(body, "data", ("name_zh", "capacity")) == [
         (1, "A", "1.50"), (4, None, None), (5, None, None),
     ]
