@@ -56,31 +56,38 @@ def _non_empty(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
 
+def sql_string(value) -> str:
+    """A Spark SQL literal for a Python string or None."""
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _inline(df: DataFrame, texts: list[Column], rules: list, payload: list[str],
             guard: Column, out: str) -> DataFrame:
+    # The rule expression is written as one SQL text and parsed once in the JVM;
+    # building it column by column from Python costs a round trip per literal.
     ordered = sorted(rules, key=lambda r: r["rank"])
+    names = [f"_t{i}" for i in range(len(texts))]
+    staged = df.withColumns({n: t for n, t in zip(names, texts)}).withColumn("_guard", guard)
+
+    def value(rule) -> str:
+        fields = ", ".join(f"'{p}', {sql_string(rule[p])}" for p in payload)
+        return f"named_struct('rank', CAST({int(rule['rank'])} AS INT){', ' if fields else ''}{fields})"
 
-    def value(rule):
-        return F.struct(F.lit(rule["rank"]).cast("int").alias("rank"),
-                        *[F.lit(rule[p]).cast("string").alias(p) for p in payload])
+    def hit(keyword_sql: str) -> str:
+        return " OR ".join(f"coalesce(instr({n}, {keyword_sql}) > 0, false)" for n in names)
 
     if not ordered:
-        return df.withColumn(out, F.when(F.lit(False), value({"rank": None, **{p: None for p in payload}})))
-    if len(ordered) <= MAX_CASE_RULES:
-        branch = None
-        for rule in ordered:
-            cond = reduce(lambda a, b: a | b,
-                          [F.coalesce(F.instr(t, rule["keyword"]) > 0, F.lit(False)) for t in texts])
-            branch = F.when(cond, value(rule)) if branch is None else branch.when(cond, value(rule))
-        return df.withColumn(out, F.when(guard, branch))
-    table = F.array(*[F.struct(F.lit(r["keyword"]).alias("keyword"), value(r).alias("v")) for r in ordered])
-
-    def hit(r):
-        return reduce(lambda a, b: a | b,
-                      [F.coalesce(F.instr(t, r["keyword"]) > 0, F.lit(False)) for t in texts])
-
-    first = F.try_element_at(F.filter(table, hit), F.lit(1))
-    return df.withColumn(out, F.when(guard, first["v"]))
+        expr = "CAST(NULL AS STRUCT<rank: INT" + "".join(f", {p}: STRING" for p in payload) + ">)"
+    elif len(ordered) <= MAX_CASE_RULES:
+        branches = " ".join(f"WHEN {hit(sql_string(r['keyword']))} THEN {value(r)}" for r in ordered)
+        expr = f"CASE WHEN _guard THEN CASE {branches} END END"
+    else:
+        table = ", ".join(f"named_struct('keyword', {sql_string(r['keyword'])}, 'v', {value(r)})" for r in ordered)
+        expr = (f"CASE WHEN _guard THEN try_element_at(filter(array({table}), r -> "
+                f"{hit('r.keyword')}), 1).v END")
+    return staged.withColumn(out, F.expr(expr)).drop("_guard", *names)
 
 
 def _joined(df: DataFrame, texts: list[Column], rules: DataFrame, payload: list[str],
