@@ -83,7 +83,7 @@ def scan_rule_file(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
     sets = text.select(F.posexplode(F.json_object_keys("value")).alias("set_pos", "rule_set"), "value")
     entries = sets.select(
         "rule_set",
-        F.get_json_object("value", F.concat(F.lit("$."), F.col("rule_set"))).alias("rules"),
+        F.from_json("value", "map<string,string>")[F.col("rule_set")].alias("rules"),
     ).select("rule_set", "rules", F.posexplode(F.json_object_keys("rules")).alias("pos", "keyword"))
     valued = entries.select(
         "rule_set", (F.col("pos") + 1).cast("int").alias("priority"), "keyword",
@@ -142,3 +142,11 @@ FROM ordered b JOIN ordered a
   ON a.rule_set = b.rule_set AND a.rank < b.rank AND contains(b.keyword, a.keyword)
 GROUP BY b.rule_set, b.rank, b.keyword
 """
+
+
+def write_keyword_csv(keywords: DataFrame, path: str) -> None:
+    """Writes the keyword export as one CSV file with the single header ``keyword`` (UTF-8 with BOM), in order."""
+    from shelfspark.sources.sinks import sink_csv
+
+    sink_csv(keywords.select("keyword", "pos"), path, headers=["keyword", "pos"], order_by=["pos"],
+             single_file=True, columns=["keyword"])

@@ -176,3 +176,14 @@ stepped AS (
 SELECT url, request_key, capture_id, prev_capture_id, captured_at
 FROM stepped WHERE prev_capture_id IS NOT NULL AND body <> prev_body
 """
+
+
+def write_checked_captures(checked: DataFrame, clean_path: str, quarantine_path: str) -> None:
+    """Writes the usable captures to a clean table and the failing ones, with their reason, to a quarantine table.
+
+    Both tables are partitioned by source so each crawler job reads only its own
+    captures. The clean table keeps copies of a capture as the log has them.
+    """
+    usable_captures(checked).write.mode("errorifexists").partitionBy("source").parquet(clean_path)
+    failing = checked.filter(F.col("reason").isNotNull()).dropDuplicates(["capture_id"])
+    failing.write.mode("errorifexists").partitionBy("source").parquet(quarantine_path)

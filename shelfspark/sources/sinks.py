@@ -20,13 +20,19 @@ BOM = "\ufeff"
 
 
 def sink_csv(df: DataFrame, path: str, headers: list[str] | None = None,
-             order_by: list[str] | None = None, single_file: bool = False) -> None:
-    """Writes ``df`` as CSV with ``headers`` (default: the column names), overwriting ``path``."""
+             order_by: list[str] | None = None, single_file: bool = False,
+             columns: list[str] | None = None) -> None:
+    """Writes ``df`` as CSV with ``headers`` (default: the column names), overwriting ``path``.
+
+    ``order_by`` sorts the output (a range shuffle, so part files follow each
+    other in order); ``columns`` limits the written columns to those headers.
+    """
     names = headers or df.columns
-    out = df.select(*[F.col(c).cast("string").alias(n) for c, n in zip(df.columns, names)])
-    if order_by:
-        out = df.orderBy(*order_by).select(
-            *[F.col(c).cast("string").alias(n) for c, n in zip(df.columns, names)])
+    renamed = [F.col(c).cast("string").alias(n) for c, n in zip(df.columns, names)]
+    ordered = df.orderBy(*order_by) if order_by else df
+    out = ordered.select(*renamed)
+    if columns:
+        out = out.select(*columns)
     if single_file:
         out = out.coalesce(1)
     first = out.columns[0]

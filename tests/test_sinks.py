@@ -42,3 +42,28 @@ def test_jdbc_append_round_trip(spark, scratch_dir):
     got = sorted(tuple(r) for r in back.collect())
     want = sorted([(r[0], r[1], r[3]) for r in ROWS] * 2)
     assert got == want
+
+
+def test_keyword_csv_and_checked_captures(spark, data_root, scratch_dir):
+    from shelfspark.plans import jobs
+    from shelfspark.plans.context import Inputs
+    from shelfspark.plans.rules import write_keyword_csv
+    from shelfspark.sources.captures import write_checked_captures
+
+    folder = os.path.join(data_root, "sf0.001")
+    keywords = jobs.export_keywords(spark, folder)
+    path = os.path.join(scratch_dir, "keywords")
+    write_keyword_csv(keywords, path)
+    part = [f for f in os.listdir(path) if f.endswith(".csv")][0]
+    with open(os.path.join(path, part), encoding="utf-8") as f:
+        lines = f.read().split("\n")
+    assert lines[0] == "\ufeffkeyword"
+    want = [r["keyword"] for r in keywords.orderBy("pos").collect()]
+    back = [r[0] for r in read_csv(spark, path).collect()]
+    assert [w or "" for w in back] == [w or "" for w in want]
+
+    inputs = Inputs(spark, folder)
+    clean, bad = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "quarantine")
+    write_checked_captures(inputs.checked, clean, bad)
+    assert spark.read.parquet(bad).select("capture_id").distinct().count() == inputs.rejected.count()
+    assert spark.read.parquet(clean).count() == inputs.usable.count()
