@@ -11,6 +11,7 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfspark.sources import captures as C
 from shelfspark.sources.tables import read_table
@@ -44,6 +45,21 @@ class Inputs:
     def latest(self) -> DataFrame:
         return C.latest_captures(self.usable).persist(StorageLevel.MEMORY_AND_DISK)
 
+    def latest_where(self, url_condition) -> DataFrame:
+        """The current usable capture of every request whose URL meets ``url_condition``.
+
+        The condition is on the grouping key, so it is applied to the raw log
+        before validation and aggregation (and reaches the Parquet scan) without
+        changing which capture is current.
+        """
+        subset = self.captures.filter(url_condition)
+        return C.latest_captures(C.usable_captures(C.capture_checks(subset)))
+
+    def latest_of_urls(self, urls: DataFrame) -> DataFrame:
+        """The current usable capture of each URL in ``urls`` (column ``url``), found by a semi-join first."""
+        subset = self.captures.join(urls.select("url").distinct(), "url", "left_semi")
+        return C.latest_captures(C.usable_captures(C.capture_checks(subset)))
+
     @cached_property
     def seeds(self) -> DataFrame:
         return self.table("seeds")
@@ -56,11 +72,25 @@ class Inputs:
     def brand_rules(self) -> DataFrame:
         return self.table("brand_rules")
 
+    def usable_where(self, url_condition) -> DataFrame:
+        """Usable captures (copies included) of the URLs meeting ``url_condition``."""
+        return C.usable_captures(C.capture_checks(self.captures.filter(url_condition)))
+
+    @cached_property
+    def tree_captures(self) -> DataFrame:
+        return self.latest_where(F.col("url").endswith("/api/categories"))
+
+    @cached_property
+    def listing_latest(self) -> DataFrame:
+        """Current listing pages (paged retailer /zh/, shop /category/), kept for the jobs that read them twice."""
+        cond = F.col("url").contains("/zh/") | F.col("url").contains("/category/")
+        return self.latest_where(cond).persist(StorageLevel.MEMORY_AND_DISK)
+
     @cached_property
     def tree(self) -> DataFrame:
         from shelfspark.plans.crawl import category_tree
 
-        return category_tree(self.latest).persist(StorageLevel.MEMORY_AND_DISK)
+        return category_tree(self.tree_captures).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def requests(self) -> DataFrame:
@@ -68,11 +98,16 @@ class Inputs:
 
         return seed_requests(self.seeds, self.tree).persist(StorageLevel.MEMORY_AND_DISK)
 
+    def start_pages(self, source: str) -> DataFrame:
+        """Current captures of one source's start URLs."""
+        urls = self.requests.filter(F.col("source") == source).select(F.col("start_url").alias("url"))
+        return self.latest_of_urls(urls)
+
     @cached_property
     def chain_parts(self):
         from shelfspark.plans.crawl import chain_inputs
 
-        return chain_inputs(self.latest)
+        return chain_inputs(self.listing_latest)
 
     @cached_property
     def chains(self) -> DataFrame:

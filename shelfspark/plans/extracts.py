@@ -109,11 +109,12 @@ def json_records(latest: DataFrame) -> DataFrame:
     )
 
 
-def flyer_manifest(latest: DataFrame) -> DataFrame:
+def flyer_manifest(latest: DataFrame, latest_of_urls=None) -> DataFrame:
     """One row per flyer page: page_url, viewer_url, file_id, file_name, download_url.
 
     The viewer page is whatever capture of the viewer URL is current; a page
-    without an embedded viewer has nulls.
+    without an embedded viewer has nulls. ``latest_of_urls`` maps a DataFrame of
+    URLs to their current captures (default: look them up in ``latest``).
     """
     pages = captures_of(latest, "flyer_mart", contains="/dm/")
     frames = extract_html(pages, P.FLYER_FRAMES, ["url"]).filter(F.col("item_pos") == 1)
@@ -123,7 +124,8 @@ def flyer_manifest(latest: DataFrame) -> DataFrame:
         "page_url", "left",
     )
     wanted = linked.select(F.col("viewer_url").alias("url")).filter(F.col("url").isNotNull()).distinct()
-    viewers = latest.filter(F.col("request_key") == "").join(wanted, "url", "left_semi")
+    found = latest_of_urls(wanted) if latest_of_urls is not None else latest.join(wanted, "url", "left_semi")
+    viewers = found.filter(F.col("request_key") == "")
     titles = extract_html(viewers, P.VIEWER_TITLES, ["url"]).filter(F.col("item_pos") == 1).select(
         F.col("url").alias("viewer_url"), F.col("content").alias("file_name"))
     return linked.join(titles, "viewer_url", "left").select(

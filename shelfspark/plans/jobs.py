@@ -49,13 +49,17 @@ def seed_requests(spark: SparkSession, root: str) -> DataFrame:
 def missing_seed_codes(spark: SparkSession, root: str) -> DataFrame:
     """Seeds that cannot be crawled, with the reason."""
     inputs = Inputs(spark, root)
-    return crawl.missing_seed_codes(inputs.seeds, inputs.latest, inputs.tree)
+    return crawl.missing_seed_codes(inputs.seeds, inputs.tree_captures, inputs.tree)
 
 
 def uncaptured_seeds(spark: SparkSession, root: str) -> DataFrame:
     """Start URLs never captured successfully, with their failed capture count."""
     inputs = Inputs(spark, root)
-    return crawl.uncaptured_seeds(inputs.requests, inputs.latest, inputs.rejected)
+    urls = inputs.requests.select(F.col("start_url").alias("url"))
+    subset = inputs.captures.join(urls.distinct(), "url", "left_semi")
+    checked = C.capture_checks(subset)
+    latest = C.latest_captures(C.usable_captures(checked))
+    return crawl.uncaptured_seeds(inputs.requests, latest, C.quarantine(checked))
 
 
 def extract_next_link(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +82,7 @@ def broken_page_chains(spark: SparkSession, root: str) -> DataFrame:
 
 def empty_result_pages(spark: SparkSession, root: str) -> DataFrame:
     """Shop listing pages showing the no-results text."""
-    return crawl.empty_result_pages(Inputs(spark, root).latest)
+    return crawl.empty_result_pages(Inputs(spark, root).latest_where(F.col("url").contains("/category/")))
 
 
 # Extraction per page type.
@@ -90,7 +94,7 @@ def html_records(spark: SparkSession, root: str) -> DataFrame:
 
 def json_records(spark: SparkSession, root: str) -> DataFrame:
     """One row per product object of the API maker's product lists."""
-    return extracts.json_records(Inputs(spark, root).latest)
+    return extracts.json_records(Inputs(spark, root).latest_where(F.col("url").endswith("/products")))
 
 
 def extract_attribute_cards(spark: SparkSession, root: str) -> DataFrame:
@@ -106,56 +110,57 @@ def extract_promo_cards(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_brand_links(spark: SparkSession, root: str) -> DataFrame:
     """Brand names and links of the keyword maker's brand index."""
-    return extracts.brand_links(Inputs(spark, root).latest)
+    return extracts.brand_links(Inputs(spark, root).latest_where(F.col("url").endswith("/brands")))
 
 
 def extract_capacity_cards(spark: SparkSession, root: str) -> DataFrame:
     """Product names and capacities of the keyword maker's brand pages."""
-    return extracts.capacity_cards(Inputs(spark, root).latest)
+    return extracts.capacity_cards(Inputs(spark, root).latest_where(F.col("url").contains("/brand/")))
 
 
 def extract_category_tabs(spark: SparkSession, root: str) -> DataFrame:
     """Category code to label from the tile maker's tabs."""
-    return extracts.category_tabs(Inputs(spark, root).latest)
+    return extracts.category_tabs(Inputs(spark, root).latest_where(F.col("url").endswith("/brands")))
 
 
 def extract_brand_tiles(spark: SparkSession, root: str) -> DataFrame:
     """Brands and their tab categories from the tile maker's brand grid."""
-    latest = Inputs(spark, root).latest
+    latest = Inputs(spark, root).latest_where(F.col("url").endswith("/brands"))
     return extracts.brand_tiles(latest, extracts.category_tabs(latest))
 
 
 def extract_product_refs(spark: SparkSession, root: str) -> DataFrame:
     """Product ids and names on the tile maker's brand pages."""
-    return extracts.product_refs(Inputs(spark, root).latest)
+    return extracts.product_refs(Inputs(spark, root).latest_where(F.col("url").contains("/brand/")))
 
 
 def extract_embedded_html(spark: SparkSession, root: str) -> DataFrame:
     """Product specs from the HTML held in the tile maker's JSON detail responses."""
-    return extracts.embedded_specs(Inputs(spark, root).latest)
+    return extracts.embedded_specs(Inputs(spark, root).latest_where(F.col("url").endswith("/api/product")))
 
 
 def extract_spec_table(spark: SparkSession, root: str) -> DataFrame:
     """Content quantity from the shop's product detail tables."""
-    return extracts.spec_table(Inputs(spark, root).latest)
+    return extracts.spec_table(Inputs(spark, root).latest_where(F.col("url").contains("/product/")))
 
 
 def flyer_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Viewer URL, file name, file id and download URL of every flyer page."""
-    return extracts.flyer_manifest(Inputs(spark, root).latest)
+    inputs = Inputs(spark, root)
+    return extracts.flyer_manifest(inputs.latest_where(F.col("url").contains("/dm/")), inputs.latest_of_urls)
 
 
 # Retailer listings.
 
 def _listing_inputs(spark, root):
     inputs = Inputs(spark, root)
-    return inputs, inputs.latest, inputs.requests, inputs.keyword_rules, inputs.brand_rules
+    return inputs, inputs.listing_latest, inputs.requests, inputs.keyword_rules, inputs.brand_rules
 
 
 def promo_listings_csv(spark: SparkSession, root: str) -> DataFrame:
     """Promotion retailer listing rows as the CSV export writes them (every row)."""
-    inputs, latest, requests, words, brands = _listing_inputs(spark, root)
-    return listings.promo_listings(latest, requests, words, brands)
+    inputs, _, requests, words, brands = _listing_inputs(spark, root)
+    return listings.promo_listings(inputs.start_pages("promo_mart"), requests, words, brands)
 
 
 def paged_listings_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -201,7 +206,7 @@ def category_counts(spark: SparkSession, root: str) -> DataFrame:
     inputs, latest, requests, words, brands = _listing_inputs(spark, root)
     paged, _ = listings.paged_listings(latest, inputs.chains, requests, words, brands)
     return reports.category_counts({
-        "promo_mart": listings.promo_listings(latest, requests, words, brands),
+        "promo_mart": listings.promo_listings(inputs.start_pages("promo_mart"), requests, words, brands),
         "paged_mart": paged,
         "shop_mall": listings.shop_listings(latest, inputs.chains, requests, words, brands),
     })
@@ -214,41 +219,57 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_deal_price_history(spark: SparkSession, root: str) -> DataFrame:
     """Appearance window and price range of each title on the weekly deals page."""
-    return reports.price_history(Inputs(spark, root).usable, profiles.WEEKLY_DEALS_URL)
+    usable = Inputs(spark, root).usable_where(F.col("url") == profiles.WEEKLY_DEALS_URL)
+    return reports.price_history(usable, profiles.WEEKLY_DEALS_URL)
+
+
+# Manufacturer catalogs: each reads only the page types its maker publishes.
+
+def _api_pages():
+    url = F.col("url")
+    return url.endswith("/categories") | url.endswith("/brands") | url.endswith("/products")
+
+
+def _tile_pages():
+    url = F.col("url")
+    return url.endswith("/brands") | url.contains("/brand/") | url.endswith("/api/product")
+
 
+def _keyword_pages():
+    url = F.col("url")
+    return url.endswith("/brands") | url.contains("/brand/")
 
-# Manufacturer catalogs.
 
 def api_catalog(spark: SparkSession, root: str) -> DataFrame:
     """API maker catalog rows."""
-    return catalogs.api_catalog(Inputs(spark, root).latest)
+    return catalogs.api_catalog(Inputs(spark, root).latest_where(_api_pages()))
 
 
 def tiled_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Tile maker catalog rows."""
-    return catalogs.tiled_catalog(Inputs(spark, root).latest)
+    return catalogs.tiled_catalog(Inputs(spark, root).latest_where(_tile_pages()))
 
 
 def collection_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Collection maker catalog rows."""
     inputs = Inputs(spark, root)
-    return catalogs.collection_catalog(inputs.latest, inputs.requests)
+    return catalogs.collection_catalog(inputs.start_pages("collection_maker"), inputs.requests)
 
 
 def keyword_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Keyword maker catalog rows."""
     inputs = Inputs(spark, root)
-    return catalogs.keyword_catalog(inputs.latest, inputs.keyword_rules)
+    return catalogs.keyword_catalog(inputs.latest_where(_keyword_pages()), inputs.keyword_rules)
 
 
 def combined_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The four manufacturer catalogs in one table, in maker order."""
     inputs = Inputs(spark, root)
-    latest = inputs.latest
+    latest = inputs.latest_where(_api_pages() | _tile_pages() | _keyword_pages()).persist()
     return catalogs.combined_catalog([
         catalogs.api_catalog(latest),
         catalogs.tiled_catalog(latest),
-        catalogs.collection_catalog(latest, inputs.requests),
+        catalogs.collection_catalog(inputs.start_pages("collection_maker"), inputs.requests),
         catalogs.keyword_catalog(latest, inputs.keyword_rules),
     ])
 
