@@ -17,9 +17,9 @@ matches):
 3. Repeat until no candidate remains. The earliest remaining candidate is always
    accepted, so every round makes progress.
 
-Substring tests are equi-joins: each candidate is cut into its substrings of the
-lengths that occur among candidate brands, joined to the brand list once, and the
-resulting (candidate, contained brand) pairs drive every round.
+Substring tests are equi-joins: each distinct brand or name text is cut into its
+substrings of the lengths that occur among candidate brands, joined to the brand
+list once, and the resulting (candidate, contained brand) pairs drive every round.
 """
 
 from __future__ import annotations
@@ -32,15 +32,22 @@ from shelfspark.session import checkpoint_dir
 
 
 def _contained(rows: DataFrame, keywords: DataFrame, lengths: list[int]) -> DataFrame:
-    """(seq, keyword) for every keyword that occurs in a row's brand or name."""
-    pieces = rows.select(
-        "seq",
-        F.explode(F.array_distinct(F.concat(
-            substrings_of_lengths(F.col("brand"), lengths),
-            substrings_of_lengths(F.col("name"), lengths),
-        ))).alias("keyword"),
+    """(seq, keyword) for every keyword that occurs in a row's brand or name.
+
+    Distinct texts are cut into substrings once, however many rows share them
+    (product names repeat across pages and markets), and the hits are joined back
+    to the rows by text.
+    """
+    texts = rows.select(F.explode(F.array("brand", "name")).alias("text")).filter(
+        F.col("text").isNotNull()).distinct()
+    text_hits = (
+        texts.select("text", F.explode(substrings_of_lengths(F.col("text"), lengths)).alias("keyword"))
+        .join(keywords, "keyword")
+        .select("text", "keyword")
     )
-    return pieces.join(keywords, "keyword").select("seq", "keyword")
+    by_brand = rows.select("seq", F.col("brand").alias("text")).join(text_hits, "text")
+    by_name = rows.select("seq", F.col("name").alias("text")).join(text_hits, "text")
+    return by_brand.unionByName(by_name).select("seq", "keyword").distinct()
 
 
 def learn_rules(candidates: DataFrame) -> DataFrame:

@@ -125,3 +125,13 @@ def combined_catalog(parts: list[DataFrame]) -> DataFrame:
         shaped = part.select(*CATALOG_COLUMNS, F.lit(i).alias("part"), "seq")
         out = shaped if out is None else out.unionByName(shaped)
     return out
+
+
+def write_catalog_csv(catalog: DataFrame, path: str, single_file: bool = False) -> None:
+    """Writes catalog rows with the Chinese headers, in maker and arrival order, UTF-8 with BOM."""
+    from shelfspark.sources.sinks import sink_csv
+
+    order = ["part", "seq"] if "part" in catalog.columns else ["seq"]
+    shaped = catalog.select(*CATALOG_COLUMNS, *order)
+    sink_csv(shaped, path, headers=CATALOG_HEADERS + order, order_by=order, single_file=single_file,
+             columns=CATALOG_HEADERS)

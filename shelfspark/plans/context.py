@@ -29,9 +29,14 @@ class Inputs:
     def captures(self) -> DataFrame:
         return self.table("captures")
 
+    @cached_property
+    def log(self) -> DataFrame:
+        """The capture columns extraction jobs read; pruned before the Python validation stage."""
+        return self.captures.select(*C.CHECK_COLUMNS)
+
     @cached_property
     def checked(self) -> DataFrame:
-        return C.capture_checks(self.captures)
+        return C.capture_checks(self.log)
 
     @cached_property
     def rejected(self) -> DataFrame:
@@ -43,7 +48,7 @@ class Inputs:
 
     @cached_property
     def latest(self) -> DataFrame:
-        return C.latest_captures(self.usable).persist(StorageLevel.MEMORY_AND_DISK)
+        return C.latest_captures(self.usable)
 
     def latest_where(self, url_condition) -> DataFrame:
         """The current usable capture of every request whose URL meets ``url_condition``.
@@ -52,12 +57,12 @@ class Inputs:
         before validation and aggregation (and reaches the Parquet scan) without
         changing which capture is current.
         """
-        subset = self.captures.filter(url_condition)
+        subset = self.log.filter(url_condition)
         return C.latest_captures(C.usable_captures(C.capture_checks(subset)))
 
     def latest_of_urls(self, urls: DataFrame) -> DataFrame:
         """The current usable capture of each URL in ``urls`` (column ``url``), found by a semi-join first."""
-        subset = self.captures.join(urls.select("url").distinct(), "url", "left_semi")
+        subset = self.log.join(urls.select("url").distinct(), "url", "left_semi")
         return C.latest_captures(C.usable_captures(C.capture_checks(subset)))
 
     @cached_property
@@ -74,7 +79,7 @@ class Inputs:
 
     def usable_where(self, url_condition) -> DataFrame:
         """Usable captures (copies included) of the URLs meeting ``url_condition``."""
-        return C.usable_captures(C.capture_checks(self.captures.filter(url_condition)))
+        return C.usable_captures(C.capture_checks(self.log.filter(url_condition)))
 
     @cached_property
     def tree_captures(self) -> DataFrame:

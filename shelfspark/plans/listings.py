@@ -217,3 +217,23 @@ def to_load_rows(listings: DataFrame, retailer: str, price_col: str = "price_tex
         F.lit(new).cast("int").alias("NEW"),
         F.lit("").alias("STATUS"),
     )
+
+
+# Column order and upper-case headers of the listing CSV export.
+LISTING_CSV_COLUMNS = ["category", "manufacturer", "brand", "product_name", "spec", "price", "promo", "request_url"]
+
+
+def write_listings_csv(listings: DataFrame, path: str, price_col: str = "price_text",
+                       single_file: bool = False) -> None:
+    """Writes listing rows as the retailer CSV: upper-case headers, arrival order, UTF-8 with BOM.
+
+    The promotion job writes the parsed integer ``price``; the other two write
+    the price text as shown.
+    """
+    from shelfspark.sources.sinks import sink_csv
+
+    cols = [price_col if c == "price" else c for c in LISTING_CSV_COLUMNS]
+    shaped = listings.select(*cols, "seed_id", "page_no", "item_pos")
+    sink_csv(shaped, path, headers=[c.upper() for c in LISTING_CSV_COLUMNS] + ["SEED_ID", "PAGE_NO", "ITEM_POS"],
+             order_by=["seed_id", "page_no", "item_pos"], single_file=single_file,
+             columns=[c.upper() for c in LISTING_CSV_COLUMNS])

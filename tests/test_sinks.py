@@ -67,3 +67,27 @@ def test_keyword_csv_and_checked_captures(spark, data_root, scratch_dir):
     write_checked_captures(inputs.checked, clean, bad)
     assert spark.read.parquet(bad).select("capture_id").distinct().count() == inputs.rejected.count()
     assert spark.read.parquet(clean).count() == inputs.usable.count()
+
+
+def test_listing_and_catalog_csv(spark, data_root, scratch_dir):
+    from shelfspark.plans import jobs
+    from shelfspark.plans.catalogs import write_catalog_csv
+    from shelfspark.plans.listings import write_listings_csv
+
+    folder = os.path.join(data_root, "sf0.001")
+    promo = jobs.promo_listings_csv(spark, folder)
+    path = os.path.join(scratch_dir, "promo")
+    write_listings_csv(promo, path, price_col="price", single_file=True)
+    back = read_csv(spark, path)
+    assert back.columns == ["CATEGORY", "MANUFACTURER", "BRAND", "PRODUCT_NAME", "SPEC", "PRICE", "PROMO",
+                            "REQUEST_URL"]
+    want = [str(r["price"]) if r["price"] is not None else None
+            for r in promo.orderBy("seed_id", "page_no", "item_pos").collect()]
+    assert [r["PRICE"] for r in back.collect()] == want
+
+    catalog = jobs.combined_catalog(spark, folder)
+    cpath = os.path.join(scratch_dir, "catalog")
+    write_catalog_csv(catalog, cpath, single_file=True)
+    cback = read_csv(spark, cpath)
+    assert cback.columns == ["類別", "子類別", "公司", "品牌", "產品", "規格"]
+    assert cback.count() == catalog.count()
