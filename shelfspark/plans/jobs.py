@@ -329,3 +329,20 @@ def promo_cards_stream(spark: SparkSession, root: str) -> DataFrame:
     words = Inputs(spark, root).keyword_rules
     streams.classify_promo_stream(stream, words, f"{folder}/table", f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/table")
+
+
+def rule_hit_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How often each category rule fires on the names the three retailer jobs classify."""
+    from shelfspark.operators.classify import keyword_rules_of
+
+    inputs, latest, requests, words, brands = _listing_inputs(spark, root)
+    promo_seeds = requests.filter(F.col("source") == "promo_mart").select(F.col("start_url").alias("url"))
+    promo = extracts.promo_cards(inputs.start_pages("promo_mart")).join(promo_seeds, "url")
+    paged = listings.paged_cards(latest, inputs.chains, requests, words)
+    shop = listings.shop_listings(latest, inputs.chains, requests, words, brands)
+    rules_ranked = keyword_rules_of(words, profiles.PRODUCT_TO_CATEGORY)
+    return reports.rule_hits({
+        "promo_mart": promo.select(F.col("title").alias("text")),
+        "paged_mart": paged.select(F.col("name").alias("text")),
+        "shop_mall": shop.select(F.col("product_name").alias("text")),
+    }, rules_ranked, profiles.PRODUCT_TO_CATEGORY)

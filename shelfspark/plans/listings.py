@@ -77,8 +77,9 @@ def promo_listings(latest: DataFrame, requests: DataFrame, keyword_rules: DataFr
     )
 
 
-def _paged_rows(latest: DataFrame, chains: DataFrame, requests: DataFrame,
+def paged_cards(latest: DataFrame, chains: DataFrame, requests: DataFrame,
                 keyword_rules: DataFrame) -> DataFrame:
+    """Every card of every page the paged seeds reach, classified, with its arrival ``seq``."""
     paged_chains = chains.join(requests.filter(F.col("source") == "paged_mart").select("seed_id"), "seed_id")
     pages = latest.join(paged_chains.select("url").distinct(), "url", "left_semi")
     cards = extracts.attribute_cards(pages).join(paged_chains, "url")
@@ -127,7 +128,7 @@ def paged_listings(latest: DataFrame, chains: DataFrame, requests: DataFrame,
     first_item_pos): the brand is its own keyword, brand and manufacturer, and the
     url and position are those of the row that taught it.
     """
-    rows = _paged_rows(latest, chains, requests, keyword_rules)
+    rows = paged_cards(latest, chains, requests, keyword_rules)
     outcome, learned = _paged_resolution(rows, brand_rules)
     categorized = F.col("category") != ""
     merged = rows.join(outcome, "seq", "left").select(

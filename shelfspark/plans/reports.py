@@ -60,3 +60,26 @@ def price_history(usable: DataFrame, url: str) -> DataFrame:
         F.min("min_price").alias("min_price"),
         F.max("max_price").alias("max_price"),
     )
+
+
+def rule_hits(texts: dict[str, DataFrame], rules: DataFrame, rule_set: str) -> DataFrame:
+    """How often each rule of one set is the one that fires, per retailer job.
+
+    ``texts`` maps a source name to a DataFrame with a ``text`` column (the text
+    the job classifies). Columns: source, rule_set, rank, keyword, value, n_hits;
+    rules that never fire have n_hits 0, and texts no rule matches are counted on
+    a row with a null rank. Complements shadowed_rules: a rule can be reachable
+    and still never fire on real names.
+    """
+    from shelfspark.operators.classify import first_match
+
+    out = None
+    for source, df in texts.items():
+        matched = first_match(df.select("text"), ["text"], rules, ["value"], out="m")
+        counts = matched.groupBy(F.col("m.rank").alias("rank")).agg(F.count("*").alias("n_hits"))
+        per_rule = rules.select(F.lit(source).alias("source"), "rank", "keyword", "value").join(
+            counts, "rank", "full_outer").select(
+            F.lit(source).alias("source"), F.lit(rule_set).alias("rule_set"), "rank", "keyword", "value",
+            F.coalesce(F.col("n_hits"), F.lit(0)).cast("bigint").alias("n_hits"))
+        out = per_rule if out is None else out.unionByName(per_rule)
+    return out

@@ -152,3 +152,11 @@ def test_embedded_specs(spark, site):
     assert rows(jobs.extract_embedded_html(spark, site), "request_key", "spec") == [("101", "10顆"), ("102", None)]
     assert rows(jobs.extract_product_refs(spark, site), "url", "product_id") == [
         (f"{TILES}/brand/Acme", "101"), (f"{TILES}/brand/Acme", "102")]
+
+
+def test_rule_hit_counts(spark, site):
+    got = rows(jobs.rule_hit_counts(spark, site), "source", "rank", "keyword", "n_hits")
+    assert ("paged_mart", 1, "鮮乳", 2) in got and ("paged_mart", 2, "茶", 4) in got
+    assert ("paged_mart", None, None, 1) in got
+    assert ("promo_mart", 3, "餅乾", 0) in got and ("promo_mart", None, None, 2) in got
+    assert ("shop_mall", 2, "茶", 1) in got

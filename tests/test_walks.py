@@ -27,7 +27,7 @@ def test_chains_learning_and_brands(spark, data_root, folder_name):
     want_chains = {(r["seed_id"], i + 1, u) for r in starts for i, u in enumerate(walk_chain(r["start_url"], nxt))}
     assert {tuple(r) for r in inputs.chains.collect()} == want_chains
 
-    raw = listings._paged_rows(inputs.listing_latest, inputs.chains, inputs.requests, inputs.keyword_rules)
+    raw = listings.paged_cards(inputs.listing_latest, inputs.chains, inputs.requests, inputs.keyword_rules)
     raw_rows = sorted(raw.collect(), key=lambda r: (r["seed_id"], r["page_no"], r["item_pos"]))
     rules = {}
     for r in brand_rules_ranked(inputs.brand_rules).orderBy("rank").collect():
