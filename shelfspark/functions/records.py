@@ -81,7 +81,28 @@ def profile_records(profile: HtmlProfile, body: str | None) -> list[tuple]:
     """Records of one body as tuples ``(item_pos, *fields)``."""
     if not body:
         return []
+    return records_in(profile, html.parse(body))
+
+
+def multi_profile_records(profiles: tuple[tuple[str, HtmlProfile], ...], body: str | None,
+                          width: int) -> list[tuple]:
+    """Parses a body once and applies several profiles: ``(kind, item_pos, f1, ..., f<width>)``.
+
+    Every body also gives one ``("page", 0, None, ...)`` record, so pages without
+    any record still appear.
+    """
+    out = [("page", 0) + (None,) * width]
+    if not body:
+        return out
     root = html.parse(body)
+    for kind, profile in profiles:
+        for rec in records_in(profile, root):
+            out.append((kind, *rec) + (None,) * (width + 1 - len(rec)))
+    return out
+
+
+def records_in(profile: HtmlProfile, root: html.Element) -> list[tuple]:
+    """Records of an already parsed document."""
     container = html.find_path(root, profile.container) if profile.container else root
     if container is None:
         return []

@@ -89,6 +89,25 @@ def extract_html(df: DataFrame, profile: HtmlProfile, keys: list[str],
     return map_records(df, body_col, keys, parser, fields)
 
 
+def extract_html_many(df: DataFrame, profiles: list[tuple[str, HtmlProfile]], keys: list[str],
+                      body_col: str = "body") -> DataFrame:
+    """Several profiles over one parse per body: keys, ``kind``, ``item_pos`` and fields ``f1..fN``.
+
+    ``kind`` names the profile (and ``page`` marks one row per body); field ``fi``
+    is the profile's i-th field. Parsing once matters because HTML parsing is the
+    costliest step of a crawl job.
+    """
+    width = max(len(p.fields) for _, p in profiles)
+    chosen = tuple(profiles)
+
+    def parser(body):
+        return records.multi_profile_records(chosen, body, width)
+
+    fields = [("kind", T.StringType()), ("item_pos", T.IntegerType())] + [
+        (f"f{i}", T.StringType()) for i in range(1, width + 1)]
+    return map_records(df, body_col, keys, parser, fields)
+
+
 def extract_json_array(df: DataFrame, array_key: str, json_keys: list[tuple[str, str]],
                        keys: list[str], body_col: str = "body",
                        pos_col: str = "pos") -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.session import checkpoint_dir
 from shelfspark.sources import captures as C
 from shelfspark.sources.tables import read_table
 
@@ -87,9 +88,19 @@ class Inputs:
 
     @cached_property
     def listing_latest(self) -> DataFrame:
-        """Current listing pages (paged retailer /zh/, shop /category/), kept for the jobs that read them twice."""
+        """Current listing pages (GET): paged retailer URLs with /zh/, shop URLs with /category/."""
+        from shelfspark.plans.crawl import listing_captures
+
         cond = F.col("url").contains("/zh/") | F.col("url").contains("/category/")
-        return self.latest_where(cond).persist(StorageLevel.MEMORY_AND_DISK)
+        return listing_captures(self.latest_where(cond))
+
+    @cached_property
+    def listing_parsed(self) -> DataFrame:
+        """Every listing page parsed once; checkpointed, since chains, cards and learning all read it."""
+        from shelfspark.plans.crawl import parse_listings
+
+        checkpoint_dir(self.spark)
+        return parse_listings(self.listing_latest).checkpoint()
 
     @cached_property
     def tree(self) -> DataFrame:
@@ -112,7 +123,7 @@ class Inputs:
     def chain_parts(self):
         from shelfspark.plans.crawl import chain_inputs
 
-        return chain_inputs(self.listing_latest)
+        return chain_inputs(self.listing_parsed)
 
     @cached_property
     def chains(self) -> DataFrame:

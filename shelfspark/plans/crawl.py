@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions import text as T
 from shelfspark.operators.chains import chain_outcomes, resolve_chains
-from shelfspark.operators.extract import extract_html, first_record
+from shelfspark.operators.extract import extract_html_many, first_record
 from shelfspark.operators.tree import flatten_category_tree
 from shelfspark.plans import profiles as P
 from shelfspark.session import checkpoint_dir
@@ -112,15 +112,53 @@ def listing_captures(latest: DataFrame) -> DataFrame:
     )
 
 
-def next_links(listings: DataFrame) -> DataFrame:
+# Page types read from every listing page, parsed together in one pass.
+LISTING_PROFILES = {
+    "paged_mart": [("pager", P.PAGER_ITEMS), ("card", P.ATTRIBUTE_CARDS)],
+    "shop_mall": [("next", P.NEXT_LINKS), ("card", P.SHOP_CARDS)],
+}
+
+
+def parse_listings(listings: DataFrame) -> DataFrame:
+    """Every listing page parsed once: url, source, empty, kind, item_pos, f1..f4.
+
+    ``kind`` is ``page`` (one row per page), ``pager`` / ``next`` (next-link
+    material) or ``card``; ``empty`` marks shop pages showing the no-results text.
+    The result is narrow, so it is what later stages keep instead of bodies.
+    """
+    parts = []
+    for source, chosen in LISTING_PROFILES.items():
+        pages = listings.filter(F.col("source") == source).select(
+            "url", "source", F.coalesce(F.col("body").contains(P.SHOP_EMPTY_MARKER), F.lit(False)).alias("empty")
+            if source == "shop_mall" else F.lit(False).alias("empty"), "body")
+        parts.append(extract_html_many(pages, chosen, ["url", "source", "empty"]))
+    return parts[0].unionByName(parts[1])
+
+
+def paged_cards_of(parsed: DataFrame) -> DataFrame:
+    """Paged retailer tiles: url, item_pos, name, price_text, site_brand, variant."""
+    return parsed.filter((F.col("source") == "paged_mart") & (F.col("kind") == "card")).select(
+        "url", "item_pos", F.col("f1").alias("name"), F.col("f2").alias("price_text"),
+        F.col("f3").alias("site_brand"), F.col("f4").alias("variant"))
+
+
+def shop_cards_of(parsed: DataFrame) -> DataFrame:
+    """Shop cards: url, item_pos, product_url, raw_name, price_text, prefix."""
+    return parsed.filter((F.col("source") == "shop_mall") & (F.col("kind") == "card")).select(
+        "url", "item_pos", F.col("f1").alias("product_url"), F.col("f2").alias("raw_name"),
+        F.col("f3").alias("price_text"), F.col("f4").alias("prefix"))
+
+
+def next_links(parsed: DataFrame) -> DataFrame:
     """Next-page URL of every listing page (null on the last page): url, source, next_url.
 
     Paged retailer: the second-last pager item, unless its class is exactly
     ``disabled``; the query of its onclick target is put on this page's URL. Shop:
     the first ``link rel=next``, unless the page shows the no-results text.
     """
-    paged = listings.filter(F.col("source") == "paged_mart").select("url", "source", "body")
-    items = extract_html(paged, P.PAGER_ITEMS, ["url"])
+    pages = parsed.filter(F.col("kind") == "page").select("url", "source", "empty")
+    items = parsed.filter(F.col("kind") == "pager").select(
+        "url", "item_pos", F.col("f1").alias("item_class"), F.col("f2").alias("onclick"))
     second_last = (
         items.groupBy("url")
         .agg(F.sort_array(F.collect_list(F.struct("item_pos", "item_class", "onclick"))).alias("items"))
@@ -132,15 +170,12 @@ def next_links(listings: DataFrame) -> DataFrame:
         & F.col("cand.onclick").isNotNull() & query.isNotNull(),
         T.build_url(F.substring_index(F.col("url"), "?", 1), "?", query),
     )
-    paged_out = paged.select("url", "source").join(second_last, "url", "left").select(
-        "url", "source", paged_next.alias("next_url"))
-
-    shop = listings.filter(F.col("source") == "shop_mall").select(
-        "url", "source", "body", F.col("body").contains(P.SHOP_EMPTY_MARKER).alias("_empty"))
-    links = first_record(extract_html(shop.filter(~F.col("_empty")), P.NEXT_LINKS, ["url"]), ["url"])
-    shop_out = shop.select("url", "source", "_empty").join(links, "url", "left").select(
-        "url", "source", F.when(~F.col("_empty"), F.col("href")).alias("next_url"))
-    return paged_out.unionByName(shop_out)
+    links = first_record(parsed.filter(F.col("kind") == "next").select("url", "item_pos", F.col("f1").alias("href")),
+                         ["url"])
+    joined = pages.join(second_last, "url", "left").join(links, "url", "left")
+    next_url = F.when(F.col("source") == "paged_mart", paged_next).otherwise(
+        F.when(~F.col("empty"), F.col("href")))
+    return joined.select("url", "source", next_url.alias("next_url"))
 
 
 def empty_result_pages(latest: DataFrame) -> DataFrame:
@@ -150,12 +185,11 @@ def empty_result_pages(latest: DataFrame) -> DataFrame:
     ).select("url", "capture_id", "captured_at")
 
 
-def chain_inputs(latest: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(listing pages, pages a chain may visit, stop pages) with next links resolved once."""
-    checkpoint_dir(latest.sparkSession)
-    listings = listing_captures(latest)
-    links = next_links(listings).checkpoint()
-    stops = empty_result_pages(latest).select("url")
+def chain_inputs(parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(next links, pages a chain may visit, stop pages) from the parsed listing pages."""
+    checkpoint_dir(parsed.sparkSession)
+    links = next_links(parsed).checkpoint()
+    stops = parsed.filter((F.col("kind") == "page") & F.col("empty")).select("url")
     visitable = links.join(stops, "url", "left_anti")
     return links, visitable, stops
 

@@ -154,7 +154,7 @@ def flyer_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 def _listing_inputs(spark, root):
     inputs = Inputs(spark, root)
-    return inputs, inputs.listing_latest, inputs.requests, inputs.keyword_rules, inputs.brand_rules
+    return inputs, inputs.listing_parsed, inputs.requests, inputs.keyword_rules, inputs.brand_rules
 
 
 def promo_listings_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -165,29 +165,29 @@ def promo_listings_csv(spark: SparkSession, root: str) -> DataFrame:
 
 def paged_listings_csv(spark: SparkSession, root: str) -> DataFrame:
     """Paged retailer listing rows with a category and a brand, brands learned in arrival order."""
-    inputs, latest, requests, words, brands = _listing_inputs(spark, root)
-    rows, _ = listings.paged_listings(latest, inputs.chains, requests, words, brands)
+    inputs, parsed, requests, words, brands = _listing_inputs(spark, root)
+    rows, _ = listings.paged_listings(crawl.paged_cards_of(parsed), inputs.chains, requests, words, brands)
     return rows
 
 
 def learn_brand_rules(spark: SparkSession, root: str) -> DataFrame:
     """Brand rules the paged retailer job learns, in learning order."""
-    inputs, latest, requests, words, brands = _listing_inputs(spark, root)
-    _, rules = listings.paged_listings(latest, inputs.chains, requests, words, brands)
+    inputs, parsed, requests, words, brands = _listing_inputs(spark, root)
+    _, rules = listings.paged_listings(crawl.paged_cards_of(parsed), inputs.chains, requests, words, brands)
     return rules
 
 
 def shop_listings_csv(spark: SparkSession, root: str) -> DataFrame:
     """Shop listing rows: first card per product URL, every row classified and branded."""
-    inputs, latest, requests, words, brands = _listing_inputs(spark, root)
-    return listings.shop_listings(latest, inputs.chains, requests, words, brands)
+    inputs, parsed, requests, words, brands = _listing_inputs(spark, root)
+    return listings.shop_listings(crawl.shop_cards_of(parsed), inputs.chains, requests, words, brands)
 
 
 def shop_listings_unseen(spark: SparkSession, root: str) -> DataFrame:
     """Shop listing rows whose product URL the product table does not hold yet."""
-    inputs, latest, requests, words, brands = _listing_inputs(spark, root)
+    inputs, parsed, requests, words, brands = _listing_inputs(spark, root)
     seen = inputs.table("loaded_products")
-    return listings.shop_listings(latest, inputs.chains, requests, words, brands, seen=seen)
+    return listings.shop_listings(crawl.shop_cards_of(parsed), inputs.chains, requests, words, brands, seen=seen)
 
 
 def promo_load_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -203,12 +203,12 @@ def paged_load_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def category_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows and branded rows per retailer and category across the three retailer jobs."""
-    inputs, latest, requests, words, brands = _listing_inputs(spark, root)
-    paged, _ = listings.paged_listings(latest, inputs.chains, requests, words, brands)
+    inputs, parsed, requests, words, brands = _listing_inputs(spark, root)
+    paged, _ = listings.paged_listings(crawl.paged_cards_of(parsed), inputs.chains, requests, words, brands)
     return reports.category_counts({
         "promo_mart": listings.promo_listings(inputs.start_pages("promo_mart"), requests, words, brands),
         "paged_mart": paged,
-        "shop_mall": listings.shop_listings(latest, inputs.chains, requests, words, brands),
+        "shop_mall": listings.shop_listings(crawl.shop_cards_of(parsed), inputs.chains, requests, words, brands),
     })
 
 
@@ -335,11 +335,11 @@ def rule_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     """How often each category rule fires on the names the three retailer jobs classify."""
     from shelfspark.operators.classify import keyword_rules_of
 
-    inputs, latest, requests, words, brands = _listing_inputs(spark, root)
+    inputs, parsed, requests, words, brands = _listing_inputs(spark, root)
     promo_seeds = requests.filter(F.col("source") == "promo_mart").select(F.col("start_url").alias("url"))
     promo = extracts.promo_cards(inputs.start_pages("promo_mart")).join(promo_seeds, "url")
-    paged = listings.paged_cards(latest, inputs.chains, requests, words)
-    shop = listings.shop_listings(latest, inputs.chains, requests, words, brands)
+    paged = listings.paged_cards(crawl.paged_cards_of(parsed), inputs.chains, requests, words)
+    shop = listings.shop_listings(crawl.shop_cards_of(parsed), inputs.chains, requests, words, brands)
     rules_ranked = keyword_rules_of(words, profiles.PRODUCT_TO_CATEGORY)
     return reports.rule_hits({
         "promo_mart": promo.select(F.col("title").alias("text")),

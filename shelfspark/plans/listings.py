@@ -15,7 +15,6 @@ Arrival order (``seq``) is seed id, then page number, then card position.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,20 +76,22 @@ def promo_listings(latest: DataFrame, requests: DataFrame, keyword_rules: DataFr
     )
 
 
-def paged_cards(latest: DataFrame, chains: DataFrame, requests: DataFrame,
+def paged_cards(tiles: DataFrame, chains: DataFrame, requests: DataFrame,
                 keyword_rules: DataFrame) -> DataFrame:
-    """Every card of every page the paged seeds reach, classified, with its arrival ``seq``."""
+    """Every card of every page the paged seeds reach, classified, with its arrival ``seq``.
+
+    ``tiles`` are the parsed product tiles (url, item_pos, name, price_text,
+    site_brand, variant) of the listing pages.
+    """
     paged_chains = chains.join(requests.filter(F.col("source") == "paged_mart").select("seed_id"), "seed_id")
-    pages = latest.join(paged_chains.select("url").distinct(), "url", "left_semi")
-    cards = extracts.attribute_cards(pages).join(paged_chains, "url")
+    cards = tiles.join(paged_chains, "url")
     classified = classify(cards, "name", keyword_rules_of(keyword_rules, P.PRODUCT_TO_CATEGORY), "category")
     site_brand = F.when(F.col("site_brand") == "null", F.lit("")).otherwise(F.col("site_brand"))
-    # Read several times by the learning rounds: keep the parsed cards instead of parsing again.
     return classified.select(
         "*",
         site_brand.alias("shown_brand"),
         F.struct("seed_id", "page_no", "item_pos").alias("seq"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
 
 
 def _paged_resolution(rows: DataFrame, brand_rules: DataFrame):
@@ -119,7 +120,7 @@ def _paged_resolution(rows: DataFrame, brand_rules: DataFrame):
     return outcome, learned
 
 
-def paged_listings(latest: DataFrame, chains: DataFrame, requests: DataFrame,
+def paged_listings(tiles: DataFrame, chains: DataFrame, requests: DataFrame,
                    keyword_rules: DataFrame, brand_rules: DataFrame, keep_all: bool = False):
     """Paged retailer rows with brands resolved and learned; returns (rows, learned rules).
 
@@ -128,7 +129,7 @@ def paged_listings(latest: DataFrame, chains: DataFrame, requests: DataFrame,
     first_item_pos): the brand is its own keyword, brand and manufacturer, and the
     url and position are those of the row that taught it.
     """
-    rows = paged_cards(latest, chains, requests, keyword_rules)
+    rows = paged_cards(tiles, chains, requests, keyword_rules)
     outcome, learned = _paged_resolution(rows, brand_rules)
     categorized = F.col("category") != ""
     merged = rows.join(outcome, "seq", "left").select(
@@ -170,13 +171,16 @@ def exclude_seen(df: DataFrame, seen: DataFrame, key: str = "request_url") -> Da
     return df.join(seen.select(key).distinct(), key, "left_anti")
 
 
-def shop_listings(latest: DataFrame, chains: DataFrame, requests: DataFrame,
+def shop_listings(shop_cards: DataFrame, chains: DataFrame, requests: DataFrame,
                   keyword_rules: DataFrame, brand_rules: DataFrame,
                   seen: DataFrame | None = None) -> DataFrame:
-    """Shop rows: the first card per product URL, size from the name, every row classified and branded."""
+    """Shop rows: the first card per product URL, size from the name, every row classified and branded.
+
+    ``shop_cards`` are the parsed cards (url, item_pos, product_url, raw_name,
+    price_text, prefix) of the listing pages.
+    """
     shop_chains = chains.join(requests.filter(F.col("source") == "shop_mall").select("seed_id"), "seed_id")
-    pages = latest.join(shop_chains.select("url").distinct(), "url", "left_semi")
-    cards = extracts.shop_cards(pages).join(shop_chains, "url").select(
+    cards = shop_cards.join(shop_chains, "url").select(
         "product_url", "seed_id", "page_no", "item_pos",
         T.clean_title(F.col("raw_name"), P.SHOP_TITLE_TAG).alias("name"),
         "price_text", "prefix",

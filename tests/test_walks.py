@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.operators.classify import brand_rules_ranked
-from shelfspark.plans import listings
+from shelfspark.plans import crawl, listings
 from shelfspark.plans.context import Inputs
 
 
@@ -27,7 +27,7 @@ def test_chains_learning_and_brands(spark, data_root, folder_name):
     want_chains = {(r["seed_id"], i + 1, u) for r in starts for i, u in enumerate(walk_chain(r["start_url"], nxt))}
     assert {tuple(r) for r in inputs.chains.collect()} == want_chains
 
-    raw = listings.paged_cards(inputs.listing_latest, inputs.chains, inputs.requests, inputs.keyword_rules)
+    raw = listings.paged_cards(crawl.paged_cards_of(inputs.listing_parsed), inputs.chains, inputs.requests, inputs.keyword_rules)
     raw_rows = sorted(raw.collect(), key=lambda r: (r["seed_id"], r["page_no"], r["item_pos"]))
     rules = {}
     for r in brand_rules_ranked(inputs.brand_rules).orderBy("rank").collect():
@@ -48,7 +48,7 @@ def test_chains_learning_and_brands(spark, data_root, folder_name):
             hit = (brand, brand)
         want[key] = hit or ("", "")
 
-    rows, rules_df = listings.paged_listings(inputs.listing_latest, inputs.chains, inputs.requests,
+    rows, rules_df = listings.paged_listings(crawl.paged_cards_of(inputs.listing_parsed), inputs.chains, inputs.requests,
                                              inputs.keyword_rules, inputs.brand_rules, keep_all=True)
     got_learned = [(r["keyword"], r["first_url"], r["first_item_pos"]) for r in rules_df.orderBy("learn_pos").collect()]
     assert got_learned == learned
