@@ -15,6 +15,7 @@ Arrival order (``seq``) is seed id, then page number, then card position.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,11 +88,12 @@ def paged_cards(tiles: DataFrame, chains: DataFrame, requests: DataFrame,
     cards = tiles.join(paged_chains, "url")
     classified = classify(cards, "name", keyword_rules_of(keyword_rules, P.PRODUCT_TO_CATEGORY), "category")
     site_brand = F.when(F.col("site_brand") == "null", F.lit("")).otherwise(F.col("site_brand"))
+    # Narrow rows read by every learning round: keep them rather than re-derive them.
     return classified.select(
         "*",
         site_brand.alias("shown_brand"),
         F.struct("seed_id", "page_no", "item_pos").alias("seq"),
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _paged_resolution(rows: DataFrame, brand_rules: DataFrame):
