@@ -202,3 +202,33 @@ def embedded_first_text(body: str | None, json_key: str, sel: str) -> list[tuple
     if not isinstance(fragment, str) or isinstance(fragment, _Number):
         return [(1, None)]
     return [(1, html.text(html.find(html.parse(fragment), sel)))]
+
+
+def tree_nodes(body: str | None, list_key: str, name_path: tuple[str, ...], key_field: str,
+               children_key: str, sep: str) -> list[tuple]:
+    """Every node of a JSON category tree in pre-order: ``(node_pos, depth, path, key)``.
+
+    ``path`` joins the names from the top node down with ``sep`` (null when a
+    name on the way is missing); nodes that are not objects are skipped.
+    """
+    doc = load_json(body)
+    top = doc.get(list_key) if isinstance(doc, dict) else None
+    if not isinstance(top, list):
+        return []
+    out: list[tuple] = []
+    stack = [(node, 1, None, True) for node in reversed(top)]
+    while stack:
+        node, depth, parent, parent_ok = stack.pop()
+        if not isinstance(node, dict):
+            continue
+        name = node
+        for step in name_path:
+            name = name.get(step) if isinstance(name, dict) else None
+        name = _json_text(name)
+        ok = parent_ok and name is not None
+        path = (name if depth == 1 else f"{parent}{sep}{name}") if ok else None
+        out.append((len(out) + 1, depth, path, _json_text(node.get(key_field))))
+        children = node.get(children_key)
+        if isinstance(children, list):
+            stack.extend((child, depth + 1, path, ok) for child in reversed(children))
+    return out

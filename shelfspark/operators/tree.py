@@ -1,73 +1,44 @@
-"""Flattening the shop's nested category tree into path -> key pairs.
+"""Flattening nested JSON category trees into path -> key pairs.
 
-Spark schemas cannot recurse, so each level keeps its ``children`` as JSON text
-and the next level parses it again. Levels are expanded in a loop whose length is
-the tree depth; each level is checkpointed so the plan does not grow with depth.
-Pre-order position is the order of the 1-based position arrays from the root.
+Spark schemas cannot recurse, so each tree body is walked once, in pre-order,
+inside an Arrow-batched task; a tree is one captured body, so the walk never
+needs more than that row. Spark then keeps, per (tree, path), the key of the
+last node and the position of the first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shelfspark.session import checkpoint_dir
-
-NODE = "array<struct<displayName: struct<zh_TW: string>, shopCategoryKey: string, children: string>>"
-TOP = f"struct<categories: {NODE}>"
-
-
-def _strip_bom(c):
-    return F.regexp_replace(c, "^\\uFEFF", "")
+from shelfspark.functions import records
+from shelfspark.operators.extract import map_records
 
 
 def flatten_category_tree(trees: DataFrame, url_col: str = "url", body_col: str = "body",
                           sep: str = "-") -> DataFrame:
     """Every node of every tree as (tree_url, path, key, node_pos, depth).
 
-    ``path`` joins the names from the top node down with ``sep``. When a path
-    repeats within a tree, the key of its last node and the pre-order position of
-    its first node are kept. ``trees`` holds one JSON body per tree URL.
+    Trees are JSON bodies (one leading U+FEFF ignored) with a top-level array
+    ``categories`` of nodes carrying ``displayName.zh_TW``, ``shopCategoryKey`` and
+    ``children``, to any depth. ``path`` joins the names from the top node down
+    with ``sep``; ``node_pos`` is the 1-based pre-order position. When a path
+    repeats within a tree, the key of its last node and the position (and depth)
+    of its first node are kept.
     """
-    spark = trees.sparkSession
-    checkpoint_dir(spark)
-    parsed = trees.select(
-        F.col(url_col).alias("tree_url"),
-        F.from_json(_strip_bom(F.col(body_col)), TOP).alias("doc"),
+
+    def parser(body):
+        return records.tree_nodes(body, "categories", ("displayName", "zh_TW"), "shopCategoryKey",
+                                  "children", sep)
+
+    nodes = map_records(
+        trees.select(F.col(url_col).alias("tree_url"), F.col(body_col).alias("body")), "body", ["tree_url"],
+        parser,
+        [("node_pos", T.IntegerType()), ("depth", T.IntegerType()), ("path", T.StringType()),
+         ("key", T.StringType())],
     )
-    level = parsed.select(
-        "tree_url", F.posexplode("doc.categories").alias("pos", "node")
-    ).select(
-        "tree_url",
-        F.array(F.col("pos") + 1).alias("pos_path"),
-        F.col("node.displayName.zh_TW").alias("path"),
-        F.col("node.shopCategoryKey").alias("key"),
-        F.col("node.children").alias("children"),
-        F.lit(1).alias("depth"),
-    ).checkpoint()
-    levels = []
-    while not level.isEmpty():
-        levels.append(level.drop("children"))
-        level = level.filter(F.col("children").isNotNull()).select(
-            "tree_url", "pos_path", F.col("path").alias("parent"), "depth",
-            F.posexplode(F.from_json("children", NODE)).alias("pos", "node"),
-        ).select(
-            "tree_url",
-            F.concat("pos_path", F.array(F.col("pos") + 1)).alias("pos_path"),
-            F.concat(F.col("parent"), F.lit(sep), F.col("node.displayName.zh_TW")).alias("path"),
-            F.col("node.shopCategoryKey").alias("key"),
-            F.col("node.children").alias("children"),
-            (F.col("depth") + 1).alias("depth"),
-        ).checkpoint()
-    if not levels:
-        return level.select("tree_url", "path", "key",
-                            F.lit(None).cast("int").alias("node_pos"), "depth").limit(0)
-    nodes = levels[0]
-    for extra in levels[1:]:
-        nodes = nodes.unionByName(extra)
-    preorder = Window.partitionBy("tree_url").orderBy("pos_path")
-    numbered = nodes.withColumn("node_pos", F.row_number().over(preorder))
-    return numbered.groupBy("tree_url", "path").agg(
+    return nodes.groupBy("tree_url", "path").agg(
         F.max(F.struct("node_pos", "key")).alias("last"),
         F.min(F.struct("node_pos", "depth")).alias("first"),
     ).select(
