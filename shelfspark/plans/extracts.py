@@ -31,11 +31,6 @@ def promo_cards(captures: DataFrame, keys: list[str] | None = None) -> DataFrame
     return extract_html(captures, P.PROMO_CARDS, keys or ["url"])
 
 
-def shop_cards(pages: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Shop item cards: key columns, item_pos, product_url, raw_name, price_text, prefix."""
-    return extract_html(pages, P.SHOP_CARDS, keys or ["url"])
-
-
 def brand_links(latest: DataFrame) -> DataFrame:
     """Keyword manufacturer brand index: url, item_pos, brand, href."""
     pages = captures_of(latest, "keyword_maker", endswith="/brands")

@@ -32,12 +32,6 @@ from shelfspark.plans import extracts
 from shelfspark.plans import profiles as P
 from shelfspark.plans.crawl import captures_of
 
-LISTING_COLUMNS = [
-    "category", "manufacturer", "brand", "product_name", "spec", "price", "price_text",
-    "promo", "request_url", "seed_id", "page_no", "item_pos",
-]
-
-
 def _non_empty(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 

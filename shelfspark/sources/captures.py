@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators.extract import strict_json_flag
 
-REASONS = ("http_status", "no_body", "bad_json", "truncated_html")
-
 # Columns validation and the current-capture pick need.
 CHECK_COLUMNS = ["capture_id", "source", "url", "request_key", "status_code", "captured_at", "body"]
 
