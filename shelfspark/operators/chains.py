@@ -41,6 +41,7 @@ def resolve_chains(starts: DataFrame, pages: DataFrame) -> DataFrame:
         .dropDuplicates(["chain_id", "url"])
         .checkpoint()
     )
+    size = reached.count()
     step = 1
     while True:
         moved = (
@@ -48,14 +49,16 @@ def resolve_chains(starts: DataFrame, pages: DataFrame) -> DataFrame:
             .filter(F.col("to").isNotNull())
             .select("chain_id", F.col("to").alias("url"), (F.col("dist") + step).alias("dist"))
         )
-        fresh = moved.join(reached.select("chain_id", "url"), ["chain_id", "url"], "left_anti")
-        if fresh.isEmpty():
-            break
-        reached = (
+        grown = (
             reached.unionByName(moved)
             .groupBy("chain_id", "url").agg(F.min("dist").alias("dist"))
             .checkpoint()
         )
+        grown_size = grown.count()
+        reached = grown
+        if grown_size == size:
+            break
+        size = grown_size
         nxt = jump.select(F.col("url").alias("to"), F.col("to").alias("to2"))
         jump = jump.join(nxt, "to", "left").select("url", F.col("to2").alias("to")).checkpoint()
         step *= 2

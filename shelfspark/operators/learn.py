@@ -67,7 +67,7 @@ def learn_rules(candidates: DataFrame) -> DataFrame:
                                      cands.schema["seq"].dataType.simpleString())
     hits = _contained(cands, brands, lengths).checkpoint()
     remaining = cands.select("seq", "brand")
-    accepted = None
+    accepted = []
     while not remaining.isEmpty():
         first = remaining.groupBy("brand").agg(F.min("seq").alias("first_seq"))
         blockers = (
@@ -86,12 +86,15 @@ def learn_rules(candidates: DataFrame) -> DataFrame:
             .select("seq").distinct()
         )
         remaining = remaining.join(absorbed, "seq", "left_anti").checkpoint()
-        accepted = taken if accepted is None else accepted.unionByName(taken).checkpoint()
-    if accepted is None:
+        accepted.append(taken)
+    if not accepted:
         return spark.createDataFrame([], "learn_pos int, keyword string, learn_seq " +
                                      cands.schema["seq"].dataType.simpleString())
+    every = accepted[0]
+    for more in accepted[1:]:
+        every = every.unionByName(more)
     order = Window.partitionBy(F.lit(1)).orderBy("learn_seq")
-    return accepted.withColumn("learn_pos", F.row_number().over(order)).select(
+    return every.withColumn("learn_pos", F.row_number().over(order)).select(
         "learn_pos", "keyword", "learn_seq")
 
 
