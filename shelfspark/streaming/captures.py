@@ -104,13 +104,19 @@ def read_latest_table(spark: SparkSession, table_path: str) -> DataFrame:
     )
 
 
+def _utc_hour(ts):
+    """The UTC hour a timestamp falls in, whatever the session time zone."""
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+
+
 def hourly_volume(stream: DataFrame, table_path: str, checkpoint_path: str,
                   late_seconds: int = 3600, available_now: bool = True, trigger_seconds: int = 60):
     """Starts the per-hour volume job; waits for it when ``available_now``."""
     lag = F.unix_micros("ingested_at") - F.unix_micros("captured_at")
     narrow = stream.select(
         "capture_id", "source", "url",
-        F.date_trunc("hour", "captured_at").alias("hour"),
+        _utc_hour(F.col("captured_at")).alias("hour"),
         (F.col("status_code").isNull() | (F.col("status_code") != 200)).cast("int").alias("failed"),
         (lag > F.lit(late_seconds * 1_000_000)).cast("int").alias("late"),
     ).dropDuplicates(["capture_id"])
@@ -168,10 +174,10 @@ def classify_promo_stream(stream: DataFrame, keyword_rules: DataFrame, table_pat
 # Reference SQL (DuckDB dialect): what the per-hour job holds once the whole log arrived.
 CAPTURES_PER_HOUR_SQL = """
 WITH d AS (SELECT DISTINCT capture_id, source, url, status_code, captured_at, ingested_at FROM captures)
-SELECT source, date_trunc('hour', captured_at) AS hour,
+SELECT source, make_timestamp((epoch_us(captured_at) // 3600000000) * 3600000000) AS hour,
        count(*) AS n_captures,
        count(*) FILTER (WHERE status_code IS NULL OR status_code <> 200) AS n_failed,
        count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(captured_at) > 3600000000) AS n_late,
        count(DISTINCT url) AS n_urls
-FROM d GROUP BY source, date_trunc('hour', captured_at)
+FROM d GROUP BY source, make_timestamp((epoch_us(captured_at) // 3600000000) * 3600000000)
 """
