@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.operators.extract import strict_json_flag
+from shelfspark.operators.extract import add_json_validity
 
 # Columns validation and the current-capture pick need.
 CHECK_COLUMNS = ["capture_id", "source", "url", "request_key", "status_code", "captured_at", "body"]
@@ -29,24 +29,21 @@ def capture_checks(captures: DataFrame) -> DataFrame:
     Checks in order, the first failure wins: ``http_status`` (not 200), ``no_body``
     (null or empty), ``bad_json`` (looks like JSON after one leading U+FEFF but is
     not valid RFC 8259 JSON), ``truncated_html`` (starts with ``<`` but has no
-    ``</html>``, ASCII case ignored). Only the JSON-looking bodies go through the
-    Python validator; everything else is decided in the JVM.
+    ``</html>``, ASCII case ignored). Everything but the JSON check is decided in
+    the JVM; the JSON check decodes only JSON-looking bodies in Python.
     """
-    pre = captures.withColumn(
+    status_bad = F.col("status_code").isNull() | (F.col("status_code") != 200)
+    no_body = F.col("body").isNull() | (F.col("body") == "")
+    flagged = add_json_validity(
+        captures.withColumn("_looks_json", ~status_bad & ~no_body & _looks_json()), "_looks_json")
+    return flagged.withColumn(
         "reason",
-        F.when(F.col("status_code").isNull() | (F.col("status_code") != 200), F.lit("http_status"))
-        .when(F.col("body").isNull() | (F.col("body") == ""), F.lit("no_body"))
-        .when(_looks_json(), F.lit("?json"))
-        .when(F.col("body").startswith("<") & ~F.col("body").rlike("(?i)</html>"),
+        F.when(status_bad, F.lit("http_status"))
+        .when(no_body, F.lit("no_body"))
+        .when(F.col("_looks_json") & ~F.col("valid_json"), F.lit("bad_json"))
+        .when(~F.col("_looks_json") & F.col("body").startswith("<") & ~F.col("body").rlike("(?i)</html>"),
               F.lit("truncated_html")),
-    )
-    decided = pre.filter(F.col("reason").isNull() | (F.col("reason") != "?json"))
-    pending = pre.filter(F.col("reason") == "?json").drop("reason")
-    checked = strict_json_flag(pending, "body", pending.columns).select(
-        *pending.columns,
-        F.when(F.col("valid_json"), F.lit(None).cast("string")).otherwise(F.lit("bad_json")).alias("reason"),
-    )
-    return decided.unionByName(checked)
+    ).drop("_looks_json", "valid_json")
 
 
 def quarantine(checked: DataFrame) -> DataFrame:
