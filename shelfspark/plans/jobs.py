@@ -56,8 +56,7 @@ def uncaptured_seeds(spark: SparkSession, root: str) -> DataFrame:
     """Start URLs never captured successfully, with their failed capture count."""
     inputs = Inputs(spark, root)
     urls = inputs.requests.select(F.col("start_url").alias("url"))
-    subset = inputs.log.join(urls.distinct(), "url", "left_semi")
-    checked = C.capture_checks(subset)
+    checked = C.capture_checks(inputs.captures_of_urls(urls))
     latest = C.latest_captures(C.usable_captures(checked))
     return crawl.uncaptured_seeds(inputs.requests, latest, C.quarantine(checked))
 
