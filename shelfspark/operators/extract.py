@@ -175,16 +175,6 @@ def add_json_validity(df: DataFrame, looks_col: str, body_col: str = "body",
     return out
 
 
-def strict_json_flag(df: DataFrame, body_col: str, keys: list[str],
-                     out_col: str = "valid_json") -> DataFrame:
-    """Adds whether each body is one valid RFC 8259 JSON value (one leading U+FEFF ignored)."""
-
-    def parser(body):
-        return [(records.is_strict_json(body),)]
-
-    return map_records(df, body_col, keys, parser, [(out_col, T.BooleanType())])
-
-
 def first_record(df: DataFrame, keys: list[str], pos_col: str = "item_pos") -> DataFrame:
     """Keeps the record with the smallest position per key (extraction output is small per key)."""
     others = [c for c in df.columns if c not in keys and c != pos_col]

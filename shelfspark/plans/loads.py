@@ -33,3 +33,20 @@ def repeated_loads(products: DataFrame) -> DataFrame:
 def seen_urls(products: DataFrame) -> DataFrame:
     """Distinct stored request URLs."""
     return products.select("request_url").distinct()
+
+
+# Reference SQL (DuckDB dialect) for the product-table queries.
+_VALUES = ", ".join(LOADED_VALUE_COLUMNS)
+
+REPEATED_LOADS_SQL = f"""
+WITH k AS (
+  SELECT id, create_date,
+         row_number() OVER w AS rn,
+         first_value(id) OVER w AS first_id
+  FROM loaded_products
+  WINDOW w AS (PARTITION BY {_VALUES} ORDER BY create_date, id)
+)
+SELECT id, first_id, create_date FROM k WHERE rn > 1
+"""
+
+SEEN_URLS_SQL = "SELECT DISTINCT request_url FROM loaded_products"

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same
-from shelfspark.plans import crawl, extracts, jobs, rules
+from shelfspark.plans import crawl, extracts, jobs, loads, rules
 from shelfspark.sources import captures
 from shelfspark.streaming import captures as streams
 
@@ -25,6 +25,8 @@ CASES = [
     (jobs.shadowed_rules, rules.SHADOWED_RULES_SQL),
     (jobs.capture_stream_latest, captures.LATEST_CAPTURES_SQL),
     (jobs.captures_per_hour_stream, streams.CAPTURES_PER_HOUR_SQL),
+    (jobs.repeated_loads, loads.REPEATED_LOADS_SQL),
+    (jobs.seen_urls, loads.SEEN_URLS_SQL),
 ]
 
 
