@@ -21,11 +21,13 @@ BOM = "\ufeff"
 
 def sink_csv(df: DataFrame, path: str, headers: list[str] | None = None,
              order_by: list[str] | None = None, single_file: bool = False,
-             columns: list[str] | None = None) -> None:
-    """Writes ``df`` as CSV with ``headers`` (default: the column names), overwriting ``path``.
+             columns: list[str] | None = None, mode: str = "errorifexists") -> None:
+    """Writes ``df`` as CSV with ``headers`` (default: the column names) to a new folder ``path``.
 
     ``order_by`` sorts the output (a range shuffle, so part files follow each
     other in order); ``columns`` limits the written columns to those headers.
+    ``mode`` is Spark's save mode; replacing an existing folder is the caller's
+    explicit choice (``mode="overwrite"``).
     """
     names = headers or df.columns
     renamed = [F.col(c).cast("string").alias(n) for c, n in zip(df.columns, names)]
@@ -38,7 +40,7 @@ def sink_csv(df: DataFrame, path: str, headers: list[str] | None = None,
     first = out.columns[0]
     out = out.withColumnRenamed(first, BOM + first)
     (
-        out.write.mode("overwrite")
+        out.write.mode(mode)
         .option("header", "true")
         .option("encoding", "UTF-8")
         .option("escape", '"')

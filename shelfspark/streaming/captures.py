@@ -5,9 +5,9 @@ Three continuous jobs, all restartable from their checkpoint:
 * ``maintain_latest`` keeps the current usable response per (url, request_key).
   State is one row per request (a max over (captured_at, capture_id, ...), which
   copies cannot change), so late and repeated rows never need a watermark and are
-  never dropped. Each micro-batch writes the requests it changed into its own
-  ``batch_id=N`` folder, overwriting that folder on a replay, so a restart cannot
-  double-apply a batch; the current table is the newest row per request.
+  never dropped. Each micro-batch appends the requests it changed to its own
+  ``batch_id=N`` folder; a batch replayed after a restart appends the same rows,
+  which the reader's newest-row-per-request pick absorbs.
 * ``hourly_volume`` counts captures, failures, late arrivals and URLs per source
   and capture hour. Copies are dropped by capture_id in state; the per
   (source, hour, url) counts are kept in state and written per batch the same way.
@@ -57,8 +57,10 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def _write_batches(table_path: str):
+    # Appending is safe to repeat: a batch replayed after a restart writes the
+    # same rows again, and the readers keep one newest row per key.
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{table_path}/batch_id={batch_id}")
     return write
 
 

@@ -34,6 +34,4 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, data_root, folder_name, job, sql):
     folder = os.path.join(data_root, folder_name)
-    if not os.path.isdir(folder):
-        folder = os.path.join(os.path.dirname(data_root.rstrip("/")), folder_name)
     assert_same(job(spark, folder), sql, folder)
