@@ -91,3 +91,16 @@ def test_listing_and_catalog_csv(spark, data_root, scratch_dir):
     cback = read_csv(spark, cpath)
     assert cback.columns == ["類別", "子類別", "公司", "品牌", "產品", "規格"]
     assert cback.count() == catalog.count()
+
+
+def test_load_rows_into_jdbc(spark, data_root):
+    from shelfspark.plans import jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    rows = jobs.promo_load_rows(spark, folder)
+    url = f"jdbc:derby:memory:loads{os.getpid()};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    sink_jdbc(rows, url, "PRODUCT_LOADS", props, batch_size=50)
+    back = scan_jdbc(spark, url, "PRODUCT_LOADS", props)
+    assert back.columns == rows.columns
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, rows.collect()), key=repr)
