@@ -62,3 +62,17 @@ def test_random_inputs_match_the_sequential_walk(spark):
         for seq, name, brand in rows:
             if name and not any(k in brand or k in name for k in seeds):
                 assert by_learning.get(seq, "") == want_resolved[seq], (trial, seq)
+
+
+def test_learning_does_not_depend_on_partitioning(spark):
+    rnd = random.Random(9)
+    pieces = ["No", "va", "Or", "bit", "Ze", "d"]
+    rows = [(s, "".join(rnd.choice(pieces) for _ in range(2)), "".join(rnd.choice(pieces) for _ in range(rnd.randint(1, 2))))
+            for s in range(80)]
+    cands = spark.createDataFrame(rows, "seq int, name string, brand string")
+    results = []
+    for parts in (1, 5, 13):
+        learned = learn_rules(cands.repartition(parts))
+        results.append([(r["learn_pos"], r["keyword"], r["learn_seq"]) for r in learned.orderBy("learn_pos").collect()])
+    assert results[0] == results[1] == results[2]
+    assert [k for _, k, _ in results[0]] == [b for b, _ in sequential(rows, [])[0]]
