@@ -61,3 +61,21 @@ def test_keep_first_is_order_exact_and_partition_free(spark, rows):
     for parts in (1, 7):
         got = dedup_keep_first(df.repartition(parts), "url", ["page", "item", "k"]).collect()
         assert {r["url"]: (r["page"], r["item"], r["k"]) for r in got} == want
+
+
+def price_model(text):
+    """The price amount restated in Python: first number, thousands separators and any-script digits read."""
+    import unicodedata
+
+    normal = "".join(str(unicodedata.decimal(c)) if unicodedata.category(c) == "Nd" else c for c in text)
+    normal = normal.replace("，", ",")
+    m = re.search(r"([0-9]{1,3}(?:,[0-9]{3})+|[0-9]+)", normal)
+    return int(m.group(1).replace(",", "")) if m else None
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.text(alphabet="$,，.元件１２３0123456789９ 免費", max_size=12), min_size=1, max_size=60))
+def test_price_amounts_match_python(spark, values):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = {r["i"]: r["p"] for r in df.select("i", T.parse_price_text(F.col("v")).alias("p")).collect()}
+    assert got == {i: price_model(v) for i, v in enumerate(values)}
