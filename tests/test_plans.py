@@ -33,6 +33,9 @@ def test_no_cross_products_or_row_python(spark, data_root, name):
     ("extract_spec_table", "StringContains(url,/product/)"),
     ("json_records", "StringEndsWith(url,/products)"),
     ("weekly_deal_price_history", "EqualTo(url,https://www.promo-mart.test/promo/weekly-deals)"),
+    ("extract_embedded_html", "StringEndsWith(url,/api/product)"),
+    ("api_catalog", "StringEndsWith(url,/categories)"),
+    ("empty_result_pages", "StringContains(url,/category/)"),
 ])
 def test_url_filters_reach_the_scan(spark, data_root, name, pushed):
     df = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
