@@ -5,8 +5,11 @@ copies cost one row each. Every distinct set gets a MinHash signature; runs of i
 values (bands) name the buckets in which candidates meet. The signature is also
 folded into an odd sketch, a bitmap in which each sampled value flips one bit:
 the population count of two sketches' XOR tells how many samples differ, precisely
-so for similar sets, and spares the full comparison of dissimilar candidates.
-Candidates that pass are compared exactly, on the full sets of both texts.
+so for similar sets, and spares the full comparison of dissimilar candidates. A
+second bitmap holds the parity of the whole set. Its XOR never has more bits than
+the sets have different shingles, so it rules candidates out with certainty, and
+nearly exactly for short texts. Candidates that pass both are compared on the full
+sets of both texts.
 
 Buckets never emit all their pairs. Each set is first compared with the smallest
 set of its bucket; the links found make components, and only pairs that would join
@@ -44,14 +47,18 @@ def signature(hashes: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return least
 
 
-def odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """Parity bitmap of the samples: value i flips the bit that it hashes to with i."""
+def parity_bitmap(hashes: np.ndarray) -> np.ndarray:
+    """Bitmap in which each hash flips one bit."""
     size = 64 * SKETCH_WORDS
-    places = mixed(samples.astype(np.uint64) + (np.arange(len(samples), dtype=np.uint64) << np.uint64(32)))
-    flips = np.bincount((places % np.uint64(size)).astype(np.int64), minlength=size) & 1
+    flips = np.bincount((hashes % np.uint64(size)).astype(np.int64), minlength=size) & 1
     return np.packbits(flips.astype(np.uint8)).view(np.int64)
 
 
+def odd_sketch(samples: np.ndarray) -> np.ndarray:
+    """Parity bitmap of the samples, each hashed together with its place."""
+    return parity_bitmap(mixed(samples.astype(np.uint64) + (np.arange(len(samples), dtype=np.uint64) << np.uint64(32))))
+
+
 def sketch_limit(percent: int) -> int:
     """Bits in which the sketches of two sets at the threshold differ at most."""
     share = 1 - percent / 100
@@ -69,12 +76,13 @@ def _sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
     hashes = WordHashes()
 
     def run(columns: dict) -> dict:
-        out: dict[str, list] = {"doc_id": columns["doc_id"], "n_shingles": [], "set_id": [], "bands": [], "sketch": []}
+        out: dict[str, list] = {"doc_id": columns["doc_id"], "text_hash": columns["text_hash"], "n_shingles": [], "set_id": [], "bands": [],
+                                "sketch": [], "parity": []}
         for text in columns["text"]:
             found = shingles(hashes.of(_lowered(text)), shingle_words)
             out["n_shingles"].append(len(found))
             if not len(found):
-                for name in ("set_id", "bands", "sketch"):
+                for name in ("set_id", "bands", "sketch", "parity"):
                     out[name].append(None)
                 continue
             samples = signature(found, factors)
@@ -84,14 +92,20 @@ def _sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
             out["set_id"].append(xxhash.xxh3_64_intdigest(found.tobytes()) - 2**63)
             out["bands"].append(band.view(np.int64))
             out["sketch"].append(odd_sketch(samples))
+            out["parity"].append(parity_bitmap(found))
         return out
 
-    return map_columns(docs, run, "doc_id long, n_shingles long, set_id long, bands array<long>, sketch array<long>")
+    return map_columns(docs, run, "doc_id long, text_hash long, n_shingles long, set_id long, bands array<long>, "
+                                  "sketch array<long>, parity array<long>")
 
 
-def _near(limit: int):
-    bits = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_WORDS))
-    return bits <= limit
+def _near(percent: int):
+    """Whether the bitmaps of the sets a and b allow the similarity."""
+    def bits(name: str):
+        return sum(F.bit_count(F.col(f"{name}{i}_a").bitwiseXOR(F.col(f"{name}{i}_b"))) for i in range(SKETCH_WORDS))
+
+    different = (F.col("n_shingles_a") + F.col("n_shingles_b")) * (100 - percent)
+    return (bits("parity") * (100 + percent) <= different) & (bits("sketch") <= sketch_limit(percent))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -120,7 +134,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle_words: i
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id, kept.
+    """One row per document: doc_id, n_shingles, component_id, kept and text_hash.
 
     Words are compared with A-Z in lower case. Two documents are linked if their
     sets of ``shingle_words``-word shingles share at least ``percent`` per cent of
@@ -130,7 +144,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rows give repeated results. A row without an id is kept unless its set equals
     that of a row with one. Other columns of ``docs`` are ignored.
     """
-    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
+    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text"),
+                       F.xxhash64(text_column).alias("text_hash"))
     sketched = written(_sketches(docs, shingle_words))
     firsts = sketched.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     sets = written(sketched.join(firsts, ["set_id", "doc_id"]).dropDuplicates(["set_id"]))
@@ -139,10 +154,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     shared = members.groupBy("band").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last")).where("leader < last")
     members = written(members.join(shared.drop("last"), "band"))
 
-    sketches = sets.select("set_id", "sketch")
-    near = _near(sketch_limit(percent))
+    sketches = sets.select("set_id", "n_shingles", *(
+        F.col(name)[i].alias(f"{name}{i}") for name in ("parity", "sketch") for i in range(SKETCH_WORDS)))
+    near = _near(percent)
     pairs = members.where("set_id <> leader").select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct()
-    pairs = pairs.join(sketches.toDF("b", "sketch_b"), "b").join(sketches.toDF("a", "sketch_a"), "a").where(near)
+    for side in ("b", "a"):
+        pairs = pairs.join(sketches.toDF(side, *(f"{x}_{side}" for x in sketches.columns[1:])), side)
+    pairs = pairs.where(near)
     tried = written(pairs.select("a", "b"))
     links = _linked(tried, sets, docs, shingle_words, percent)
     components = written(connected_components(links)).toDF("set_id", "component")
@@ -164,6 +182,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "component", F.coalesce("component", "set_id")))
     least = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     groups = groups.join(least, "component").select("set_id", "component_id")
-    return sketched.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left").select(
+    return sketched.select("doc_id", "text_hash", "n_shingles", "set_id").join(groups, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-    ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()))
+        F.coalesce(F.col("doc_id") == F.coalesce("component_id", "doc_id"), F.col("component_id").isNull()).alias("kept"),
+        "text_hash")
+
+
+def remove_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """``docs``, all columns, with one row of every group of near duplicates; of rows with the same id and text one stays."""
+    kept = near_duplicates(docs, id_column, text_column, **options).where("kept").select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    rows = docs.withColumn("_text_hash", F.xxhash64(text_column))
+    rows = rows.join(written(kept), F.col(id_column).eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left_semi")
+    return rows.dropDuplicates([id_column, "_text_hash"]).select(*docs.columns)

@@ -24,14 +24,16 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_columns(df: DataFrame, function: Callable[[dict], dict], schema: str, rows: int = 512) -> DataFrame:
+def map_columns(df: DataFrame, function: Callable[[dict], dict], schema: str | StructType,
+                rows: int = 512) -> DataFrame:
     """Applies ``function`` to slices of at most ``rows`` rows.
 
     ``function`` gets a list of Python values per column and returns a list or
     array per output column of ``schema``; the number of rows may change.
     """
     ship_code()
-    arrow = to_arrow_schema(StructType.fromDDL(schema))
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    arrow = to_arrow_schema(schema)
 
     def run(batches):
         for batch in batches:
