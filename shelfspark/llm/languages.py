@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from shelfspark.llm.tables import map_columns
 
-DIMENSIONS = 1024
+DIMENSIONS = 512
 UNKNOWN = "und"
 _BITS = 21  # a code point
 _MASK = (1 << _BITS) - 1
@@ -73,13 +73,31 @@ class Trigrams:
             self.known, self.vectors = known[order], np.concatenate([self.vectors, found])[order]
         return np.searchsorted(self.known, codes)
 
-    def bundle(self, codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Sum of the trigrams' vectors; long lists in parts, so that memory stays bounded."""
-        total = np.zeros(self.dimensions, np.float64)
-        for start in range(0, len(codes), self.limit // 4):
-            rows = self.rows(codes[start:start + self.limit // 4])
-            total += counts[start:start + self.limit // 4].astype(np.float32) @ self.vectors[rows]
-        return total
+    def bundles(self, texts: list[str | None]) -> np.ndarray:
+        """A unit vector per text, the sum of its trigrams' vectors; zero without letters.
+
+        Texts are multiplied with the vectors of their trigrams in groups of bounded size.
+        """
+        found = [self.counts(text) for text in texts]
+        out = np.zeros((len(texts), self.dimensions), np.float32)
+        start = 0
+        while start < len(texts):
+            end = start + 64
+            while True:
+                codes = np.unique(np.concatenate([codes for codes, _ in found[start:end]]))
+                if len(codes) <= self.limit // 4 or end == start + 1:
+                    break
+                end = start + max(1, (end - start) // 2)
+            for first in range(0, len(codes), self.limit // 4):
+                part = codes[first:first + self.limit // 4]
+                weights = np.zeros((len(found[start:end]), len(part)), np.float32)
+                for weight, (own, counts) in zip(weights, found[start:end], strict=True):
+                    inside = slice(*np.searchsorted(own, [part[0], part[-1] + 1]))
+                    weight[np.searchsorted(part, own[inside])] = counts[inside]
+                rows = self.rows(part)
+                out[start:end] += weights @ self.vectors[rows]
+            start = end
+        return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
 def learn_languages(labelled: DataFrame, text_column: str = "text", language_column: str = "lang") -> dict[str, np.ndarray]:
@@ -92,11 +110,9 @@ def learn_languages(labelled: DataFrame, text_column: str = "text", language_col
 
     def run(columns: dict) -> dict:
         sums: dict[str, np.ndarray] = {}
-        for text, language in zip(columns["text"], columns["lang"], strict=True):
-            codes, counts = trigrams.counts(text)
-            if len(codes):
-                bundle = trigrams.bundle(codes, counts)
-                sums[language] = sums.get(language, 0) + bundle / max(np.linalg.norm(bundle), 1e-9)
+        for language, bundle in zip(columns["lang"], trigrams.bundles(columns["text"]), strict=True):
+            if bundle.any():
+                sums[language] = sums.get(language, 0) + bundle.astype(np.float64)
         return {"lang": list(sums), "bundle": list(sums.values())}
 
     rows = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).where("lang is not null")
@@ -119,18 +135,13 @@ def identify_languages(docs: DataFrame, languages: dict[str, np.ndarray], text_c
     trigrams = Trigrams()
 
     def run(columns: dict) -> dict:
-        found, scores = [], []
-        for row in columns["row"]:
-            codes, counts = trigrams.counts(row[text_column])
-            if not len(codes) or not names:
-                found.append(UNKNOWN)
-                scores.append(0.0)
-                continue
-            bundle = trigrams.bundle(codes, counts)
-            cosines = profiles @ (bundle / max(np.linalg.norm(bundle), 1e-9))
-            best = int(np.argmax(cosines))
-            found.append(names[best])
-            scores.append(float(min(1.0, max(0.0, cosines[best]))))
+        bundles = trigrams.bundles([row[text_column] for row in columns["row"]])
+        cosines = np.column_stack([np.zeros(len(bundles)), bundles @ profiles.T])
+        cosines[bundles.any(axis=1), 0] = -2 if names else 0
+        cosines[~bundles.any(axis=1), 1:] = -2
+        best = cosines.argmax(axis=1)
+        found = [[UNKNOWN, *names][place] for place in best]
+        scores = np.clip(cosines[np.arange(len(best)), best], 0, 1).astype(np.float64)
         return {"row": columns["row"], "lang_pred": found, "score": scores}
 
     rows = docs.select(F.struct(*docs.columns).alias("row"))
