@@ -22,7 +22,7 @@ def byte_symbols(text: bytes) -> np.ndarray:
 
 
 def _cut(docs: DataFrame, id_column: str, text_column: str, symbols: Callable[[bytes], np.ndarray], window: int,
-         earlier: bool, keep: Callable[[bytes, np.ndarray], bytes]) -> DataFrame:
+         earlier: bool, count: Callable[[bytes], int], keep: Callable[[bytes, np.ndarray], bytes]) -> DataFrame:
     """doc_id, size (symbols), removed, spans (runs of removed symbols) and kept (the bytes left) of every row."""
     text = F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), text.alias("text"),
@@ -32,7 +32,7 @@ def _cut(docs: DataFrame, id_column: str, text_column: str, symbols: Callable[[b
     def run(columns: dict) -> dict:
         out: dict[str, list] = {"doc_id": columns["doc_id"], "size": [], "removed": [], "spans": [], "kept": []}
         for content, found in zip(columns["text"], columns["spans"], strict=True):
-            size = len(symbols(content))
+            size = count(content)
             gone = np.zeros(size, bool)
             if found:
                 edges = np.array([(span["first"], span["last"] + window) for span in found])
@@ -55,7 +55,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, id_column: str =
     (bytes), spans (removed runs) and kept (the bytes left, which may cut a character).
     Null texts count as empty; repeated rows repeat each other; other columns are ignored.
     """
-    return _cut(docs, id_column, text_column, byte_symbols, length, False,
+    return _cut(docs, id_column, text_column, byte_symbols, length, False, len,
                 lambda text, gone: np.frombuffer(text, np.uint8)[~gone].tobytes())
 
 
@@ -73,7 +73,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_column: str =
         words = text.split()
         return b" ".join(words if not gone.any() else [words[i] for i in np.flatnonzero(~gone)])
 
-    return _cut(docs, id_column, text_column, hashes.of, length, True, keep)
+    return _cut(docs, id_column, text_column, hashes.of, length, True, lambda text: len(text.split()), keep)
 
 
 def with_digest(cut: DataFrame) -> DataFrame:
