@@ -54,9 +54,29 @@ def _attr_dict(attrs) -> dict:
     return out
 
 
-class _TreeBuilder(HTMLParser):
+class _Markup(HTMLParser):
+    """The tokenizer with two rules of HTML that the standard library lacks.
+
+    ``<![`` opens a comment that ends at the next ``>``, whatever follows, and a slash
+    at the end of a start tag means nothing.
+    """
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
+
+    def parse_marked_section(self, i, report=1):
+        end = self.rawdata.find(">", i + 3)
+        return end + 1 if end >= 0 else -1
+
+    def handle_startendtag(self, tag, attrs):
+        self.handle_starttag(tag, attrs)
+        if tag in self.CDATA_CONTENT_ELEMENTS:
+            self.set_cdata_mode(tag)
+
+
+class _TreeBuilder(_Markup):
+    def __init__(self):
+        super().__init__()
         self.root = Element("#document", {})
         self.stack = [self.root]
 
@@ -66,9 +86,6 @@ class _TreeBuilder(HTMLParser):
         if tag not in VOID_ELEMENTS:
             self.stack.append(element)
 
-    def handle_startendtag(self, tag, attrs):
-        self.stack[-1].children.append(Element(tag, _attr_dict(attrs)))
-
     def handle_endtag(self, tag):
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
@@ -84,11 +101,8 @@ def parse(markup: str | None) -> Element:
     """Build the element tree of a document; never raises on bad markup."""
     builder = _TreeBuilder()
     if markup:
-        try:
-            builder.feed(markup)
-            builder.close()
-        except Exception:
-            pass
+        builder.feed(markup)
+        builder.close()
     return builder.root
 
 
@@ -219,7 +233,7 @@ def link_records(markup: str | None) -> list[tuple[int, str | None, str]]:
     out: list[list] = []
     open_links: list[list] = []
 
-    class _Links(HTMLParser):
+    class _Links(_Markup):
         def handle_starttag(self, tag, attrs):
             if tag != "a":
                 return
@@ -227,17 +241,13 @@ def link_records(markup: str | None) -> list[tuple[int, str | None, str]]:
             has_href = False
             for key, value in attrs:
                 if key == "href":
-                    href, has_href = value, True
+                    href, has_href = value or "", True
                     break
             if has_href:
                 record = [len(out) + 1, href, []]
                 out.append(record)
                 open_links.append(record)
 
-        def handle_startendtag(self, tag, attrs):
-            self.handle_starttag(tag, attrs)
-            self.handle_endtag(tag)
-
         def handle_endtag(self, tag):
             if tag == "a":
                 open_links.clear()
@@ -246,11 +256,8 @@ def link_records(markup: str | None) -> list[tuple[int, str | None, str]]:
             for record in open_links:
                 record[2].append(data)
 
-    parser = _Links(convert_charrefs=True)
+    parser = _Links()
     if markup:
-        try:
-            parser.feed(markup)
-            parser.close()
-        except Exception:
-            pass
+        parser.feed(markup)
+        parser.close()
     return [(pos, href, "".join(parts)) for pos, href, parts in out]

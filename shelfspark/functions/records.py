@@ -8,6 +8,7 @@ joining, grouping and ordering around it.
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import dataclass, field
 
 from shelfspark.functions import html
@@ -136,8 +137,8 @@ def is_strict_json(body: str | None) -> bool:
     if body is None:
         return False
     try:
-        json.loads(strip_bom(body), parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
+        _parse_json(strip_bom(body))
+    except ValueError:
         return False
     return True
 
@@ -146,6 +147,89 @@ class _Number(str):
     """A JSON number kept as its source text."""
 
 
+def _parse_json(text: str):
+    """The value of a JSON text of any depth, numbers kept as text; ValueError if it is not JSON."""
+    try:
+        return json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=_reject_constant)
+    except RecursionError:
+        return _parse_deep_json(text)
+
+
+_SPACE = re.compile(r"[ \t\n\r]*")
+_SCALAR = re.compile(r'"(?:[^"\\\x00-\x1f]|\\.)*"|[-+.\w]+')
+
+
+def _parse_deep_json(text: str):
+    """Like ``json.loads``, with a list of open containers in place of recursion."""
+    root: list = []
+    open_containers: list = [root]
+    keys: list = [None]
+    wanted, place = "value", _SPACE.match(text).end()
+    while place < len(text):
+        sign, top = text[place], open_containers[-1]
+        if sign in "}]" and wanted in ("next", "first " + sign) and len(open_containers) > 1 and isinstance(top, dict) == (sign == "}"):
+            open_containers.pop()
+            keys.pop()
+            wanted, place = "next", place + 1
+        elif sign == "," and wanted == "next" and len(open_containers) > 1:
+            wanted, place = "key" if isinstance(top, dict) else "value", place + 1
+        elif wanted in ("key", "first }"):
+            found = _SCALAR.match(text, place)
+            if sign != '"' or not found:
+                raise ValueError(f"no key at {place}")
+            keys[-1] = json.loads(found[0])
+            place = _SPACE.match(text, found.end()).end()
+            if text[place:place + 1] != ":":
+                raise ValueError(f"no colon at {place}")
+            wanted, place = "value", place + 1
+        elif wanted in ("value", "first ]"):
+            if sign in "{[":
+                value, place = {} if sign == "{" else [], place + 1
+            else:
+                found = _SCALAR.match(text, place)
+                if not found:
+                    raise ValueError(f"no value at {place}")
+                value, place = _parse_json(found[0]), found.end()
+            if isinstance(top, dict):
+                top[keys[-1]] = value
+            else:
+                top.append(value)
+            wanted = "next"
+            if sign in "{[":
+                open_containers.append(value)
+                keys.append(None)
+                wanted = "first " + ("}" if sign == "{" else "]")
+        else:
+            raise ValueError(f"unexpected {sign} at {place}")
+        place = _SPACE.match(text, place).end()
+    if len(open_containers) > 1 or wanted != "next":
+        raise ValueError("the text ends too early")
+    return root[0]
+
+
+def _write_json(value) -> str:
+    """Compact JSON of a value of any depth."""
+    parts: list[str] = []
+    stack: list = [value]
+    while stack:
+        item = stack.pop()
+        if isinstance(item, _Raw):
+            parts.append(item)
+        elif isinstance(item, dict):
+            inner = [x for key, held in item.items() for x in (_Raw(","), _Raw(json.dumps(key, ensure_ascii=False) + ":"), held)]
+            stack += [_Raw("}"), *reversed(inner[1:]), _Raw("{")]
+        elif isinstance(item, list):
+            inner = [x for held in item for x in (_Raw(","), held)]
+            stack += [_Raw("]"), *reversed(inner[1:]), _Raw("[")]
+        else:
+            parts.append(json.dumps(item, ensure_ascii=False))
+    return "".join(parts)
+
+
+class _Raw(str):
+    """A piece of finished JSON text."""
+
+
 def _json_text(value):
     if value is None:
         return None
@@ -153,7 +237,7 @@ def _json_text(value):
         return str(value)
     if isinstance(value, bool):
         return "true" if value else "false"
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return _write_json(value)
 
 
 def load_json(body: str | None):
@@ -161,13 +245,8 @@ def load_json(body: str | None):
     if body is None:
         return None
     try:
-        return json.loads(
-            strip_bom(body),
-            parse_int=_Number,
-            parse_float=_Number,
-            parse_constant=_reject_constant,
-        )
-    except (ValueError, RecursionError):
+        return _parse_json(strip_bom(body))
+    except ValueError:
         return None
 
 

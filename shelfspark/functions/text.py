@@ -64,6 +64,29 @@ def first_int(c) -> Column:
     return F.when(run != "", ascii_digits(run).try_cast("bigint"))
 
 
+# A number with thousands separators and a dropped fraction, and whether it counts units.
+PRICE_NUMBER = (f"(\\p{{Nd}}++(?:[,，]\\p{{Nd}}{{3}}(?!\\p{{Nd}}))*+)(?:\\.\\p{{Nd}}++)?+([{PY_SPACE}]*+件)?+")
+
+
+def price_amount_and_units(c) -> tuple[Column, Column]:
+    """The first amount of a price text, and the number of units that it is for.
+
+    A number before ``件`` counts units: ``2件199元`` is 199 for 2. Without such a
+    number, or if it is 0, the price is for 1. Texts without an amount give null, as
+    do numbers beyond a bigint.
+    """
+    numbers = F.regexp_extract_all(col_of(c), F.lit(PRICE_NUMBER), F.lit(0))
+
+    def first(counts: bool) -> Column:
+        found = F.get(F.filter(numbers, lambda x: x.endswith("件") if counts else ~x.endswith("件")), 0)
+        digits = F.regexp_replace(F.regexp_extract(found, PRICE_NUMBER, 1), "[,，]", "")
+        return F.when(found.isNotNull(), ascii_digits(digits))
+
+    units = first(True)
+    value = units.try_cast("bigint")
+    return first(False).try_cast("bigint"), F.when(units.isNull() | (value == 0), F.lit(1)).otherwise(value)
+
+
 def parse_price_text(c) -> Column:
     """A price amount: the first number, with thousands separators and full-width digits read.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -146,33 +147,17 @@ def html_links(df: DataFrame, keys: list[str], body_col: str = "html") -> DataFr
 
 def add_json_validity(df: DataFrame, looks_col: str, body_col: str = "body",
                       out_col: str = "valid_json") -> DataFrame:
-    """Adds whether each body flagged by ``looks_col`` is one valid RFC 8259 JSON value.
+    """Adds whether each body flagged by ``looks_col`` is one valid RFC 8259 JSON value, null for the rest.
 
-    Rows pass through the Python stage as Arrow arrays without being decoded;
-    only the flagged bodies become Python strings for the check (null for the
-    rest). The log is therefore scanned once, and only JSON-looking bodies cost
-    Python time.
+    Only the flagged bodies travel to Python; all other columns stay in the JVM.
     """
     ship_code()
-    stamps = [f.name for f in df.schema if isinstance(f.dataType, T.TimestampType)]
-    narrow = df.select(*[F.unix_micros(c).alias(c) if c in stamps else F.col(c) for c in df.columns])
-    out_schema = T.StructType(list(narrow.schema.fields) + [T.StructField(out_col, T.BooleanType(), True)])
 
-    def run(batches):
-        for batch in batches:
-            looks = batch.column(looks_col).to_pylist()
-            bodies = batch.column(body_col)
-            flags = [records.is_strict_json(bodies[i].as_py()) if looks[i] else None
-                     for i in range(batch.num_rows)]
-            yield pa.RecordBatch.from_arrays(
-                list(batch.columns) + [pa.array(flags, type=pa.bool_())],
-                names=list(batch.schema.names) + [out_col],
-            )
+    @F.pandas_udf("boolean")
+    def valid(bodies: pd.Series) -> pd.Series:
+        return bodies.map(records.is_strict_json, na_action="ignore").astype(object)
 
-    out = narrow.mapInArrow(run, out_schema)
-    if stamps:
-        out = out.select(*[F.timestamp_micros(c).alias(c) if c in stamps else F.col(c) for c in out.columns])
-    return out
+    return df.withColumn(out_col, valid(F.when(F.col(looks_col), F.col(body_col))))
 
 
 def first_record(df: DataFrame, keys: list[str], pos_col: str = "item_pos") -> DataFrame:

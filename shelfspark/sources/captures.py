@@ -176,12 +176,15 @@ FROM stepped WHERE prev_capture_id IS NOT NULL AND body <> prev_body
 """
 
 
-def write_checked_captures(checked: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Writes the usable captures to a clean table and the failing ones, with their reason, to a quarantine table.
+def write_checked_captures(checked: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Writes the clean and the quarantine table in one pass over the log, and returns both.
 
-    Both tables are partitioned by source so each crawler job reads only its own
-    captures. The clean table keeps copies of a capture as the log has them.
+    Usable captures go to ``path``/outcome=clean, failing ones, with their reason, to
+    ``path``/outcome=quarantine. Both are partitioned by source, so each crawler job
+    reads only its own captures. Copies of a capture stay as the log has them.
     """
-    usable_captures(checked).write.mode("errorifexists").partitionBy("source").parquet(clean_path)
-    failing = checked.filter(F.col("reason").isNotNull()).dropDuplicates(["capture_id"])
-    failing.write.mode("errorifexists").partitionBy("source").parquet(quarantine_path)
+    outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    checked.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome", "source").parquet(path)
+    stored = checked.sparkSession.read.schema(checked.withColumn("outcome", outcome).schema).parquet(path)
+    clean = stored.filter("outcome = 'clean'").drop("outcome", "reason")
+    return clean, stored.filter("outcome = 'quarantine'").drop("outcome")
