@@ -28,10 +28,11 @@ def resolve_chains(starts: DataFrame, pages: DataFrame) -> DataFrame:
     spark = starts.sparkSession
     checkpoint_dir(spark)
     nodes = pages.select("url", "next_url").dropDuplicates(["url"])
-    present = nodes.select(F.col("url").alias("next_url"), F.lit(True).alias("_present"))
+    # Pages without a next page never enter a join: they would all share the null key.
+    present = nodes.select(F.col("url").alias("next_url"))
     jump = (
-        nodes.join(present, "next_url", "left")
-        .select("url", F.when(F.col("_present"), F.col("next_url")).alias("to"))
+        nodes.filter(F.col("next_url").isNotNull()).join(present, "next_url")
+        .select("url", F.col("next_url").alias("to"))
         .checkpoint()
     )
     reached = (
@@ -46,7 +47,6 @@ def resolve_chains(starts: DataFrame, pages: DataFrame) -> DataFrame:
     while True:
         moved = (
             reached.join(jump, "url")
-            .filter(F.col("to").isNotNull())
             .select("chain_id", F.col("to").alias("url"), (F.col("dist") + step).alias("dist"))
         )
         grown = (
@@ -60,7 +60,7 @@ def resolve_chains(starts: DataFrame, pages: DataFrame) -> DataFrame:
             break
         size = grown_size
         nxt = jump.select(F.col("url").alias("to"), F.col("to").alias("to2"))
-        jump = jump.join(nxt, "to", "left").select("url", F.col("to2").alias("to")).checkpoint()
+        jump = jump.join(nxt, "to").select("url", F.col("to2").alias("to")).checkpoint()
         step *= 2
     return reached.select("chain_id", (F.col("dist") + 1).alias("page_no"), "url")
 

@@ -3,29 +3,16 @@
 Matching is literal and case-sensitive, and rule order decides, not the position
 in the text or the keyword length. An empty keyword matches every non-empty text.
 
-Two plans give the same answer:
-
-* ``inline`` — for a rule table of checked, bounded size: the rules become a
-  ``CASE WHEN instr(...)`` chain (or, for longer tables, one literal array
-  scanned in rank order) over the product rows, so rows are never shuffled.
-* ``join`` — for rule tables of any size: every distinct text is cut into its
-  substrings of the lengths that occur among the keywords, and those are
-  equi-joined to the keywords; the smallest matching rank wins and is joined back.
+Every distinct text is cut into its substrings of the lengths that occur among the
+keywords, and those are equi-joined to the keywords; the smallest matching rank wins
+and is joined back. This holds for rule tables of any size.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rule tables up to this many rows are inlined into the plan.
-MAX_INLINE_RULES = 2000
-# Up to this many rules the inline plan is a CASE chain (compiled with the rest of
-# the stage); longer tables become one literal array scanned in order.
-MAX_CASE_RULES = 64
-
-
 def substrings_of_lengths(text: Column, lengths: list[int]) -> Column:
     """Distinct substrings of ``text`` whose lengths are in ``lengths`` (0 gives '')."""
     length_array = F.array(*[F.lit(int(n)) for n in sorted(set(lengths))])
@@ -45,50 +32,10 @@ def keyword_lengths(rules: DataFrame, keyword: str = "keyword") -> list[int]:
     return [r[0] for r in rules.select(F.length(keyword)).distinct().collect() if r[0] is not None]
 
 
-def bounded_rows(df: DataFrame, limit: int) -> list | None:
-    """The rows when there are at most ``limit`` of them, else None."""
-    head = df.limit(limit + 1).collect()
-    return None if len(head) > limit else head
-
-
 def _non_empty(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
 
-def sql_string(value) -> str:
-    """A Spark SQL literal for a Python string or None."""
-    if value is None:
-        return "CAST(NULL AS STRING)"
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _inline(df: DataFrame, texts: list[Column], rules: list, payload: list[str],
-            guard: Column, out: str) -> DataFrame:
-    # The rule expression is written as one SQL text and parsed once in the JVM;
-    # building it column by column from Python costs a round trip per literal.
-    ordered = sorted(rules, key=lambda r: r["rank"])
-    names = [f"_t{i}" for i in range(len(texts))]
-    staged = df.withColumns({n: t for n, t in zip(names, texts)}).withColumn("_guard", guard)
-
-    def value(rule) -> str:
-        fields = ", ".join(f"'{p}', {sql_string(rule[p])}" for p in payload)
-        return f"named_struct('rank', CAST({int(rule['rank'])} AS INT){', ' if fields else ''}{fields})"
-
-    def hit(keyword_sql: str) -> str:
-        return " OR ".join(f"coalesce(instr({n}, {keyword_sql}) > 0, false)" for n in names)
-
-    if not ordered:
-        expr = "CAST(NULL AS STRUCT<rank: INT" + "".join(f", {p}: STRING" for p in payload) + ">)"
-    elif len(ordered) <= MAX_CASE_RULES:
-        branches = " ".join(f"WHEN {hit(sql_string(r['keyword']))} THEN {value(r)}" for r in ordered)
-        expr = f"CASE WHEN _guard THEN CASE {branches} END END"
-    else:
-        table = ", ".join(f"named_struct('keyword', {sql_string(r['keyword'])}, 'v', {value(r)})" for r in ordered)
-        expr = (f"CASE WHEN _guard THEN try_element_at(filter(array({table}), r -> "
-                f"{hit('r.keyword')}), 1).v END")
-    return staged.withColumn(out, F.expr(expr)).drop("_guard", *names)
-
-
 def _joined(df: DataFrame, texts: list[Column], rules: DataFrame, payload: list[str],
             guard: Column, out: str) -> DataFrame:
     lengths = keyword_lengths(rules)
@@ -116,24 +63,16 @@ def _joined(df: DataFrame, texts: list[Column], rules: DataFrame, payload: list[
 
 
 def first_match(df: DataFrame, texts: list, rules: DataFrame, payload: list[str],
-                out: str = "match", guard: Column | None = None, plan: str = "auto") -> DataFrame:
+                out: str = "match", guard: Column | None = None) -> DataFrame:
     """Adds struct ``out`` (``rank`` and the ``payload`` columns) of the first matching rule.
 
     A rule matches when its ``keyword`` occurs in any of ``texts``. ``out`` is null
     when no rule matches or ``guard`` is false (by default: the first text is null
-    or empty). ``plan`` is ``inline``, ``join`` or ``auto`` (inline when the rule
-    table has at most ``MAX_INLINE_RULES`` rows).
+    or empty).
     """
     cols = [F.col(t) if isinstance(t, str) else t for t in texts]
     guard = _non_empty(cols[0]) if guard is None else guard
-    rules = rules.select("rank", "keyword", *payload)
-    if plan in ("auto", "inline"):
-        small = bounded_rows(rules, MAX_INLINE_RULES)
-        if small is not None:
-            return _inline(df, cols, small, payload, guard, out)
-        if plan == "inline":
-            raise ValueError(f"more than {MAX_INLINE_RULES} rules; use the join plan")
-    return _joined(df, cols, rules, payload, guard, out)
+    return _joined(df, cols, rules.select("rank", "keyword", *payload), payload, guard, out)
 
 
 def keyword_rules_of(keyword_rules: DataFrame, rule_set: str) -> DataFrame:
@@ -154,20 +93,19 @@ def brand_rules_ranked(brand_rules: DataFrame) -> DataFrame:
     )
 
 
-def classify(df: DataFrame, text: str, rules: DataFrame, out: str, plan: str = "auto") -> DataFrame:
+def classify(df: DataFrame, text: str, rules: DataFrame, out: str) -> DataFrame:
     """Value of the first rule whose keyword ``text`` contains; '' for no match, empty or null text."""
-    matched = first_match(df, [text], rules, ["value"], out="_m", plan=plan)
+    matched = first_match(df, [text], rules, ["value"], out="_m")
     return matched.withColumn(out, F.coalesce(F.col("_m.value"), F.lit(""))).drop("_m")
 
 
 def resolve_brand(df: DataFrame, texts: list, rules: DataFrame, brand_out: str = "brand",
-                  manufacturer_out: str = "manufacturer", guard: Column | None = None,
-                  plan: str = "auto") -> DataFrame:
+                  manufacturer_out: str = "manufacturer", guard: Column | None = None) -> DataFrame:
     """(brand, manufacturer) of the first brand rule found in any of ``texts``; ('', '') otherwise.
 
     The manufacturer is kept as the rule has it, null included.
     """
-    matched = first_match(df, texts, rules, ["brand", "manufacturer"], out="_m", guard=guard, plan=plan)
+    matched = first_match(df, texts, rules, ["brand", "manufacturer"], out="_m", guard=guard)
     hit = F.col("_m").isNotNull()
     return (
         matched.withColumn(brand_out, F.when(hit, F.col("_m.brand")).otherwise(F.lit("")))

@@ -38,15 +38,14 @@ def _contained(rows: DataFrame, keywords: DataFrame, lengths: list[int]) -> Data
     (product names repeat across pages and markets), and the hits are joined back
     to the rows by text.
     """
-    texts = rows.select(F.explode(F.array("brand", "name")).alias("text")).filter(
-        F.col("text").isNotNull()).distinct()
+    texts = rows.select(F.explode(F.array("brand", "name")).alias("text")).filter("text <> ''").distinct()
     text_hits = (
         texts.select("text", F.explode(substrings_of_lengths(F.col("text"), lengths)).alias("keyword"))
         .join(keywords, "keyword")
         .select("text", "keyword")
     )
-    by_brand = rows.select("seq", F.col("brand").alias("text")).join(text_hits, "text")
-    by_name = rows.select("seq", F.col("name").alias("text")).join(text_hits, "text")
+    by_brand = rows.select("seq", F.col("brand").alias("text")).filter("text <> ''").join(text_hits, "text")
+    by_name = rows.select("seq", F.col("name").alias("text")).filter("text <> ''").join(text_hits, "text")
     return by_brand.unionByName(by_name).select("seq", "keyword").distinct()
 
 

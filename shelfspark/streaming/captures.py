@@ -156,14 +156,18 @@ def classify_promo_stream(stream: DataFrame, keyword_rules: DataFrame, table_pat
     promo = stream.filter(F.col("source") == "promo_mart").dropDuplicates(["capture_id"])
     usable = C.usable_captures(C.capture_checks(promo))
     cards = extracts.promo_cards(usable, ["capture_id", "url", "captured_at"])
-    classified = classify(cards, "title", keyword_rules_of(keyword_rules, P.PRODUCT_TO_CATEGORY), "category")
-    rows = classified.select(
-        "capture_id", "url", "captured_at", "item_pos", "title", "price_text",
-        T.first_int(F.col("price_text")).alias("price"), "category",
-    )
+    rules = keyword_rules_of(keyword_rules, P.PRODUCT_TO_CATEGORY)
+    store = _write_batches(table_path)
+
+    def classify_batch(batch: DataFrame, batch_id: int) -> None:
+        store(classify(batch, "title", rules, "category").select(
+            "capture_id", "url", "captured_at", "item_pos", "title", "price_text",
+            T.first_int(F.col("price_text")).alias("price"), "category",
+        ), batch_id)
+
     writer = (
-        rows.writeStream.outputMode("append").format("parquet")
-        .option("path", table_path).option("checkpointLocation", checkpoint_path)
+        cards.writeStream.outputMode("append")
+        .option("checkpointLocation", checkpoint_path).foreachBatch(classify_batch)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=f"{trigger_seconds} seconds")
@@ -173,6 +177,11 @@ def classify_promo_stream(stream: DataFrame, keyword_rules: DataFrame, table_pat
     return query
 
 
+def read_promo_cards(spark: SparkSession, table_path: str) -> DataFrame:
+    """The classified cards, each once even if a batch was written again after a restart."""
+    return spark.read.parquet(table_path).drop("batch_id").dropDuplicates(["capture_id", "item_pos"])
+
+
 # Reference SQL (DuckDB dialect): what the per-hour job holds once the whole log arrived.
 CAPTURES_PER_HOUR_SQL = """
 WITH d AS (SELECT DISTINCT capture_id, source, url, status_code, captured_at, ingested_at FROM captures)

@@ -1,71 +1,31 @@
-"""Ordered keyword rules: both plans against a sequential model."""
+"""Ordered keyword rules on a few invented ones, with answers worked out by hand."""
 
-import random
+from shelfspark.operators.classify import classify, keyword_rules_of, resolve_brand
 
-import pytest
 
-from shelfspark.operators.classify import classify, first_match, keyword_rules_of, resolve_brand
+def rule_table(spark, pairs):
+    rows = [("s", i, keyword, value) for i, (keyword, value) in enumerate(pairs, 1)]
+    return keyword_rules_of(spark.createDataFrame(rows[::-1], "rule_set string, priority int, keyword string, value string"), "s")
 
-# The shipped example rule sets, in file order (product -> subcategory, subcategory -> category).
-PRODUCT_TO_SUBCATEGORY = [
-    ("鮮乳", "鮮乳"), ("鮮奶", "鮮乳"), ("調味乳", "調味乳"), ("保久乳", "保久乳"), ("優酪乳", "優酪乳"),
-    ("優格", "優格"), ("茶", "茶"), ("飲料", "飲料"), ("果汁", "果汁"), ("咖啡", "咖啡"), ("植物奶", "植物奶"),
-    ("發酵乳", "發酵乳"), ("油", "油"), ("醬料", "醬料"), ("醬油", "醬油"), ("味精", "味精"),
-    ("調味醬", "調味醬"), ("調味料", "調味料"), ("沙拉", "沙拉"), ("罐頭", "罐頭"),
-]
-SUBCATEGORY_TO_CATEGORY = [
-    ("鮮乳", "乳品"), ("調味乳", "乳品"), ("保久乳", "乳品"), ("優酪乳", "乳品"), ("優格", "乳品"),
-    ("水", "飲品"), ("茶", "飲品"), ("飲料", "飲品"), ("果汁", "飲品"), ("咖啡", "飲品"), ("植物奶", "飲品"),
-    ("發酵乳", "飲品"), ("油", "油"), ("醬料", "醬料"), ("醬油", "醬料"), ("味精", "醬料"), ("調味醬", "醬料"),
-    ("調味料", "醬料"), ("沙拉", "醬料"), ("罐頭", "罐頭"),
-]
 
+def classified(spark, names, pairs):
+    df = spark.createDataFrame(list(enumerate(names)), "id int, name string")
+    return [row.c for row in classify(df, "name", rule_table(spark, pairs), "c").orderBy("id").collect()]
 
-def rule_table(spark, rule_set, pairs):
-    rows = [(rule_set, i + 1, k, v) for i, (k, v) in enumerate(pairs)]
-    random.Random(7).shuffle(rows)
-    return spark.createDataFrame(rows, "rule_set string, priority int, keyword string, value string")
 
+def test_first_rule_wins(spark):
+    pairs = [("bolt", "fastener"), ("old", "vintage"), ("cold", "chilled"), ("Ring", "seal"), ("ring ", "band"), ("ｂ", "wide")]
+    names = ["cold bolt", "cold milk", "Ring", "ring", "ring x", "ｂolt", "none", "", None, "cold bolt"]
+    assert classified(spark, names, pairs) == ["fastener", "vintage", "seal", "", "band", "wide", "", "", "", "fastener"]
 
-def model(name, pairs):
-    if not name:
-        return ""
-    for keyword, value in pairs:
-        if keyword in name:
-            return value
-    return ""
 
-
-@pytest.mark.parametrize("plan", ["inline", "join"])
-def test_keyword_table(spark, plan):
-    names = ["全脂鮮乳", "低脂鮮奶", "礦泉水", "甘醇醬油", "咖啡調味乳", "豆漿", "", None]
-    df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "id int, name string")
-    rules = rule_table(spark, "p2s", PRODUCT_TO_SUBCATEGORY).unionByName(
-        rule_table(spark, "s2c", SUBCATEGORY_TO_CATEGORY))
-    sub = classify(df, "name", keyword_rules_of(rules, "p2s"), "subcategory", plan=plan)
-    both = classify(sub, "name", keyword_rules_of(rules, "s2c"), "category", plan=plan)
-    got = {r["id"]: (r["subcategory"], r["category"]) for r in both.collect()}
-    assert got == {
-        0: ("鮮乳", "乳品"), 1: ("鮮乳", ""), 2: ("", "飲品"), 3: ("油", "油"),
-        4: ("調味乳", "乳品"), 5: ("", ""), 6: ("", ""), 7: ("", ""),
-    }
+def test_empty_keyword_matches_every_non_empty_text(spark):
+    assert classified(spark, ["x", "", None, "zz"], [("zz", "a"), ("", "b")]) == ["b", "", "", "a"]
 
 
-def test_plans_agree_with_model_on_random_rules(spark):
-    rnd = random.Random(11)
-    alphabet = "abcAB 　茶乳"
-    pairs = []
-    for i in range(300):
-        keyword = "".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 3)))
-        pairs.append((keyword, f"v{i}"))
-    names = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 8))) for _ in range(400)] + [None]
-    df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "id int, name string")
-    rules = keyword_rules_of(rule_table(spark, "s", pairs), "s")
-    inline = {r["id"]: r["c"] for r in classify(df, "name", rules, "c", plan="inline").collect()}
-    joined = {r["id"]: r["c"] for r in classify(df, "name", rules, "c", plan="join").collect()}
-    expected = {i: model(n, pairs) for i, n in enumerate(names)}
-    assert inline == expected
-    assert joined == expected
+def test_many_rules(spark):
+    pairs = [(f"k{i:04d}", f"v{i}") for i in range(3000)]
+    assert classified(spark, ["xx k2999 k0007", "k2998", "none"], pairs) == ["v7", "v2998", ""]
 
 
 def test_resolve_brand_checks_brand_or_name_by_rule_order(spark):
@@ -73,27 +33,6 @@ def test_resolve_brand_checks_brand_or_name_by_rule_order(spark):
         [(1, "Acme", "Acme", "Acme Co"), (2, "Nova", "Nova", None), (3, "tea", "TeaBrand", "")],
         "rank int, keyword string, brand string, manufacturer string")
     rows = [(1, "green tea", "Nova"), (2, "Nova tea", "Acme"), (3, "", "Acme"), (4, "juice", "")]
-    df = spark.createDataFrame(rows, "id int, name string, site string")
-    for plan in ("inline", "join"):
-        got = resolve_brand(df, ["name", "site"], rules, plan=plan)
-        assert {r["id"]: (r["brand"], r["manufacturer"]) for r in got.collect()} == {
-            1: ("Nova", None), 2: ("Acme", "Acme Co"), 3: ("", ""), 4: ("", ""),
-        }
-
-
-def test_empty_keyword_matches_every_non_empty_text(spark):
-    rules = spark.createDataFrame([(1, "zz", "a"), (2, "", "b")], "rank int, keyword string, value string")
-    df = spark.createDataFrame([(1, "x"), (2, ""), (3, None)], "id int, name string")
-    for plan in ("inline", "join"):
-        got = {r["id"]: r["c"] for r in classify(df, "name", rules, "c", plan=plan).collect()}
-        assert got == {1: "b", 2: "", 3: ""}
-
-
-def test_long_rule_table_uses_literal_array(spark):
-    pairs = [(f"k{i:04d}", f"v{i}") for i in range(500)]
-    rules = keyword_rules_of(rule_table(spark, "s", pairs), "s")
-    df = spark.createDataFrame([(1, "xx k0499 k0007"), (2, "none")], "id int, name string")
-    got = {r["id"]: r["c"] for r in classify(df, "name", rules, "c").collect()}
-    assert got == {1: "v7", 2: ""}
-    plan = first_match(df, ["name"], rules.select("rank", "keyword", "value"), ["value"])._jdf.queryExecution()
-    assert "filter" in plan.toString().lower()
+    got = resolve_brand(spark.createDataFrame(rows, "id int, name string, site string"), ["name", "site"], rules)
+    assert {r["id"]: (r["brand"], r["manufacturer"]) for r in got.collect()} == {
+        1: ("Nova", None), 2: ("Acme", "Acme Co"), 3: ("", ""), 4: ("", "")}

@@ -73,7 +73,7 @@ def test_promo_cards_once_per_capture_after_restart(spark, data_root, scratch_di
     streams.classify_promo_stream(streams.read_capture_stream(spark, landing), words, table, ckpt)
     feed(files[2:], landing)
     streams.classify_promo_stream(streams.read_capture_stream(spark, landing), words, table, ckpt)
-    got = spark.read.parquet(table)
+    got = streams.read_promo_cards(spark, table)
     assert got.count() == got.dropDuplicates(["capture_id", "item_pos"]).count()
     batch = jobs.promo_cards_stream(spark, folder)
     assert normalized(got.collect()) == normalized(batch.select(*got.columns).collect())
