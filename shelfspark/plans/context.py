@@ -18,10 +18,6 @@ from shelfspark.sources import captures as C
 from shelfspark.sources.tables import read_table
 
 
-# URL lists up to this many rows are broadcast to filter the capture log.
-MAX_BROADCAST_URLS = 1_000_000
-
-
 class Inputs:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -66,15 +62,8 @@ class Inputs:
         return C.latest_captures(C.usable_captures(C.capture_checks(subset)))
 
     def captures_of_urls(self, urls: DataFrame) -> DataFrame:
-        """Log rows of the URLs in ``urls`` (column ``url``).
-
-        A URL list of checked, bounded size is broadcast so the log is filtered
-        where it lies; a longer list falls back to a shuffled semi-join.
-        """
-        wanted = urls.select("url").distinct()
-        if wanted.limit(MAX_BROADCAST_URLS + 1).count() <= MAX_BROADCAST_URLS:
-            wanted = F.broadcast(wanted)
-        return self.log.join(wanted, "url", "left_semi")
+        """Log rows of the URLs in ``urls`` (column ``url``); Spark chooses the join by the list's size."""
+        return self.log.join(urls.select("url").distinct(), "url", "left_semi")
 
     def latest_of_urls(self, urls: DataFrame) -> DataFrame:
         """The current usable capture of each URL in ``urls`` (column ``url``), found by a semi-join first."""

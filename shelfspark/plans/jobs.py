@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.functions import text
 from shelfspark.plans import catalogs, crawl, extracts, listings, loads, profiles, reports, rules
 from shelfspark.plans.context import Inputs
 from shelfspark.sources import captures as C
@@ -17,8 +18,12 @@ from shelfspark.streaming import captures as streams
 
 
 def capture_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Captures no extractor may read, one per capture_id, with the first failing check."""
-    return Inputs(spark, root).rejected
+    """Captures no extractor may read, one per capture_id, with the first failing check.
+
+    Writes the clean and the quarantine table to a new folder of this run first.
+    """
+    _, failing = C.write_checked_captures(Inputs(spark, root).checked, streams.run_folder(spark, "checked_captures"))
+    return C.quarantine(failing)
 
 
 def latest_captures(spark: SparkSession, root: str) -> DataFrame:
@@ -107,6 +112,22 @@ def extract_promo_cards(spark: SparkSession, root: str) -> DataFrame:
     return extracts.promo_cards(crawl.captures_of(latest, "promo_mart"))
 
 
+def extract_shop_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Shop listing cards: item URL, name, price text and promotion prefix."""
+    pages = Inputs(spark, root).latest_where(F.col("url").contains("/category/")).filter(F.col("source") == "shop_mall")
+    cards = crawl.shop_cards_of(crawl.parse_listings(crawl.listing_captures(pages)).filter(~F.col("empty")))
+    return cards.select("url", "item_pos", F.col("product_url").alias("item_url"), F.col("raw_name").alias("name"),
+                        "price_text", F.coalesce("prefix", F.lit("")).alias("promo"))
+
+
+def parse_price_text(spark: SparkSession, root: str) -> DataFrame:
+    """Amount and number of units of every price text that the retailers show."""
+    shown = [job(spark, root).select("price_text") for job in (extract_promo_cards, extract_attribute_cards, extract_shop_cards)]
+    texts = shown[0].union(shown[1]).union(shown[2]).filter(F.col("price_text").isNotNull()).distinct()
+    amount, units = text.price_amount_and_units("price_text")
+    return texts.select("price_text", amount.alias("amount"), units.alias("units"))
+
+
 def extract_brand_links(spark: SparkSession, root: str) -> DataFrame:
     """Brand names and links of the keyword maker's brand index."""
     return extracts.brand_links(Inputs(spark, root).latest_where(F.col("url").endswith("/brands")))
@@ -158,8 +179,8 @@ def _listing_inputs(spark, root):
 
 def promo_listings_csv(spark: SparkSession, root: str) -> DataFrame:
     """Promotion retailer listing rows as the CSV export writes them (every row)."""
-    inputs, _, requests, words, brands = _listing_inputs(spark, root)
-    return listings.promo_listings(inputs.start_pages("promo_mart"), requests, words, brands)
+    inputs = Inputs(spark, root)
+    return listings.promo_listings(inputs.start_pages("promo_mart"), inputs.requests, inputs.keyword_rules, inputs.brand_rules)
 
 
 def paged_listings_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -200,6 +221,13 @@ def paged_load_rows(spark: SparkSession, root: str) -> DataFrame:
     return listings.to_load_rows(paged_listings_csv(spark, root), profiles.PAGED_RETAILER)
 
 
+def shop_load_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Shop rows with a category and a brand in the 13-column load shape."""
+    rows = shop_listings_csv(spark, root).filter((F.col("category") != "") & (F.col("brand") != ""))
+    load = listings.to_load_rows(rows, profiles.SHOP_RETAILER, new=None).withColumnRenamed("PRODUCT_NAME", "name")
+    return load.toDF(*(name.lower() for name in load.columns))
+
+
 def category_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows and branded rows per retailer and category across the three retailer jobs."""
     inputs, parsed, requests, words, brands = _listing_inputs(spark, root)
@@ -264,7 +292,7 @@ def keyword_catalog(spark: SparkSession, root: str) -> DataFrame:
 def combined_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The four manufacturer catalogs in one table, in maker order."""
     inputs = Inputs(spark, root)
-    latest = inputs.latest_where(_api_pages() | _tile_pages() | _keyword_pages()).persist()
+    latest = inputs.latest_where(_api_pages() | _tile_pages() | _keyword_pages())
     return catalogs.combined_catalog([
         catalogs.api_catalog(latest),
         catalogs.tiled_catalog(latest),
@@ -282,8 +310,20 @@ def ordered_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_keywords(spark: SparkSession, root: str) -> DataFrame:
-    """All rule keywords in set order and rank."""
-    return rules.export_keywords(ordered_rules(spark, root))
+    """All rule keywords in set order and rank, also written as CSV to a new folder of this run."""
+    keywords = rules.export_keywords(ordered_rules(spark, root))
+    rules.write_keyword_csv(keywords, streams.run_folder(spark, "keywords_csv"))
+    return keywords
+
+
+def next_brand_rules(spark: SparkSession, root: str) -> DataFrame:
+    """The next version of the brand rules: the present ones, then those learned from the site.
+
+    The version is written to a new folder of this run; the one read stays as it is.
+    """
+    path = streams.run_folder(spark, "brand_rules")
+    rules.save_rules(Inputs(spark, root).brand_rules, learn_brand_rules(spark, root), path)
+    return spark.read.parquet(path)
 
 
 def shadowed_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -327,7 +367,7 @@ def promo_cards_stream(spark: SparkSession, root: str) -> DataFrame:
     stream = streams.read_capture_stream(spark, table_path(root, "captures"))
     words = Inputs(spark, root).keyword_rules
     streams.classify_promo_stream(stream, words, f"{folder}/table", f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/table")
+    return streams.read_promo_cards(spark, f"{folder}/table")
 
 
 def rule_hit_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfspark.operators.classify import keyword_lengths, substrings_of_lengths
+from shelfspark.operators.classify import brand_rules_ranked, keyword_lengths, substrings_of_lengths
 from shelfspark.plans import profiles as P
 
 # Order of rule sets in the keyword export.
@@ -101,16 +101,14 @@ def scan_rule_file(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
 
 
 def save_rules(brand_rules: DataFrame, learned: DataFrame, path: str) -> None:
-    """Writes the seed brand rules followed by the learned ones as a new rules table version.
+    """Writes a new version of the brand rules: the present ones in rank order, then the learned ones.
 
-    Learned rules take priorities after the last seed rule, in learning order.
+    ``priority`` counts from 1 through both.
     """
-    top = brand_rules.agg(F.coalesce(F.max("priority"), F.lit(0))).first()[0]
-    added = learned.select(
-        (F.lit(top) + F.col("learn_pos")).cast("int").alias("priority"),
-        "keyword", "brand", "manufacturer")
-    brand_rules.select("priority", "keyword", "brand", "manufacturer").unionByName(added).write.mode(
-        "errorifexists").parquet(path)
+    present = brand_rules_ranked(brand_rules).select(F.col("rank").alias("priority"), "keyword", "brand", "manufacturer")
+    added = learned.select((F.lit(present.count()) + F.col("learn_pos")).cast("int").alias("priority"),
+                           "keyword", "brand", "manufacturer")
+    present.unionByName(added).write.mode("errorifexists").parquet(path)
 
 
 # Reference SQL (DuckDB dialect) for the rule queries, over views named after the tables.

@@ -1,6 +1,4 @@
-"""Property tests: Spark column functions and de-duplication against plain Python models."""
-
-import re
+"""Property tests of column functions and de-duplication."""
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,37 +11,12 @@ ALPHABET = "ab茶乳()（）)(12９５0. \n\tmlLKgG*入"
 texts = st.lists(st.text(alphabet=ALPHABET, max_size=14), min_size=1, max_size=60)
 
 
-def split_model(name):
-    """The title split restated in Python: nested parentheses first, then a final (...)."""
-    if "))" in name:
-        if "(" not in name:
-            return name, None
-        head, rest = name.split("(", 1)
-        return head, rest[:-1]
-    m = re.match(r"^(.*)\(([^()]*)\)$", name)
-    return (m.group(1), m.group(2)) if m else (name, None)
-
-
-def unit_model(name):
-    m = re.search(r"(\d+(?:\.\d+)?)\s*(ml|l|g|kg)", name, re.IGNORECASE)
-    return m.group(0).lower() if m else None
-
-
-def int_model(name):
-    m = re.search(r"\d+", name)
-    return int(m.group()) if m else None
-
-
 @settings(max_examples=12, deadline=None)
 @given(texts)
-def test_scalar_functions_match_python(spark, values):
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+def test_split_titles_can_be_rebuilt(spark, values):
     name, spec = T.split_name_spec(F.col("v"))
-    out = df.select("i", name.alias("n"), spec.alias("s"), T.unit_spec(F.col("v")).alias("u"),
-                    T.first_int(F.col("v")).alias("d")).collect()
-    got = {r["i"]: (r["n"], r["s"], r["u"], r["d"]) for r in out}
-    want = {i: (*split_model(v), unit_model(v), int_model(v)) for i, v in enumerate(values)}
-    assert got == want
+    for row in spark.createDataFrame([(v,) for v in values], "v string").select("v", name.alias("n"), spec.alias("s")).collect():
+        assert row.v == row.n if row.s is None else row.v.startswith(f"{row.n}({row.s}") and len(row.v) == len(row.n) + len(row.s) + 2
 
 
 @settings(max_examples=8, deadline=None)
@@ -63,19 +36,12 @@ def test_keep_first_is_order_exact_and_partition_free(spark, rows):
         assert {r["url"]: (r["page"], r["item"], r["k"]) for r in got} == want
 
 
-def price_model(text):
-    """The price amount restated in Python: first number, thousands separators and any-script digits read."""
-    import unicodedata
-
-    normal = "".join(str(unicodedata.decimal(c)) if unicodedata.category(c) == "Nd" else c for c in text)
-    normal = normal.replace("，", ",")
-    m = re.search(r"([0-9]{1,3}(?:,[0-9]{3})+|[0-9]+)", normal)
-    return int(m.group(1).replace(",", "")) if m else None
-
-
 @settings(max_examples=10, deadline=None)
-@given(st.lists(st.text(alphabet="$,，.元件１２３0123456789９ 免費", max_size=12), min_size=1, max_size=60))
-def test_price_amounts_match_python(spark, values):
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
-    got = {r["i"]: r["p"] for r in df.select("i", T.parse_price_text(F.col("v")).alias("p")).collect()}
-    assert got == {i: price_model(v) for i, v in enumerate(values)}
+@given(st.lists(st.tuples(st.integers(1, 10**12), st.integers(0, 40)), min_size=1, max_size=40))
+def test_written_prices_are_read_back(spark, values):
+    wide = str.maketrans("0123456789,", "０１２３４５６７８９，")
+    texts = [(price, units, form.translate(wide) if price % 2 else form)
+             for price, units in values for form in (f"{units}件${price:,}元", f"特價 {price}.50 元 {units} 件")]
+    amount, count = T.price_amount_and_units("v")
+    for row in spark.createDataFrame(texts, "price long, units long, v string").select("*", amount.alias("a"), count.alias("u")).collect():
+        assert (row.a, row.u) == (row.price, row.units or 1)

@@ -63,10 +63,10 @@ def test_keyword_csv_and_checked_captures(spark, data_root, scratch_dir):
     assert [w or "" for w in back] == [w or "" for w in want]
 
     inputs = Inputs(spark, folder)
-    clean, bad = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "quarantine")
-    write_checked_captures(inputs.checked, clean, bad)
-    assert spark.read.parquet(bad).select("capture_id").distinct().count() == inputs.rejected.count()
-    assert spark.read.parquet(clean).count() == inputs.usable.count()
+    clean, failing = write_checked_captures(inputs.checked, os.path.join(scratch_dir, "checked"))
+    assert failing.select("capture_id").distinct().count() == inputs.rejected.count()
+    assert set(clean.columns) == set(inputs.usable.columns)
+    assert clean.count() == inputs.usable.count() and clean.select("source").distinct().count() > 1
 
 
 def test_listing_and_catalog_csv(spark, data_root, scratch_dir):

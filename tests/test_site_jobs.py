@@ -4,6 +4,7 @@ import pytest
 
 from shelfspark.plans import jobs, reports
 from shelfspark.plans.context import Inputs
+from shelfspark.sources.tables import table_path
 from site_fixture import API, COLLECT, FLYER, KEYWORD, PAGED, PROMO, SHOP, TILES, VIEWER, write_tables
 
 
@@ -160,3 +161,38 @@ def test_rule_hit_counts(spark, site):
     assert ("paged_mart", None, None, 1) in got
     assert ("promo_mart", 3, "餅乾", 0) in got and ("promo_mart", None, None, 2) in got
     assert ("shop_mall", 2, "茶", 1) in got
+
+
+def test_shop_cards(spark, site):
+    cards = rows(jobs.extract_shop_cards(spark, site), "url", "item_pos", "item_url", "name", "price_text", "promo")
+    pages = [f"{SHOP}/category/{x}" for x in ("c9", "c9?p=2", "t2")]
+    items = [f"{SHOP}/product/{i}" for i in range(4)]
+    assert cards == sorted([
+        (pages[0], 1, items[1], "　【鮮選】 Acme 鮮乳 1.5 L\n", "$120", "限時"), (pages[0], 2, items[2], " Nova 茶 200ml*6 ", "$35", ""),
+        (pages[1], 1, items[1], "dup", "$1", ""), (pages[2], 1, items[3], "Zed 餅乾 1,000ml", "$1,050", ""),
+        (pages[2], 2, items[2], "again", "$2", "")], key=repr)
+
+
+def test_load_rows(spark, site):
+    load = rows(jobs.shop_load_rows(spark, site), "crawler_name", "request_url", "retailer", "category", "brand", "manufacturer", "price", "new", "status")
+    assert load == sorted([
+        ("ShopMall.py", f"{SHOP}/product/1", "WebCrawler_ShopMall", "乳品", "Acme", "Acme Foods", "$120", None, ""),
+        ("ShopMall.py", f"{SHOP}/product/3", "WebCrawler_ShopMall", "零食", "Zed", None, "$1,050", None, "")], key=repr)
+    promo = rows(jobs.promo_load_rows(spark, site), "CRAWLER_NAME", "PRODUCT_NAME", "SPEC", "CATEGORY", "BRAND", "PRICE", "PROMO", "NEW")
+    assert promo == sorted([
+        ("PromoMart.py", "Acme 鮮乳", "936ml", "乳品", "Acme", 1, "買一送一", 0), ("PromoMart.py", "茶", "600ml(4入)", "飲品", "", 2, "", 0)], key=repr)
+    paged = rows(jobs.paged_load_rows(spark, site), "REQUEST_URL", "PRODUCT_NAME", "BRAND", "PRICE", "NEW")
+    assert (f"{PAGED}/zh/零食/餅乾", "Zed 餅乾", "Zed", "$1,299", 0) in paged
+    assert (MILK + "?start=24", "Acme 鮮乳", "Acme", "99", 0) in paged
+
+
+def test_next_brand_rules(spark, site):
+    assert rows(jobs.next_brand_rules(spark, site), "priority", "keyword", "brand", "manufacturer") == [
+        (1, "Acme", "Acme", "Acme Foods"), (2, "Zed", "Zed", None), (3, "Nova", "Nova", "Nova"), (4, "Orbit", "Orbit", "Orbit")]
+
+
+def test_unseen_shop_rows(spark, tmp_path_factory):
+    site = write_tables(spark, str(tmp_path_factory.mktemp("seen")))
+    stored = spark.createDataFrame([(f"{SHOP}/product/1",), (f"{SHOP}/product/9",)], "request_url string")
+    stored.write.parquet(table_path(site, "loaded_products"))
+    assert rows(jobs.shop_listings_unseen(spark, site), "request_url") == [(f"{SHOP}/product/2",), (f"{SHOP}/product/3",)]
