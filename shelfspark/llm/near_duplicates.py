@@ -169,10 +169,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     placed = members.select("band", "set_id").join(components, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     mixed_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = written(placed.join(mixed_bands.select("band"), "band").join(sketches, "set_id"))
+    placed = written(placed.join(mixed_bands.select("band"), "band").join(sketches, "set_id").join(
+        sets.select("set_id", "bands"), "set_id"))
     across = placed.toDF(*(f"{x}_a" if x != "band" else x for x in placed.columns)).join(
         placed.toDF(*(f"{x}_b" if x != "band" else x for x in placed.columns)), "band")
-    across = across.where((F.col("component_a") != F.col("component_b")) & (F.col("set_id_a") < F.col("set_id_b")) & near)
+    # A pair counts in the first band that it shares, not in all of them.
+    first_band = F.get(F.array_intersect("bands_a", "bands_b"), 0) == F.col("band")
+    across = across.where((F.col("component_a") != F.col("component_b")) & (F.col("set_id_a") < F.col("set_id_b")) & near & first_band)
     across = written(across.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct().join(
         tried, ["a", "b"], "left_anti"))
     more = _linked(across, sets, docs, shingle_words, percent)
