@@ -11,7 +11,8 @@ names of content, so equal strings have equal ranks wherever they are computed.
 2. Runs whose whole content occurs repeatedly are settled as well: near and exact
    copies consist mostly of these.
 3. Only where equal anchors lie in different surroundings (at the borders of repeated
-   passages) the ranks of a window's two halves are paired and compared by position.
+   passages) windows are compared by position: by the paired ranks of their two halves,
+   or, where the order of documents matters, by searching full-text indexes.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.llm.passage_index import earlier_windows
 from shelfspark.llm.tables import map_columns, written
 from shelfspark.llm.words import mixed
 
@@ -111,9 +113,9 @@ def repeated_spans(docs: DataFrame, symbols: Callable[[bytes], np.ndarray], wind
     open_anchors = contents.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     unsettled = written(contents.join(open_anchors, "anchor").select("content", "copies", "least"))
 
-    # One occurrence of every content around the open anchors, its windows ranked by position.
+    # One occurrence of every content around the open anchors.
     samples = runs.join(unsettled, "content").where("doc_id = least").dropDuplicates(["content"])
-    samples = samples.groupBy("row").agg(F.collect_list(F.struct("first", "last", "content", "copies", "least")).alias("runs"))
+    samples = samples.groupBy("row").agg(F.collect_list(F.struct("first", "last", "anchor", "content", "copies", "least")).alias("runs"))
 
     def pair_ranks(columns: dict) -> dict:
         out: dict[str, list] = {name: [] for name in ("rank", "content", "offset", "copies", "least")}
@@ -129,12 +131,22 @@ def repeated_spans(docs: DataFrame, symbols: Callable[[bytes], np.ndarray], wind
                     out[name].append(np.full(len(starts), run[name], np.int64))
         return {name: np.concatenate(values) for name, values in out.items()}
 
+    def cut_passages(columns: dict) -> dict:
+        out: dict[str, list] = {name: [] for name in ("key", "content", "offset", "least", "symbols")}
+        for text, found in zip(columns["text"], columns["runs"], strict=True):
+            sequence = symbols(text)
+            for run in found:
+                for name, value in (("key", run["anchor"]), ("content", run["content"]), ("offset", 0), ("least", run["least"]),
+                                    ("symbols", sequence[run["first"]:run["last"] + window].tobytes())):
+                    out[name].append(value)
+        return out
+
     texts = docs.select("row", "text").join(samples, "row").dropDuplicates(["row"])
-    windows = written(map_columns(texts, pair_ranks, "rank long, content long, offset int, copies long, least long"))
     if earlier:
-        shared = windows.groupBy("rank").agg(F.min("least").alias("low"), F.max("least").alias("high")).where("low < high")
-        repeated = windows.join(shared, "rank").where("low < least")
+        passages = written(map_columns(texts, cut_passages, "key long, content long, offset int, least long, symbols binary"))
+        repeated = earlier_windows(passages, window)
     else:
+        windows = written(map_columns(texts, pair_ranks, "rank long, content long, offset int, copies long, least long"))
         shared = windows.groupBy("rank").agg(F.sum("copies").alias("all")).where("all > 1")
         repeated = windows.where("copies = 1").join(shared, "rank")
     offsets = repeated.groupBy("content").agg(F.collect_set("offset").alias("offsets"))
