@@ -118,7 +118,7 @@ def repeated_spans(docs: DataFrame, symbols: Callable[[bytes], np.ndarray], wind
     samples = samples.groupBy("row").agg(F.collect_list(F.struct("first", "last", "anchor", "content", "copies", "least")).alias("runs"))
 
     def pair_ranks(columns: dict) -> dict:
-        out: dict[str, list] = {name: [] for name in ("rank", "content", "offset", "copies", "least")}
+        out: dict[str, list] = {name: [] for name in ("rank", "content", "offset", "copies")}
         for text, found in zip(columns["text"], columns["runs"], strict=True):
             sequence = symbols(text)
             for run in found:
@@ -127,7 +127,7 @@ def repeated_spans(docs: DataFrame, symbols: Callable[[bytes], np.ndarray], wind
                 half = window // 2
                 out["rank"].append(mixed(ranks(starts, half) * np.uint64(_BASE) + ranks(starts + half, window - half)).view(np.int64))
                 out["offset"].append(starts)
-                for name in ("content", "copies", "least"):
+                for name in ("content", "copies"):
                     out[name].append(np.full(len(starts), run[name], np.int64))
         return {name: np.concatenate(values) for name, values in out.items()}
 
@@ -146,7 +146,7 @@ def repeated_spans(docs: DataFrame, symbols: Callable[[bytes], np.ndarray], wind
         passages = written(map_columns(texts, cut_passages, "key long, content long, offset int, least long, symbols binary"))
         repeated = earlier_windows(passages, window)
     else:
-        windows = written(map_columns(texts, pair_ranks, "rank long, content long, offset int, copies long, least long"))
+        windows = written(map_columns(texts, pair_ranks, "rank long, content long, offset int, copies long"))
         shared = windows.groupBy("rank").agg(F.sum("copies").alias("all")).where("all > 1")
         repeated = windows.where("copies = 1").join(shared, "rank")
     offsets = repeated.groupBy("content").agg(F.collect_set("offset").alias("offsets"))
