@@ -51,6 +51,15 @@ class Inputs:
     def latest(self) -> DataFrame:
         return C.latest_captures(self.usable)
 
+    def latest_of(self, *sources: str) -> DataFrame:
+        """The current usable captures of some sources.
+
+        A request may pass from one source to another, so the current capture is picked
+        among all of them, but the bodies of other sources stay out of the shuffle.
+        """
+        wanted = F.col("source").isin(*sources)
+        return C.latest_captures(self.usable.withColumn("body", F.when(wanted, F.col("body")))).filter(wanted)
+
     def latest_where(self, url_condition) -> DataFrame:
         """The current usable capture of every request whose URL meets ``url_condition``.
 

@@ -149,6 +149,14 @@ def shop_cards_of(parsed: DataFrame) -> DataFrame:
         F.col("f3").alias("price_text"), F.col("f4").alias("prefix"))
 
 
+def shop_cards(latest: DataFrame) -> DataFrame:
+    """Shop listing cards as shown: url, item_pos, item_url, name, price_text, promo ('' when absent)."""
+    pages = captures_of(latest, "shop_mall", contains="/category/")
+    cards = shop_cards_of(parse_listings(listing_captures(pages)).filter(~F.col("empty")))
+    return cards.select("url", "item_pos", F.col("product_url").alias("item_url"), F.col("raw_name").alias("name"),
+                        "price_text", F.coalesce("prefix", F.lit("")).alias("promo"))
+
+
 def next_links(parsed: DataFrame) -> DataFrame:
     """Next-page URL of every listing page (null on the last page): url, source, next_url.
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions import text
-from shelfspark.plans import catalogs, crawl, extracts, listings, loads, profiles, reports, rules
+from shelfspark.operators.classify import keyword_rules_of
+from shelfspark.plans import catalogs, comparisons, crawl, extracts, listings, loads, profiles, reports, rules
 from shelfspark.plans.context import Inputs
 from shelfspark.sources import captures as C
 from shelfspark.sources.tables import table_path
@@ -102,28 +103,23 @@ def json_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_attribute_cards(spark: SparkSession, root: str) -> DataFrame:
-    """Paged retailer product tiles read from their link attributes."""
-    return extracts.attribute_cards(Inputs(spark, root).latest)
+    """Paged retailer tiles read from their link attributes."""
+    return extracts.attribute_cards(Inputs(spark, root).latest_of("paged_mart"))
 
 
 def extract_promo_cards(spark: SparkSession, root: str) -> DataFrame:
     """Promotion cards of every current promotion page."""
-    latest = Inputs(spark, root).latest
-    return extracts.promo_cards(crawl.captures_of(latest, "promo_mart"))
+    return extracts.promo_cards(Inputs(spark, root).latest_of("promo_mart"))
 
 
 def extract_shop_cards(spark: SparkSession, root: str) -> DataFrame:
     """Shop listing cards: item URL, name, price text and promotion prefix."""
-    pages = Inputs(spark, root).latest_where(F.col("url").contains("/category/")).filter(F.col("source") == "shop_mall")
-    cards = crawl.shop_cards_of(crawl.parse_listings(crawl.listing_captures(pages)).filter(~F.col("empty")))
-    return cards.select("url", "item_pos", F.col("product_url").alias("item_url"), F.col("raw_name").alias("name"),
-                        "price_text", F.coalesce("prefix", F.lit("")).alias("promo"))
+    return crawl.shop_cards(Inputs(spark, root).latest_where(F.col("url").contains("/category/")))
 
 
 def parse_price_text(spark: SparkSession, root: str) -> DataFrame:
     """Amount and number of units of every price text that the retailers show."""
-    shown = [job(spark, root).select("price_text") for job in (extract_promo_cards, extract_attribute_cards, extract_shop_cards)]
-    texts = shown[0].union(shown[1]).union(shown[2]).filter(F.col("price_text").isNotNull()).distinct()
+    texts = _retailer_cards(spark, root).select("price_text").filter(F.col("price_text").isNotNull()).distinct()
     amount, units = text.price_amount_and_units("price_text")
     return texts.select("price_text", amount.alias("amount"), units.alias("units"))
 
@@ -250,6 +246,35 @@ def weekly_deal_price_history(spark: SparkSession, root: str) -> DataFrame:
     return reports.price_history(usable, profiles.WEEKLY_DEALS_URL)
 
 
+# Comparisons across retailers, manufacturers and captures.
+
+def _retailer_cards(spark, root):
+    return comparisons.retailer_cards(Inputs(spark, root).latest_of(*comparisons.RETAILERS))
+
+
+def price_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """The price of every item that two or more retailers sell, and the cheapest of them."""
+    return comparisons.price_comparison(comparisons.item_prices(_retailer_cards(spark, root)))
+
+
+def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How many retailers sell each manufacturer's catalog items, and the least price."""
+    makers = Inputs(spark, root).latest_of("api_maker", "keyword_maker", "collection_maker", "tile_maker")
+    return comparisons.catalog_coverage(
+        comparisons.catalog_items(makers), comparisons.item_prices(_retailer_cards(spark, root)))
+
+
+def promo_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """What each new capture of a promotion page added, removed or repriced."""
+    return comparisons.promo_changes(Inputs(spark, root).usable_where(F.col("source") == "promo_mart"))
+
+
+def uncovered_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Terms common in item names that no category rule covers."""
+    rules = keyword_rules_of(Inputs(spark, root).keyword_rules, profiles.PRODUCT_TO_CATEGORY)
+    return comparisons.uncovered_terms(_retailer_cards(spark, root), rules)
+
+
 # Manufacturer catalogs: each reads only the page types its maker publishes.
 
 def _api_pages():
@@ -372,8 +397,6 @@ def promo_cards_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def rule_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     """How often each category rule fires on the names the three retailer jobs classify."""
-    from shelfspark.operators.classify import keyword_rules_of
-
     inputs, parsed, requests, words, brands = _listing_inputs(spark, root)
     promo_seeds = requests.filter(F.col("source") == "promo_mart").select(F.col("start_url").alias("url"))
     promo = extracts.promo_cards(inputs.start_pages("promo_mart")).join(promo_seeds, "url")

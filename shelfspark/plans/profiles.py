@@ -124,6 +124,16 @@ BRAND_TILES = HtmlProfile(
 )
 
 # Tile manufacturer: product references on a brand page.
+ITEM_BOXES = HtmlProfile(
+    name="item_boxes",
+    container=(),
+    records="div.pbox",
+    fields=(
+        Field("item_id", ("a",), "@data-rel"),
+        Field("name", ("a",), "@data-name"),
+    ),
+)
+
 PRODUCT_REFS = HtmlProfile(
     name="product_refs",
     container=('div[class="carousel plist"]',),

@@ -89,39 +89,36 @@ def late_captures(captures: DataFrame, min_lag_seconds: int = 86400) -> DataFram
     )
 
 
+def with_previous(captures: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
+    """Adds ``previous``: a struct of ``fields`` of the capture before, per ``keys``; null for the first.
+
+    ``captures`` are narrow and distinct. To keep heavily recaptured pages from landing
+    in one task, every timeline is cut into hours: the capture before is found inside the
+    hour by a window, and for the first capture of an hour it is the last one of the hour
+    before, taken from a one-row-per-hour summary.
+    """
+    kept = F.struct(*fields)
+    hourly = captures.withColumn("_hour", F.date_trunc("hour", "captured_at"))
+    within = Window.partitionBy(*keys, "_hour").orderBy("captured_at", "capture_id")
+    last = hourly.groupBy(*keys, "_hour").agg(
+        F.max(F.struct("captured_at", "capture_id", kept.alias("kept"))).alias("_last"))
+    before = last.select(*keys, "_hour", F.lag("_last.kept").over(Window.partitionBy(*keys).orderBy("_hour")).alias("_before"))
+    stepped = hourly.withColumn("_inside", F.lag(kept).over(within)).join(before, [*keys, "_hour"], "left")
+    return stepped.withColumn("previous", F.coalesce("_inside", "_before")).drop("_hour", "_inside", "_before")
+
+
 def changed_pages(usable: DataFrame) -> DataFrame:
     """Recaptures whose body differs from the previous usable capture of the same request.
 
-    Bodies are compared by SHA-256 and length. To keep a heavily recaptured URL
-    from landing in one task, each request's timeline is cut into hours: the
-    previous capture is found inside the hour by a window, and for the first
-    capture of an hour it is the last capture of the request's previous hour,
-    taken from a one-row-per-hour summary.
+    Bodies are compared by SHA-256 and length.
     """
     keys = ["url", "request_key"]
     narrow = usable.select(
-        *keys, "capture_id", "captured_at",
-        F.sha2("body", 256).alias("digest"), F.length("body").alias("size"),
-        F.date_trunc("hour", "captured_at").alias("hour"),
+        *keys, "capture_id", "captured_at", F.sha2("body", 256).alias("digest"), F.length("body").alias("size"),
     ).dropDuplicates(["capture_id"])
-    order = [F.col("captured_at"), F.col("capture_id")]
-    within = Window.partitionBy(*keys, "hour").orderBy(*order)
-    stepped = narrow.select(
-        "*",
-        F.lag(F.struct("capture_id", "digest", "size")).over(within).alias("prev"),
-    )
-    hour_last = narrow.groupBy(*keys, "hour").agg(
-        F.max(F.struct("captured_at", "capture_id", "digest", "size")).alias("last")
-    )
-    by_hour = Window.partitionBy(*keys).orderBy("hour")
-    before = hour_last.select(*keys, "hour", F.lag("last").over(by_hour).alias("before"))
-    joined = stepped.join(before, [*keys, "hour"], "left")
-    prev_id = F.coalesce(F.col("prev.capture_id"), F.col("before.capture_id"))
-    prev_digest = F.coalesce(F.col("prev.digest"), F.col("before.digest"))
-    prev_size = F.coalesce(F.col("prev.size"), F.col("before.size"))
-    return joined.filter(
-        prev_id.isNotNull() & ((prev_digest != F.col("digest")) | (prev_size != F.col("size")))
-    ).select(*keys, "capture_id", prev_id.alias("prev_capture_id"), "captured_at")
+    differs = (F.col("previous.digest") != F.col("digest")) | (F.col("previous.size") != F.col("size"))
+    return with_previous(narrow, keys, ["capture_id", "digest", "size"]).filter(differs).select(
+        *keys, "capture_id", F.col("previous.capture_id").alias("prev_capture_id"), "captured_at")
 
 
 # Reference SQL (DuckDB dialect) stating what the capture queries return, over
