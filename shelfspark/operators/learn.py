@@ -24,6 +24,8 @@ list once, and the resulting (candidate, contained brand) pairs drive every roun
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,6 +51,17 @@ def _contained(rows: DataFrame, keywords: DataFrame, lengths: list[int]) -> Data
     return by_brand.unionByName(by_name).select("seq", "keyword").distinct()
 
 
+def _ranked(rows: DataFrame, order: str, out: str) -> DataFrame:
+    """Numbers rows from 1 in ``order``: ranges of it are numbered apart and shifted by the counts before."""
+    ranged = rows.repartitionByRange(F.col(order)).withColumn("_range", F.spark_partition_id()).checkpoint()
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(order))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("_range").agg(F.count("*").alias("_rows")).select(
+        "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    return ranged.withColumn("_within", within).join(starts, "_range").withColumn(
+        out, (F.col("_start") + F.col("_within")).cast("int")).drop("_range", "_within", "_start")
+
+
 def learn_rules(candidates: DataFrame) -> DataFrame:
     """The learned rules: (learn_pos, keyword, learn_seq).
 
@@ -57,16 +70,16 @@ def learn_rules(candidates: DataFrame) -> DataFrame:
     brand are both non-empty.
     """
     spark = candidates.sparkSession
-    checkpoint_dir(spark)
+    path = f"{checkpoint_dir(spark).rstrip('/')}/learned-{uuid.uuid4().hex}"
     cands = candidates.select("seq", "name", "brand").checkpoint()
+    schema = f"keyword string, learn_seq {cands.schema['seq'].dataType.simpleString()}"
     brands = cands.select(F.col("brand").alias("keyword")).distinct().checkpoint()
     lengths = keyword_lengths(brands)
     if not lengths:
-        return spark.createDataFrame([], "learn_pos int, keyword string, learn_seq " +
-                                     cands.schema["seq"].dataType.simpleString())
+        return spark.createDataFrame([], f"learn_pos int, {schema}")
     hits = _contained(cands, brands, lengths).checkpoint()
     remaining = cands.select("seq", "brand")
-    accepted = []
+    rounds = 0
     while not remaining.isEmpty():
         first = remaining.groupBy("brand").agg(F.min("seq").alias("first_seq"))
         blockers = (
@@ -76,25 +89,20 @@ def learn_rules(candidates: DataFrame) -> DataFrame:
             .filter(F.col("other_seq") < F.col("seq"))
             .select("brand").distinct()
         )
-        taken = first.join(blockers, "brand", "left_anti").select(
+        # Every round adds a folder to one table, so the final plan has one scan for any number of rounds.
+        first.join(blockers, "brand", "left_anti").select(
             F.col("brand").alias("keyword"), F.col("first_seq").alias("learn_seq")
-        ).checkpoint()
+        ).write.parquet(f"{path}/round={rounds}")
+        taken = spark.read.schema(schema).parquet(f"{path}/round={rounds}")
         absorbed = (
             hits.join(taken, "keyword")
             .filter(F.col("seq") >= F.col("learn_seq"))
             .select("seq").distinct()
         )
         remaining = remaining.join(absorbed, "seq", "left_anti").checkpoint()
-        accepted.append(taken)
-    if not accepted:
-        return spark.createDataFrame([], "learn_pos int, keyword string, learn_seq " +
-                                     cands.schema["seq"].dataType.simpleString())
-    every = accepted[0]
-    for more in accepted[1:]:
-        every = every.unionByName(more)
-    order = Window.partitionBy(F.lit(1)).orderBy("learn_seq")
-    return every.withColumn("learn_pos", F.row_number().over(order)).select(
-        "learn_pos", "keyword", "learn_seq")
+        rounds += 1
+    learned = spark.read.schema(schema).parquet(path).select("keyword", "learn_seq")
+    return _ranked(learned, "learn_seq", "learn_pos").select("learn_pos", "keyword", "learn_seq")
 
 
 def apply_learned(rows: DataFrame, learned: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ The three retailers differ on purpose, as their jobs always have:
 * shop: follow next links, keep the first card per product URL, take the size
   from the name, classify and brand every row.
 
-Arrival order (``seq``) is seed id, then page number, then card position.
+Arrival order (``seq``) is seed id, then page number, then card position. As seed ids
+may alternate between markets, ``seed_order`` can name seed columns that come first:
+``("base_url", "seed_pos")`` finishes one market before the next.
 """
 
 from __future__ import annotations
@@ -72,13 +74,14 @@ def promo_listings(latest: DataFrame, requests: DataFrame, keyword_rules: DataFr
 
 
 def paged_cards(tiles: DataFrame, chains: DataFrame, requests: DataFrame,
-                keyword_rules: DataFrame) -> DataFrame:
+                keyword_rules: DataFrame, seed_order: tuple[str, ...] = ()) -> DataFrame:
     """Every card of every page the paged seeds reach, classified, with its arrival ``seq``.
 
     ``tiles`` are the parsed product tiles (url, item_pos, name, price_text,
     site_brand, variant) of the listing pages.
     """
-    paged_chains = chains.join(requests.filter(F.col("source") == "paged_mart").select("seed_id"), "seed_id")
+    seeds = requests.filter(F.col("source") == "paged_mart").select("seed_id", F.struct(*seed_order, "seed_id").alias("_seed"))
+    paged_chains = chains.join(seeds, "seed_id")
     cards = tiles.join(paged_chains, "url")
     classified = classify(cards, "name", keyword_rules_of(keyword_rules, P.PRODUCT_TO_CATEGORY), "category")
     site_brand = F.when(F.col("site_brand") == "null", F.lit("")).otherwise(F.col("site_brand"))
@@ -86,8 +89,8 @@ def paged_cards(tiles: DataFrame, chains: DataFrame, requests: DataFrame,
     return classified.select(
         "*",
         site_brand.alias("shown_brand"),
-        F.struct("seed_id", "page_no", "item_pos").alias("seq"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+        F.struct("_seed", "page_no", "item_pos").alias("seq"),
+    ).drop("_seed").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _paged_resolution(rows: DataFrame, brand_rules: DataFrame):
@@ -117,7 +120,8 @@ def _paged_resolution(rows: DataFrame, brand_rules: DataFrame):
 
 
 def paged_listings(tiles: DataFrame, chains: DataFrame, requests: DataFrame,
-                   keyword_rules: DataFrame, brand_rules: DataFrame, keep_all: bool = False):
+                   keyword_rules: DataFrame, brand_rules: DataFrame, keep_all: bool = False,
+                   seed_order: tuple[str, ...] = ()):
     """Paged retailer rows with brands resolved and learned; returns (rows, learned rules).
 
     Rows keep only those with a category and a brand, unless ``keep_all``. The
@@ -125,7 +129,7 @@ def paged_listings(tiles: DataFrame, chains: DataFrame, requests: DataFrame,
     first_item_pos): the brand is its own keyword, brand and manufacturer, and the
     url and position are those of the row that taught it.
     """
-    rows = paged_cards(tiles, chains, requests, keyword_rules)
+    rows = paged_cards(tiles, chains, requests, keyword_rules, seed_order)
     outcome, learned = _paged_resolution(rows, brand_rules)
     categorized = F.col("category") != ""
     merged = rows.join(outcome, "seq", "left").select(

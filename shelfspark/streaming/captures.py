@@ -2,12 +2,11 @@
 
 Three continuous jobs, all restartable from their checkpoint:
 
-* ``maintain_latest`` keeps the current usable response per (url, request_key).
-  State is one row per request (a max over (captured_at, capture_id, ...), which
-  copies cannot change), so late and repeated rows never need a watermark and are
-  never dropped. Each micro-batch appends the requests it changed to its own
-  ``batch_id=N`` folder; a batch replayed after a restart appends the same rows,
-  which the reader's newest-row-per-request pick absorbs.
+* ``maintain_latest`` keeps the current usable response per (url, request_key). Each
+  micro-batch adds its own current captures to ``changes``; every ``merge_every``
+  batches, and at the end of a run that stops by itself, they are merged into a new
+  complete table below ``merged``. The pick of the newest capture absorbs repeated and
+  late rows and replayed batches, so the stream needs no state and no watermark.
 * ``hourly_volume`` counts captures, failures, late arrivals and URLs per source
   and capture hour. Copies are dropped by capture_id in state; the per
   (source, hour, url) counts are kept in state and written per batch the same way.
@@ -32,6 +31,9 @@ from shelfspark.sources import captures as C
 from shelfspark.sources.tables import CAPTURES
 
 
+LATEST_SCHEMA = "url string, request_key string, capture_id long, source string, captured_at timestamp, body string"
+
+
 def read_capture_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The capture log as a stream: a folder of Parquet files, or one Parquet file."""
     reader = spark.readStream.schema(CAPTURES)
@@ -43,11 +45,15 @@ def read_capture_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """A path and its Hadoop file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
     """Whether a path (local or on any Hadoop file system) is a folder."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _file_system(spark, path)
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
@@ -72,38 +78,65 @@ def _run(query) -> None:
 
 
 def maintain_latest(stream: DataFrame, table_path: str, checkpoint_path: str,
-                    available_now: bool = True, trigger_seconds: int = 60):
+                    available_now: bool = True, trigger_seconds: int = 60, merge_every: int = 100):
     """Starts the current-capture job; waits for it when ``available_now``."""
     usable = C.usable_captures(C.capture_checks(stream))
-    current = usable.groupBy("url", "request_key").agg(
-        F.max(F.struct("captured_at", "capture_id", "source", "body")).alias("best")
-    ).select(
-        "url", "request_key",
-        F.col("best.capture_id").alias("capture_id"), F.col("best.source").alias("source"),
-        F.col("best.captured_at").alias("captured_at"), F.col("best.body").alias("body"),
-    )
-    writer = (
-        current.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_write_batches(table_path))
-    )
+    store = _write_batches(f"{table_path}/changes")
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        store(C.latest_captures(batch), batch_id)
+        if (batch_id + 1) % merge_every == 0:
+            merge_latest(batch.sparkSession, table_path)
+
+    writer = usable.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=f"{trigger_seconds} seconds")
     query = writer.start()
     if available_now:
         _run(query)
+        merge_latest(stream.sparkSession, table_path)
     return query
 
 
+def newest_merge(spark: SparkSession, table_path: str) -> tuple[str | None, int]:
+    """The folder of the last complete merge and the last batch in it; (None, -1) before the first."""
+    folder, fs = _file_system(spark, f"{table_path}/merged")
+    names = [entry.getPath().getName() for entry in fs.listStatus(folder)] if fs.exists(folder) else []
+    for name in sorted(names, reverse=True):
+        path = f"{table_path}/merged/{name}"
+        if fs.exists(_file_system(spark, f"{path}/_SUCCESS")[0]):
+            return path, int(name.split("-")[1])
+    return None, -1
+
+
+def _changes_after(spark: SparkSession, table_path: str, batch_id: int) -> DataFrame:
+    schema = f"{LATEST_SCHEMA}, batch_id long"
+    return spark.read.schema(schema).parquet(f"{table_path}/changes").filter(F.col("batch_id") > batch_id)
+
+
+def merge_latest(spark: SparkSession, table_path: str) -> None:
+    """Merges the changes since the last merge into a new complete table, if there are any.
+
+    The table before and its changes stay for readers that still use them; folders that
+    a newer merge covers can be removed at any time after that.
+    """
+    _, merged_to = newest_merge(spark, table_path)
+    folder, fs = _file_system(spark, f"{table_path}/changes")
+    newest = max((int(entry.getPath().getName().split("=")[1]) for entry in fs.listStatus(folder)
+                  if "=" in entry.getPath().getName()), default=-1) if fs.exists(folder) else -1
+    if newest > merged_to:
+        rows = read_latest_table(spark, table_path)
+        rows.write.parquet(f"{table_path}/merged/upto-{newest:012d}-{uuid.uuid4().hex}")
+
+
 def read_latest_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The maintained current-capture table: the newest row per (url, request_key)."""
-    changes = spark.read.parquet(table_path)
-    best = F.max(F.struct("captured_at", "capture_id", "source", "body")).alias("best")
-    return changes.groupBy("url", "request_key").agg(best).select(
-        "url", "request_key",
-        F.col("best.capture_id").alias("capture_id"), F.col("best.source").alias("source"),
-        F.col("best.captured_at").alias("captured_at"), F.col("best.body").alias("body"),
-    )
+    """The current captures: the last merge, brought up to date with the changes after it."""
+    path, merged_to = newest_merge(spark, table_path)
+    changes = _changes_after(spark, table_path, merged_to)
+    if path is None:
+        return C.latest_captures(changes)
+    merged = spark.read.schema(LATEST_SCHEMA).parquet(path)
+    return merged if changes.isEmpty() else C.latest_captures(merged.unionByName(changes.drop("batch_id")))
 
 
 def _utc_hour(ts):

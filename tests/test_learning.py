@@ -3,6 +3,7 @@
 import random
 
 from shelfspark.operators.learn import apply_learned, learn_rules
+from shelfspark.plans import listings
 
 
 def sequential(rows, seed_keywords):
@@ -76,3 +77,24 @@ def test_learning_does_not_depend_on_partitioning(spark):
         results.append([(r["learn_pos"], r["keyword"], r["learn_seq"]) for r in learned.orderBy("learn_pos").collect()])
     assert results[0] == results[1] == results[2]
     assert [k for _, k, _ in results[0]] == [b for b, _ in sequential(rows, [])[0]]
+
+
+def test_market_order_decides_what_is_learned(spark):
+    """Seeds alternate between two markets; a longer brand is learned only if it comes first."""
+    requests = spark.createDataFrame(
+        [(1, "paged_mart", "a", 1), (2, "paged_mart", "b", 1), (3, "paged_mart", "a", 2)],
+        "seed_id long, source string, base_url string, seed_pos int")
+    chains = spark.createDataFrame([(i, 1, f"u{i}") for i in (1, 2, 3)], "seed_id long, page_no int, url string")
+    tiles = spark.createDataFrame(
+        [(f"u{i}", 1, "tea", "1", brand, None) for i, brand in ((1, "Orbit"), (2, "Nova"), (3, "NovaPlus"))],
+        "url string, item_pos int, name string, price_text string, site_brand string, variant string")
+    words = spark.createDataFrame([("product2category", 1, "tea", "drinks")],
+                                  "rule_set string, priority int, keyword string, value string")
+    brands = spark.createDataFrame([], "priority int, keyword string, brand string, manufacturer string")
+
+    def learned(*order):
+        _, rules = listings.paged_listings(tiles, chains, requests, words, brands, seed_order=order)
+        return [r.keyword for r in rules.orderBy("learn_pos").collect()]
+
+    assert learned() == ["Orbit", "Nova"]
+    assert learned("base_url", "seed_pos") == ["Orbit", "NovaPlus", "Nova"]

@@ -40,6 +40,24 @@ def test_latest_survives_restart(spark, data_root, scratch_dir):
     got = streams.read_latest_table(spark, table)
     want = jobs.latest_captures(spark, folder)
     assert normalized(got.collect()) == normalized(want.select(*got.columns).collect())
+    # The stored table itself holds these rows and no others.
+    stored, upto = streams.newest_merge(spark, table)
+    assert upto == len(files) - 1 and spark.read.parquet(stored).count() == want.count()
+
+
+def test_changes_after_a_merge_are_read(spark, data_root, scratch_dir):
+    folder = os.path.join(data_root, "sf0.001")
+    files = split_log(spark, folder, scratch_dir)
+    landing, table = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "table")
+    feed(files, landing)
+    stream = streams.read_capture_stream(spark, landing, max_files_per_trigger=1)
+    query = streams.maintain_latest(stream, table, os.path.join(scratch_dir, "ckpt"), available_now=False,
+                                    trigger_seconds=0, merge_every=3)
+    query.processAllAvailable()
+    query.stop()
+    assert streams.newest_merge(spark, table)[1] == 2
+    got, want = streams.read_latest_table(spark, table), jobs.latest_captures(spark, folder)
+    assert normalized(got.collect()) == normalized(want.select(*got.columns).collect())
 
 
 def test_hourly_volume_survives_restart(spark, data_root, scratch_dir):
