@@ -1,3 +1,3 @@
-"""shelfspark: product catalogs from captured retailer and manufacturer web responses, on Spark."""
+"""shelfspark: item catalogs from captured retailer and manufacturer web responses, on Spark."""
 
 __version__ = "0.1.0"

@@ -1,4 +1,4 @@
-"""Scalar column functions for product names, sizes, prices and links.
+"""Scalar column functions for item names, sizes, prices and links.
 
 All are native Spark expressions (no UDF), so they run inside whole-stage code
 generation. Where the catalog semantics follow Python string behaviour (what

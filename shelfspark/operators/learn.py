@@ -37,7 +37,7 @@ def _contained(rows: DataFrame, keywords: DataFrame, lengths: list[int]) -> Data
     """(seq, keyword) for every keyword that occurs in a row's brand or name.
 
     Distinct texts are cut into substrings once, however many rows share them
-    (product names repeat across pages and markets), and the hits are joined back
+    (item names repeat across pages and markets), and the hits are joined back
     to the rows by text.
     """
     texts = rows.select(F.explode(F.array("brand", "name")).alias("text")).filter("text <> ''").distinct()

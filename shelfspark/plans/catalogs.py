@@ -1,15 +1,15 @@
-"""Manufacturer catalog jobs: brand directories to products, one six-column shape.
+"""Manufacturer catalog jobs: brand directories to items, one six-column shape.
 
 Catalog rows are (category, subcategory, company, brand, product, spec). Each
 manufacturer publishes differently:
 
-* API maker: categories, brands and per-brand product lists as JSON; categories
+* API maker: categories, brands and per-brand item lists as JSON; categories
   are left-joined to brands, so brands of unlisted categories drop out.
-* tile maker: brand tiles with tab categories, brand pages of product references,
-  and one POSTed detail response per product holding the spec.
-* collection maker: one JSON product list per seeded collection.
-* keyword maker: a brand index, brand pages of product cells; both categories
-  come from the product name by keyword rules.
+* tile maker: brand tiles with tab categories, brand pages of item references,
+  and one POSTed detail response per item holding the spec.
+* collection maker: one JSON item list per seeded collection.
+* keyword maker: a brand index, brand pages of item cells; both categories
+  come from the item name by keyword rules.
 
 Every market (``base`` URL) of a maker is handled in the same job.
 """
@@ -44,7 +44,7 @@ def _base(url_col: str, suffix: str):
 
 
 def api_catalog(latest: DataFrame) -> DataFrame:
-    """API maker products, in category, brand and product order."""
+    """API maker items, in category, brand and item order."""
     cats = captures_of(latest, "api_maker", endswith="/categories")
     categories = extract_json_array(cats, "data", [("name_zh", "category")], ["url"], pos_col="cat_pos").select(
         _base("url", "/categories").alias("base"), "cat_pos", "category")
@@ -58,8 +58,8 @@ def api_catalog(latest: DataFrame) -> DataFrame:
         brands, (categories.base == brands.base) & categories.category.eqNullSafe(brands.category), "left"
     ).select(categories.base, "cat_pos", categories.category, "brand_pos", "brand",
              T.build_url(categories.base, "/brands/", F.col("brand_id"), "/products").alias("brand_url"))
-    products = extracts.json_records(latest).withColumnRenamed("url", "brand_url")
-    return joined.join(products, "brand_url").select(
+    items = extracts.json_records(latest).withColumnRenamed("url", "brand_url")
+    return joined.join(items, "brand_url").select(
         "category", "subcategory", F.lit(P.COMPANY_API).alias("company"), "brand",
         F.col("name").alias("product"), F.col("capacity").alias("spec"),
         _seq(F.col("base"), F.col("cat_pos"), F.col("brand_pos"), F.col("pos")),
@@ -67,18 +67,18 @@ def api_catalog(latest: DataFrame) -> DataFrame:
 
 
 def tiled_catalog(latest: DataFrame) -> DataFrame:
-    """Tile maker products: tab category for both category columns, spec from the detail call."""
+    """Tile maker items: tab category for both category columns, spec from the detail call."""
     tabs = extracts.category_tabs(latest)
     tiles = extracts.brand_tiles(latest, tabs).select(
         _base("url", "/brands").alias("base"), "brand", "category", "tile_pos")
-    refs = extracts.product_refs(latest)
+    refs = extracts.item_refs(latest)
     brand_pages = tiles.select("base", "brand", "category", "tile_pos",
                                T.build_url(F.col("base"), "/brand/", F.col("brand")).alias("url"))
-    products = brand_pages.join(refs, "url")
+    items = brand_pages.join(refs, "url")
     specs = extracts.embedded_specs(latest).select(
-        F.col("url").alias("detail_url"), F.col("request_key").alias("product_id"), "spec")
-    with_spec = products.withColumn("detail_url", T.build_url(F.col("base"), "/api/product")).join(
-        specs, ["detail_url", "product_id"], "left")
+        F.col("url").alias("detail_url"), F.col("request_key").alias("item_id"), "spec")
+    with_spec = items.withColumn("detail_url", T.build_url(F.col("base"), "/api/product")).join(
+        specs, ["detail_url", "item_id"], "left")
     return with_spec.select(
         "category", F.col("category").alias("subcategory"), F.lit(P.COMPANY_TILES).alias("company"),
         "brand", F.col("name").alias("product"), "spec",
@@ -87,7 +87,7 @@ def tiled_catalog(latest: DataFrame) -> DataFrame:
 
 
 def collection_catalog(latest: DataFrame, requests: DataFrame) -> DataFrame:
-    """Collection maker products: the seed label is both categories; spec ''."""
+    """Collection maker items: the seed label is both categories; spec ''."""
     seeds = requests.filter(F.col("source") == "collection_maker").select(
         "seed_id", "label", F.col("start_url").alias("url"))
     pages = latest.filter(F.col("request_key") == "").join(seeds.select("url").distinct(), "url", "left_semi")
@@ -101,15 +101,15 @@ def collection_catalog(latest: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def keyword_catalog(latest: DataFrame, keyword_rules: DataFrame) -> DataFrame:
-    """Keyword maker products: subcategory and category both from the product name."""
+    """Keyword maker items: subcategory and category both from the item name."""
     index = extracts.brand_links(latest).select(
         _base("url", "/brands").alias("base"), F.col("item_pos").alias("brand_pos"), "brand", "href")
     brand_url = F.when(F.col("href").startswith("http"), F.col("href")).otherwise(
         T.build_url(F.col("base"), F.col("href")))
     brands = index.withColumn("url", brand_url)
     cells = extracts.capacity_cards(latest)
-    products = brands.join(cells, "url")
-    sub = classify(products, "name", keyword_rules_of(keyword_rules, P.PRODUCT_TO_SUBCATEGORY), "subcategory")
+    items = brands.join(cells, "url")
+    sub = classify(items, "name", keyword_rules_of(keyword_rules, P.ITEM_TO_SUBCATEGORY), "subcategory")
     both = classify(sub, "name", keyword_rules_of(keyword_rules, P.SUBCATEGORY_TO_CATEGORY), "category")
     return both.select(
         "category", "subcategory", F.lit(P.COMPANY_KEYWORDS).alias("company"), "brand",

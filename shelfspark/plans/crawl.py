@@ -143,9 +143,9 @@ def paged_cards_of(parsed: DataFrame) -> DataFrame:
 
 
 def shop_cards_of(parsed: DataFrame) -> DataFrame:
-    """Shop cards: url, item_pos, product_url, raw_name, price_text, prefix."""
+    """Shop cards: url, item_pos, item_url, raw_name, price_text, prefix."""
     return parsed.filter((F.col("source") == "shop_mall") & (F.col("kind") == "card")).select(
-        "url", "item_pos", F.col("f1").alias("product_url"), F.col("f2").alias("raw_name"),
+        "url", "item_pos", F.col("f1").alias("item_url"), F.col("f2").alias("raw_name"),
         F.col("f3").alias("price_text"), F.col("f4").alias("prefix"))
 
 
@@ -153,7 +153,7 @@ def shop_cards(latest: DataFrame) -> DataFrame:
     """Shop listing cards as shown: url, item_pos, item_url, name, price_text, promo ('' when absent)."""
     pages = captures_of(latest, "shop_mall", contains="/category/")
     cards = shop_cards_of(parse_listings(listing_captures(pages)).filter(~F.col("empty")))
-    return cards.select("url", "item_pos", F.col("product_url").alias("item_url"), F.col("raw_name").alias("name"),
+    return cards.select("url", "item_pos", "item_url", F.col("raw_name").alias("name"),
                         "price_text", F.coalesce("prefix", F.lit("")).alias("promo"))
 
 

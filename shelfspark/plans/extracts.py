@@ -21,7 +21,7 @@ def html_records(pages: DataFrame) -> DataFrame:
 
 
 def attribute_cards(latest: DataFrame) -> DataFrame:
-    """Paged retailer product tiles: url, item_pos, name, price_text, site_brand, variant."""
+    """Paged retailer item tiles: url, item_pos, name, price_text, site_brand, variant."""
     pages = captures_of(latest, "paged_mart").filter(F.col("request_key") == "")
     return extract_html(pages, P.ATTRIBUTE_CARDS, ["url"])
 
@@ -38,7 +38,7 @@ def brand_links(latest: DataFrame) -> DataFrame:
 
 
 def capacity_cards(latest: DataFrame) -> DataFrame:
-    """Keyword manufacturer products: url, item_pos, name, spec (second detail block, cleaned)."""
+    """Keyword manufacturer items: url, item_pos, name, spec (second detail block, cleaned)."""
     pages = captures_of(latest, "keyword_maker", contains="/brand/")
     cells = extract_html(pages, P.CAPACITY_CARDS, ["url"])
     spec = T.strip_label(T.remove_whitespace(F.col("raw_spec")), P.CAPACITY_LABEL)
@@ -70,20 +70,20 @@ def brand_tiles(latest: DataFrame, tabs: DataFrame) -> DataFrame:
     )
 
 
-def product_refs(latest: DataFrame) -> DataFrame:
-    """Tile manufacturer brand pages: url, item_pos, product_id, name."""
+def item_refs(latest: DataFrame) -> DataFrame:
+    """Tile manufacturer brand pages: url, item_pos, item_id, name."""
     pages = captures_of(latest, "tile_maker", contains="/brand/").filter(F.col("request_key") == "")
-    return extract_html(pages, P.PRODUCT_REFS, ["url"])
+    return extract_html(pages, P.ITEM_REFS, ["url"])
 
 
 def embedded_specs(latest: DataFrame) -> DataFrame:
-    """Tile manufacturer product details: url, request_key, spec (first span of the JSON html)."""
+    """Tile manufacturer item details: url, request_key, spec (first span of the JSON html)."""
     details = captures_of(latest, "tile_maker", endswith="/api/product")
     return extract_embedded_html(details, "html", "span", "spec", ["url", "request_key"])
 
 
 def spec_table(latest: DataFrame) -> DataFrame:
-    """Shop product pages: url, spec from the first row whose first cell has the content label."""
+    """Shop item pages: url, spec from the first row whose first cell has the content label."""
     pages = captures_of(latest, "shop_mall", contains="/product/").filter(F.col("request_key") == "")
     rows = extract_html(pages, P.SPEC_TABLE_ROWS, ["url"])
     labelled = (
@@ -95,7 +95,7 @@ def spec_table(latest: DataFrame) -> DataFrame:
 
 
 def json_records(latest: DataFrame) -> DataFrame:
-    """Manufacturer API products: url, pos, subcategory, name, capacity."""
+    """Manufacturer API items: url, pos, subcategory, name, capacity."""
     bodies = captures_of(latest, "api_maker", endswith="/products")
     return extract_json_array(
         bodies, "data",

@@ -98,7 +98,7 @@ def html_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def json_records(spark: SparkSession, root: str) -> DataFrame:
-    """One row per product object of the API maker's product lists."""
+    """One row per item object of the API maker's item lists."""
     return extracts.json_records(Inputs(spark, root).latest_where(F.col("url").endswith("/products")))
 
 
@@ -130,7 +130,7 @@ def extract_brand_links(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_capacity_cards(spark: SparkSession, root: str) -> DataFrame:
-    """Product names and capacities of the keyword maker's brand pages."""
+    """Item names and capacities of the keyword maker's brand pages."""
     return extracts.capacity_cards(Inputs(spark, root).latest_where(F.col("url").contains("/brand/")))
 
 
@@ -145,18 +145,18 @@ def extract_brand_tiles(spark: SparkSession, root: str) -> DataFrame:
     return extracts.brand_tiles(latest, extracts.category_tabs(latest))
 
 
-def extract_product_refs(spark: SparkSession, root: str) -> DataFrame:
-    """Product ids and names on the tile maker's brand pages."""
-    return extracts.product_refs(Inputs(spark, root).latest_where(F.col("url").contains("/brand/")))
+def extract_item_refs(spark: SparkSession, root: str) -> DataFrame:
+    """Item ids and names on the tile maker's brand pages."""
+    return extracts.item_refs(Inputs(spark, root).latest_where(F.col("url").contains("/brand/")))
 
 
 def extract_embedded_html(spark: SparkSession, root: str) -> DataFrame:
-    """Product specs from the HTML held in the tile maker's JSON detail responses."""
+    """Item specs from the HTML held in the tile maker's JSON detail responses."""
     return extracts.embedded_specs(Inputs(spark, root).latest_where(F.col("url").endswith("/api/product")))
 
 
 def extract_spec_table(spark: SparkSession, root: str) -> DataFrame:
-    """Content quantity from the shop's product detail tables."""
+    """Content quantity from the shop's item detail tables."""
     return extracts.spec_table(Inputs(spark, root).latest_where(F.col("url").contains("/product/")))
 
 
@@ -194,13 +194,13 @@ def learn_brand_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shop_listings_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Shop listing rows: first card per product URL, every row classified and branded."""
+    """Shop listing rows: first card per item URL, every row classified and branded."""
     inputs, parsed, requests, words, brands = _listing_inputs(spark, root)
     return listings.shop_listings(crawl.shop_cards_of(parsed), inputs.chains, requests, words, brands)
 
 
 def shop_listings_unseen(spark: SparkSession, root: str) -> DataFrame:
-    """Shop listing rows whose product URL the product table does not hold yet."""
+    """Shop listing rows whose item URL the item table does not hold yet."""
     inputs, parsed, requests, words, brands = _listing_inputs(spark, root)
     seen = inputs.table("loaded_products")
     return listings.shop_listings(crawl.shop_cards_of(parsed), inputs.chains, requests, words, brands, seen=seen)
@@ -271,7 +271,7 @@ def promo_change_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def uncovered_terms(spark: SparkSession, root: str) -> DataFrame:
     """Terms common in item names that no category rule covers."""
-    rules = keyword_rules_of(Inputs(spark, root).keyword_rules, profiles.PRODUCT_TO_CATEGORY)
+    rules = keyword_rules_of(Inputs(spark, root).keyword_rules, profiles.ITEM_TO_CATEGORY)
     return comparisons.uncovered_terms(_retailer_cards(spark, root), rules)
 
 
@@ -356,15 +356,15 @@ def shadowed_rules(spark: SparkSession, root: str) -> DataFrame:
     return rules.shadowed_rules(ordered_rules(spark, root))
 
 
-# Stored products.
+# Stored items.
 
 def seen_urls(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct request URLs already in the product table."""
+    """Distinct request URLs already in the item table."""
     return loads.seen_urls(Inputs(spark, root).table("loaded_products"))
 
 
 def repeated_loads(spark: SparkSession, root: str) -> DataFrame:
-    """Product-table rows that repeat an earlier load of the same row (rerun duplicates)."""
+    """Item-table rows that repeat an earlier load of the same row (rerun duplicates)."""
     return loads.repeated_loads(Inputs(spark, root).table("loaded_products"))
 
 
@@ -402,9 +402,9 @@ def rule_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     promo = extracts.promo_cards(inputs.start_pages("promo_mart")).join(promo_seeds, "url")
     paged = listings.paged_cards(crawl.paged_cards_of(parsed), inputs.chains, requests, words)
     shop = listings.shop_listings(crawl.shop_cards_of(parsed), inputs.chains, requests, words, brands)
-    rules_ranked = keyword_rules_of(words, profiles.PRODUCT_TO_CATEGORY)
+    rules_ranked = keyword_rules_of(words, profiles.ITEM_TO_CATEGORY)
     return reports.rule_hits({
         "promo_mart": promo.select(F.col("title").alias("text")),
         "paged_mart": paged.select(F.col("name").alias("text")),
         "shop_mall": shop.select(F.col("product_name").alias("text")),
-    }, rules_ranked, profiles.PRODUCT_TO_CATEGORY)
+    }, rules_ranked, profiles.ITEM_TO_CATEGORY)

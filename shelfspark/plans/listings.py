@@ -1,4 +1,4 @@
-"""Retailer listing jobs: cards to classified, branded product rows.
+"""Retailer listing jobs: cards to classified, branded item rows.
 
 The three retailers differ on purpose, as their jobs always have:
 
@@ -7,7 +7,7 @@ The three retailers differ on purpose, as their jobs always have:
 * paged retailer: follow the pager, classify, resolve brands from the rules or the
   site's brand, learn new brand rules in arrival order, keep rows with both a
   category and a brand.
-* shop: follow next links, keep the first card per product URL, take the size
+* shop: follow next links, keep the first card per item URL, take the size
   from the name, classify and brand every row.
 
 Arrival order (``seq``) is seed id, then page number, then card position. As seed ids
@@ -51,7 +51,7 @@ def promo_listings(latest: DataFrame, requests: DataFrame, keyword_rules: DataFr
     pages = captures_of(latest, "promo_mart").filter(F.col("request_key") == "").join(
         seeds.select("url").distinct(), "url", "left_semi")
     cards = extracts.promo_cards(pages).join(seeds, "url")
-    classified = classify(cards, "title", keyword_rules_of(keyword_rules, P.PRODUCT_TO_CATEGORY), "category")
+    classified = classify(cards, "title", keyword_rules_of(keyword_rules, P.ITEM_TO_CATEGORY), "category")
     categorized = F.col("category") != ""
     branded = resolve_brand(classified, ["title"], brand_rules_ranked(brand_rules),
                             brand_out="_brand", manufacturer_out="_manufacturer",
@@ -77,13 +77,13 @@ def paged_cards(tiles: DataFrame, chains: DataFrame, requests: DataFrame,
                 keyword_rules: DataFrame, seed_order: tuple[str, ...] = ()) -> DataFrame:
     """Every card of every page the paged seeds reach, classified, with its arrival ``seq``.
 
-    ``tiles`` are the parsed product tiles (url, item_pos, name, price_text,
+    ``tiles`` are the parsed item tiles (url, item_pos, name, price_text,
     site_brand, variant) of the listing pages.
     """
     seeds = requests.filter(F.col("source") == "paged_mart").select("seed_id", F.struct(*seed_order, "seed_id").alias("_seed"))
     paged_chains = chains.join(seeds, "seed_id")
     cards = tiles.join(paged_chains, "url")
-    classified = classify(cards, "name", keyword_rules_of(keyword_rules, P.PRODUCT_TO_CATEGORY), "category")
+    classified = classify(cards, "name", keyword_rules_of(keyword_rules, P.ITEM_TO_CATEGORY), "category")
     site_brand = F.when(F.col("site_brand") == "null", F.lit("")).otherwise(F.col("site_brand"))
     # Narrow rows read by every learning round: keep them rather than re-derive them.
     return classified.select(
@@ -174,22 +174,22 @@ def exclude_seen(df: DataFrame, seen: DataFrame, key: str = "request_url") -> Da
 def shop_listings(shop_cards: DataFrame, chains: DataFrame, requests: DataFrame,
                   keyword_rules: DataFrame, brand_rules: DataFrame,
                   seen: DataFrame | None = None) -> DataFrame:
-    """Shop rows: the first card per product URL, size from the name, every row classified and branded.
+    """Shop rows: the first card per item URL, size from the name, every row classified and branded.
 
-    ``shop_cards`` are the parsed cards (url, item_pos, product_url, raw_name,
+    ``shop_cards`` are the parsed cards (url, item_pos, item_url, raw_name,
     price_text, prefix) of the listing pages.
     """
     shop_chains = chains.join(requests.filter(F.col("source") == "shop_mall").select("seed_id"), "seed_id")
     cards = shop_cards.join(shop_chains, "url").select(
-        "product_url", "seed_id", "page_no", "item_pos",
+        "item_url", "seed_id", "page_no", "item_pos",
         T.clean_title(F.col("raw_name"), P.SHOP_TITLE_TAG).alias("name"),
         "price_text", "prefix",
     )
     if seen is not None:
-        cards = exclude_seen(cards.withColumnRenamed("product_url", "request_url"), seen).withColumnRenamed(
-            "request_url", "product_url")
-    first = dedup_keep_first(cards, "product_url", ["seed_id", "page_no", "item_pos"])
-    classified = classify(first, "name", keyword_rules_of(keyword_rules, P.PRODUCT_TO_CATEGORY), "category")
+        cards = exclude_seen(cards.withColumnRenamed("item_url", "request_url"), seen).withColumnRenamed(
+            "request_url", "item_url")
+    first = dedup_keep_first(cards, "item_url", ["seed_id", "page_no", "item_pos"])
+    classified = classify(first, "name", keyword_rules_of(keyword_rules, P.ITEM_TO_CATEGORY), "category")
     branded = resolve_brand(classified, ["name"], brand_rules_ranked(brand_rules))
     return branded.select(
         "category", "manufacturer", "brand",
@@ -198,7 +198,7 @@ def shop_listings(shop_cards: DataFrame, chains: DataFrame, requests: DataFrame,
         T.first_int(F.col("price_text")).alias("price"),
         "price_text",
         F.col("prefix").alias("promo"),
-        F.col("product_url").alias("request_url"),
+        F.col("item_url").alias("request_url"),
         "seed_id", "page_no", "item_pos",
     )
 

@@ -1,8 +1,8 @@
-"""The product table that retailer loads append to.
+"""The item table that retailer loads append to.
 
 Loads append and never upsert, so a rerun stores the same rows again with a new
 id and a later create_date. ``repeated_loads`` finds those copies; ``seen_urls``
-lists the stored request URLs so a crawl can skip products it already has.
+lists the stored request URLs so a crawl can skip items it already has.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ LOADED_VALUE_COLUMNS = [
 ]
 
 
-def repeated_loads(products: DataFrame) -> DataFrame:
+def repeated_loads(items: DataFrame) -> DataFrame:
     """Rows equal to an earlier stored row in every loaded value: id, first_id, create_date.
 
     Rows are compared by a digest of their values (null and '' kept apart), so the
@@ -24,18 +24,18 @@ def repeated_loads(products: DataFrame) -> DataFrame:
     by a partial min, which also keeps a heavily repeated row cheap.
     """
     digest = F.sha2(F.to_json(F.struct(*LOADED_VALUE_COLUMNS)), 256)
-    keyed = products.select("id", "create_date", digest.alias("digest"))
+    keyed = items.select("id", "create_date", digest.alias("digest"))
     first = keyed.groupBy("digest").agg(F.min(F.struct("create_date", "id")).alias("first"))
     return keyed.join(first, "digest").filter(F.col("first.id") != F.col("id")).select(
         "id", F.col("first.id").alias("first_id"), "create_date")
 
 
-def seen_urls(products: DataFrame) -> DataFrame:
+def seen_urls(items: DataFrame) -> DataFrame:
     """Distinct stored request URLs."""
-    return products.select("request_url").distinct()
+    return items.select("request_url").distinct()
 
 
-# Reference SQL (DuckDB dialect) for the product-table queries.
+# Reference SQL (DuckDB dialect) for the item-table queries.
 _VALUES = ", ".join(LOADED_VALUE_COLUMNS)
 
 REPEATED_LOADS_SQL = f"""

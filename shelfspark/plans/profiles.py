@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from shelfspark.functions.records import Field, HtmlProfile
 
-# Paged retailer: product tiles whose link carries the product data as attributes.
+# Paged retailer: item tiles whose link carries the item data as attributes.
 ATTRIBUTE_CARDS = HtmlProfile(
     name="attribute_cards",
     container=("div#productgrid",),
@@ -45,13 +45,13 @@ PROMO_CARDS = HtmlProfile(
     ),
 )
 
-# Shop: item cards with the product link, name, price and an optional prefix.
+# Shop: item cards with the item link, name, price and an optional prefix.
 SHOP_CARDS = HtmlProfile(
     name="shop_cards",
     container=("div.grid-main",),
     records="div.item-card",
     fields=(
-        Field("product_url", ("a.item-link",), "@href"),
+        Field("item_url", ("a.item-link",), "@href"),
         Field("raw_name", ("div.item-name", "span")),
         Field("price_text", ("div.item-price",)),
         Field("prefix", ("div.item-prefix",), missing=""),
@@ -66,7 +66,7 @@ NEXT_LINKS = HtmlProfile(
     fields=(Field("href", (), "@href"),),
 )
 
-# Shop: rows of the product detail table.
+# Shop: rows of the item detail table.
 SPEC_TABLE_ROWS = HtmlProfile(
     name="spec_table_rows",
     container=("div#item-detail", "table"),
@@ -88,7 +88,7 @@ BRAND_LINKS = HtmlProfile(
     ),
 )
 
-# Keyword manufacturer: product cells; the second detail block holds the capacity.
+# Keyword manufacturer: item cells; the second detail block holds the capacity.
 CAPACITY_CARDS = HtmlProfile(
     name="capacity_cards",
     container=("div.kitems",),
@@ -123,7 +123,7 @@ BRAND_TILES = HtmlProfile(
     ),
 )
 
-# Tile manufacturer: product references on a brand page.
+# Tile manufacturer: every item box of a page, wherever it stands.
 ITEM_BOXES = HtmlProfile(
     name="item_boxes",
     container=(),
@@ -134,12 +134,13 @@ ITEM_BOXES = HtmlProfile(
     ),
 )
 
-PRODUCT_REFS = HtmlProfile(
-    name="product_refs",
+# Tile manufacturer: item references on a brand page.
+ITEM_REFS = HtmlProfile(
+    name="item_refs",
     container=('div[class="carousel plist"]',),
     records="div.pbox",
     fields=(
-        Field("product_id", ("a",), "@data-rel"),
+        Field("item_id", ("a",), "@data-rel"),
         Field("name", ("a",), "@data-name"),
     ),
 )
@@ -158,9 +159,9 @@ VIEWER_TITLES = HtmlProfile(
     fields=(Field("content", (), "@content"),),
 )
 
-# Text a shop listing page shows when a category has no products.
+# Text a shop listing page shows when a category has no items.
 SHOP_EMPTY_MARKER = "查無符合條件的商品。"
-# Tag the shop puts into product names.
+# Tag the shop puts into item names.
 SHOP_TITLE_TAG = "【鮮選】"
 # Label in front of capacities on the keyword manufacturer's pages.
 CAPACITY_LABEL = "容量："
@@ -185,7 +186,7 @@ PAGED_RETAILER = "PagedMart"
 SHOP_RETAILER = "ShopMall"
 
 # Rule set names.
-PRODUCT_TO_CATEGORY = "product2category"
-PRODUCT_TO_SUBCATEGORY = "product2subcategory"
+ITEM_TO_CATEGORY = "product2category"
+ITEM_TO_SUBCATEGORY = "product2subcategory"
 SUBCATEGORY_TO_CATEGORY = "subcategory2category"
 BRAND_RULE_SET = "product2brand2manufacturer"

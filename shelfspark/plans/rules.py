@@ -16,7 +16,7 @@ from shelfspark.operators.classify import brand_rules_ranked, keyword_lengths, s
 from shelfspark.plans import profiles as P
 
 # Order of rule sets in the keyword export.
-EXPORT_ORDER = [P.PRODUCT_TO_SUBCATEGORY, P.SUBCATEGORY_TO_CATEGORY, P.PRODUCT_TO_CATEGORY, P.BRAND_RULE_SET]
+EXPORT_ORDER = [P.ITEM_TO_SUBCATEGORY, P.SUBCATEGORY_TO_CATEGORY, P.ITEM_TO_CATEGORY, P.BRAND_RULE_SET]
 
 
 def ordered_rules(keyword_rules: DataFrame, brand_rules: DataFrame) -> DataFrame:

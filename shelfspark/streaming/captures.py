@@ -189,7 +189,7 @@ def classify_promo_stream(stream: DataFrame, keyword_rules: DataFrame, table_pat
     promo = stream.filter(F.col("source") == "promo_mart").dropDuplicates(["capture_id"])
     usable = C.usable_captures(C.capture_checks(promo))
     cards = extracts.promo_cards(usable, ["capture_id", "url", "captured_at"])
-    rules = keyword_rules_of(keyword_rules, P.PRODUCT_TO_CATEGORY)
+    rules = keyword_rules_of(keyword_rules, P.ITEM_TO_CATEGORY)
     store = _write_batches(table_path)
 
     def classify_batch(batch: DataFrame, batch_id: int) -> None:

@@ -82,7 +82,7 @@ def captures_rows():
     add("promo_mart", f"{PROMO}/promo/a", promo)
     add("promo_mart", f"{PROMO}/promo/a", promo, minutes=1)
 
-    # Shop: category tree (BOM, repeated name), two listing chains, a marker page, product pages.
+    # Shop: category tree (BOM, repeated name), two listing chains, a marker page, item pages.
     tree = {"categories": [
         {"displayName": {"zh_TW": "乳品"}, "shopCategoryKey": "t1", "children": [
             {"displayName": {"zh_TW": "鮮乳"}, "shopCategoryKey": "c1", "children": []},

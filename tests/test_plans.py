@@ -1,4 +1,4 @@
-"""Physical plans: no cross products, no row-at-a-time Python, filters reach the scan."""
+"""Physical plans: no cross joins, no row-at-a-time Python, filters reach the scan."""
 
 import os
 
@@ -22,7 +22,7 @@ def plan_text(df) -> str:
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_no_cross_products_or_row_python(spark, data_root, name):
+def test_no_cross_joins_or_row_python(spark, data_root, name):
     text = plan_text(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert bad not in text, f"{name} plans {bad}"

@@ -100,7 +100,7 @@ def test_load_rows_into_jdbc(spark, data_root):
     rows = jobs.promo_load_rows(spark, folder)
     url = f"jdbc:derby:memory:loads{os.getpid()};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    sink_jdbc(rows, url, "PRODUCT_LOADS", props, batch_size=50)
-    back = scan_jdbc(spark, url, "PRODUCT_LOADS", props)
+    sink_jdbc(rows, url, "ITEM_LOADS", props, batch_size=50)
+    back = scan_jdbc(spark, url, "ITEM_LOADS", props)
     assert back.columns == rows.columns
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, rows.collect()), key=repr)

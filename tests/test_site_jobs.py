@@ -151,7 +151,7 @@ def test_price_history_counts_each_capture_once(spark, site):
 
 def test_embedded_specs(spark, site):
     assert rows(jobs.extract_embedded_html(spark, site), "request_key", "spec") == [("101", "10顆"), ("102", None)]
-    assert rows(jobs.extract_product_refs(spark, site), "url", "product_id") == [
+    assert rows(jobs.extract_item_refs(spark, site), "url", "item_id") == [
         (f"{TILES}/brand/Acme", "101"), (f"{TILES}/brand/Acme", "102")]
 
 
