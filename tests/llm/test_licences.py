@@ -1,3 +1,5 @@
+from importlib.resources import files as package_files
+
 from shelfspark.llm.licences import scan_licences
 
 
@@ -16,3 +18,30 @@ def test_notices_and_inheritance(spark):
         (5, "Apache-2.0", "notice"), (6, "MIT", "directory"), (7, None, None), (8, "GPL-3.0", "directory"), (9, "CC-BY-NC-4.0", "notice"),
         (9, "CC-BY-NC-4.0", "notice"), (10, "MIT", "notice")]
     assert scan_licences(files.limit(0)).collect() == []
+
+
+def test_whole_texts_and_headers(spark):
+    def full(licence, start=""):
+        text = (package_files("shelfspark.llm") / "licence_texts" / f"{licence}.txt").read_text("utf-8")
+        return text[text.index(start):]
+
+    gpl = "GNU General Public License"
+    header = f"""This program is free software; you can redistribute it and/or modify
+it under the terms of the {gpl} as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version."""
+    texts = {
+        "title": ("LICENSE", "  GNU GENERAL PUBLIC LICENSE\n    Version 2, June 1991\n", "GPL-2.0"),
+        "gpl2": ("a/LICENSE", full("GPL-2.0"), "GPL-2.0"), "gpl3": ("b/COPYING", full("GPL-3.0"), "GPL-3.0"),
+        "lgpl": ("c/LICENSE", full("LGPL-2.1"), "LGPL-2.1"),
+        "bsd3": ("d/LICENSE", "Copyright 2020 Some One\n\n" + full("BSD-3-Clause", "Redistribution"), "BSD-3-Clause"),
+        "bsd2": ("e/LICENSE", full("BSD-2-Clause", "Redistribution"), "BSD-2-Clause"),
+        "mit": ("f/LICENSE", full("MIT", "Permission"), "MIT"), "isc": ("g/LICENSE", full("ISC", "Permission"), "ISC"),
+        "hash": ("h/a.py", "# " + header.replace("\n", "\n# ") + "\nimport os\n" + "x = compute(y)\n" * 99, "GPL-2.0"),
+        "star": ("h/a.c", "/*\n" + full("MIT", "Permission") + "*/\nint main() {}\n" + "call(value);\n" * 999, "MIT"),
+        "unversioned": ("i/LICENSE", gpl.upper(), "GPL-2.0"), "below": ("a/b/code.py", "code", "GPL-2.0"),
+    }
+    files = spark.createDataFrame([(i, path, text) for i, (path, text, _) in texts.items()], "file_id string, path string, text string")
+    found = {row.file_id: row for row in scan_licences(files).collect()}
+    assert {i: row.licence for i, row in found.items()} == {i: licence for i, (_, _, licence) in texts.items()}
+    assert {i for i, row in found.items() if row.origin == "directory"} == {"unversioned", "below"}
