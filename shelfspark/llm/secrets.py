@@ -1,7 +1,8 @@
 """Secrets in texts: known formats and strings that compression finds novel.
 
 Three patterns find assignments, access keys and long hexadecimal strings. Beyond
-them, long mixed strings next to a sensitive word are candidates. A candidate's
+them, private keys in PEM blocks are secrets as a whole, and long mixed strings next
+to a sensitive word are candidates. A candidate's
 novelty is the number of bytes that it adds to the zstandard-compressed text around
 it, with a dictionary of common identifiers: names and words repeat what is known,
 random keys hardly compress. Candidates that stay near their full length are reported.
@@ -26,9 +27,17 @@ KINDS = ("assign", "access", "hex", "novel")
 
 # Words that make a long string near them suspicious.
 SENSITIVE = re.compile(
-    r"password|passwd|passphrase|secret|token|api_?key|private_?key|access_?key|credential|authorization|bearer|signature",
+    r"password|passwd|passphrase|secret|token|(?:api|private|access)[_\x20-]?key|credential|authorization|bearer|signature",
     re.ASCII | re.IGNORECASE)
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+# A candidate starts where a string does or after an assignment sign; VALUE finds those behind the signs inside it.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?!=)[A-Za-z0-9+/_=-]{16,}")
+VALUE = re.compile(r"(?<==)[A-Za-z0-9+/_-]{16,}={0,2}")
+_DIGIT, _LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
+# A private key up to its end line; if that is missing, its lines of base64.
+PEM = re.compile(
+    r"-----BEGIN (?:[A-Z0-9]+ ){0,4}PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:[^-]*(?:-(?!----)[^-]*)*-----END [A-Z0-9 ]+-----"
+    r"|(?:(?:\s|\\[nr])*[A-Za-z0-9+/=]{16,})*(?:(?:\s|\\[nr])*[A-Za-z0-9+/=]+\s*\Z)?)")
 # Identifiers that surround secrets in code and settings.
 IDENTIFIERS = (
     "authorization bearer access_key secret_key private_key public_key client_id client_secret api_key "
@@ -63,16 +72,27 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
 
 
 def novel_secrets(text: str, known: list[tuple[int, int, int]], novelty: Novelty) -> list[tuple[int, int, int]]:
-    """Incompressible strings shortly after a sensitive word that no known secret overlaps."""
-    found: dict[int, tuple[int, int, int]] = {}
+    """Private keys, and incompressible strings shortly after a sensitive word that no known secret overlaps."""
+    keys = [(m.start(), m.end(), 3) for m in PEM.finditer(text)]
+    taken, found = known + keys, []
+
+    def novel(start: int, end: int) -> bool:
+        mixed = _DIGIT.search(text, start, end) and _LETTER.search(text, start, end)
+        if not mixed or any(start < b and a < end for a, b, _ in taken):
+            return False
+        return novelty(text[start:end], text[max(0, start - CONTEXT):start], text[end:end + CONTEXT]) >= NOVELTY
+
+    tried = reach = 0
     for word in SENSITIVE.finditer(text):
-        for match in CANDIDATE.finditer(text, word.end(), _past_run(text, word.end() + REACH)):
-            start, end = match.span()
-            if start in found or any(start < b and a < end for a, b, _ in known):
-                continue
-            if novelty(match[0], text[max(0, start - CONTEXT):start], text[end:end + CONTEXT]) >= NOVELTY:
-                found[start] = (start, end, 3)
-    return list(found.values())
+        if word.end() + REACH > reach:
+            reach = _past_run(text, word.end() + REACH)
+        for match in CANDIDATE.finditer(text, max(word.end(), tried), reach):
+            tried = match.end()
+            if novel(*match.span()):
+                found.append((*match.span(), 3))
+            else:
+                found += [(*value.span(), 3) for value in VALUE.finditer(text, *match.span()) if novel(*value.span())]
+    return keys + found
 
 
 _RUN_END = re.compile(r"[^A-Za-z0-9+/_=-]|\Z")
