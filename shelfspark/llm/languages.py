@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfspark.llm.tables import map_columns
+from shelfspark.llm.tables import map_columns, written
 
 DIMENSIONS = 512
 UNKNOWN = "und"
@@ -164,14 +164,20 @@ def predict_languages(docs: DataFrame) -> DataFrame:
     return found.select("row.doc_id", held_out("row.doc_id").alias("held_out"), "lang_pred", "score")
 
 
-def keep_identified(docs: DataFrame, least: float = 0.0) -> DataFrame:
+def keep_identified(docs: DataFrame, share: float = 0.25) -> DataFrame:
     """The rows of ``docs`` whose text lies close enough to a language, with that language as ``lang``.
 
-    Rejected are texts without letters and those whose score is below ``least``; the
-    scores of texts of a few words are low by nature.
+    Scores grow with the length of a text. Rejected are texts without letters and those
+    whose score is below ``share`` of what three quarters of the labelled texts with a
+    similar number of letters reach (or of the next shorter ones, if there are none).
     All columns of ``docs`` stay; ``lang`` is replaced.
     """
-    found = identify_languages(docs, learn_languages(docs.where(~held_out())))
-    found = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least))
-    return found.select(*(F.col("lang_pred").alias("lang") if name == "lang" else F.col("row")[name].alias(name)
-                          for name in docs.columns))
+    letters = F.length(F.regexp_replace(F.col("row.text"), r"\P{L}+", ""))
+    found = identify_languages(docs, learn_languages(docs.where(~held_out()))).where(F.col("lang_pred") != UNKNOWN)
+    found = written(found.withColumn("size", F.floor(F.log2(F.greatest(letters, F.lit(1)))).cast("int")))
+    reached = found.where("row.lang is not null").groupBy("size").agg(F.percentile_approx("score", 0.25).alias("score")).collect()
+    least = F.lit(0.0)
+    for size, score in sorted(map(tuple, reached)):
+        least = F.when(F.col("size") < size, least).otherwise(share * score)
+    return found.where(F.col("score") >= least).select(*(
+        F.col("lang_pred").alias("lang") if name == "lang" else F.col("row")[name].alias(name) for name in docs.columns))

@@ -2,7 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from shelfspark.llm.languages import predict_languages
+from shelfspark.llm.languages import keep_identified, predict_languages
 
 
 def test_held_out_accuracy(spark, data_root):
@@ -27,3 +27,15 @@ def test_odd_rows(spark):
     assert all(0 <= row.score <= 1 for row in found)
     assert predict_languages(docs.limit(0)).collect() == []
     assert {row.lang_pred for row in predict_languages(docs.withColumn("lang", F.lit(None).cast("string"))).collect()} == {"und"}
+
+
+def test_texts_far_from_every_language_are_dropped(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    # Made-up rows: a language without labels, and letters at random.
+    letters = "".join(chr(97 + (i * i * 7 + i // 3 * 11) % 26) + " " * (i % 7 == 0) for i in range(600))
+    foreign = [(-1, "Это документ на языке, которого никто не знает. " * 5, None), (-2, letters, None),
+               (-3, "Это документ на языке, которого никто не знает.", None)]
+    kept = {row.doc_id for row in keep_identified(docs.union(spark.createDataFrame(foreign, docs.schema))).select("doc_id").collect()}
+    short = {row.doc_id for row in docs.where("length(text) < 100 and text rlike '[a-z]{2}'").select("doc_id").collect()}
+    assert short and short <= kept
+    assert not kept & {-1, -2, -3}
