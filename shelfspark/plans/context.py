@@ -13,9 +13,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.operators.bloom import bloom_filter, maybe_in
 from shelfspark.session import checkpoint_dir
 from shelfspark.sources import captures as C
-from shelfspark.sources.tables import read_table
+from shelfspark.sources.tables import read_table, stored
 
 
 class Inputs:
@@ -49,16 +50,21 @@ class Inputs:
 
     @cached_property
     def latest(self) -> DataFrame:
-        return C.latest_captures(self.usable)
+        return C.latest_of_log(self.log)
 
     def latest_of(self, *sources: str) -> DataFrame:
         """The current usable captures of some sources.
 
         A request may pass from one source to another, so the current capture is picked
-        among all of them, but the bodies of other sources stay out of the shuffle.
+        among all captures of the requests that ever had one of these sources. No others
+        are validated.
         """
         wanted = F.col("source").isin(*sources)
-        return C.latest_captures(self.usable.withColumn("body", F.when(wanted, F.col("body")))).filter(wanted)
+        requests = stored(self.log.filter(wanted).select(C.request_id().alias("request")).distinct())
+        known = bloom_filter(requests, "request")
+        log = self.log if known is None else maybe_in(
+            self.log.withColumn("request", C.request_id()), "request", known).drop("request")
+        return C.latest_of_log(log).filter(wanted)
 
     def latest_where(self, url_condition) -> DataFrame:
         """The current usable capture of every request whose URL meets ``url_condition``.

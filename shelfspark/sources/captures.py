@@ -11,12 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfspark.operators.bloom import bloom_filter, maybe_in
 from shelfspark.operators.extract import add_json_validity
+from shelfspark.sources.tables import stored
 
 # Columns validation and the current-capture pick need.
 CHECK_COLUMNS = ["capture_id", "source", "url", "request_key", "status_code", "captured_at", "body"]
 
 
+def request_id() -> Column:
+    """A number for the request (url, request_key), equal for equal requests."""
+    return F.xxhash64("url", "request_key")
+
+
 def _looks_json() -> Column:
     body = F.col("body")
     first = F.when(body.startswith("\ufeff"), F.substring(body, 2, 1)).otherwise(F.substring(body, 1, 1))
@@ -77,6 +84,32 @@ def latest_captures(usable: DataFrame) -> DataFrame:
     )
 
 
+def fetch_captures(log: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` (with capture_id) and the body that ``log`` has for each capture.
+
+    A Bloom filter over the wanted ids drops the other captures where they are read, so
+    their bodies are never shuffled. If the ids are too many for a filter, the join alone
+    finds them. Copies of a capture count once.
+    """
+    bodies = log.select("capture_id", "body")
+    ids = bloom_filter(wanted, "capture_id")
+    bodies = bodies if ids is None else maybe_in(bodies, "capture_id", ids)
+    return wanted.join(bodies, "capture_id").groupBy(*wanted.columns).agg(F.max("body").alias("body"))
+
+
+def latest_of_log(log: DataFrame) -> DataFrame:
+    """The current usable response per (url, request_key), like ``latest_captures``, for a whole log.
+
+    The current captures are picked among narrow rows first, and only their bodies are
+    fetched. This reads the log twice, which is cheaper than to sort and shuffle a body
+    per request and task.
+    """
+    newest = F.max(F.struct("captured_at", "capture_id", "source")).alias("best")
+    picked = stored(usable_captures(capture_checks(log)).groupBy("url", "request_key").agg(newest).select(
+        "url", "request_key", "best.capture_id", "best.source", "best.captured_at"))
+    return fetch_captures(log, picked)
+
+
 def late_captures(captures: DataFrame, min_lag_seconds: int = 86400) -> DataFrame:
     """Captures that reached the table more than ``min_lag_seconds`` after they were fetched."""
     lag_micros = F.unix_micros("ingested_at") - F.unix_micros("captured_at")

@@ -6,9 +6,13 @@ Every table is read with its declared schema; nothing is inferred. A table named
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from shelfspark.session import checkpoint_dir
+
 CAPTURES = T.StructType([
     T.StructField("capture_id", T.LongType()),
     T.StructField("source", T.StringType()),
@@ -86,3 +90,13 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Reads one input table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df``, computed once and read back from a new table in the shared checkpoint folder.
+
+    Later plans know the table's size, so Spark can choose join strategies by it.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from shelfspark.plans import jobs
+from shelfspark.plans.context import Inputs
 
 BATCH_JOBS = [
     "capture_quarantine", "latest_captures", "late_captures", "changed_pages", "seed_requests",
@@ -42,8 +43,11 @@ def test_url_filters_reach_the_scan(spark, data_root, name, pushed):
     assert pushed in df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_only_extraction_runs_python(spark, data_root):
-    text = plan_text(jobs.latest_captures(spark, os.path.join(data_root, "sf0.001")))
+def test_only_validation_runs_python(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
     # The only Python stage is strict JSON validation of JSON-looking bodies.
+    text = plan_text(Inputs(spark, folder).usable)
     assert text.count("ArrowEvalPython") == 1
     assert "PythonUDF" not in text
+    # Bodies are fetched after validation, without Python.
+    assert "Python" not in plan_text(jobs.latest_captures(spark, folder))
