@@ -53,19 +53,20 @@ def retailer_cards(latest: DataFrame) -> DataFrame:
     return cards[0].unionByName(cards[1]).unionByName(cards[2])
 
 
-def item_prices(cards: DataFrame) -> DataFrame:
+def item_prices(cards: DataFrame, by: tuple[str, ...] = ("source",)) -> DataFrame:
     """The least price for one unit of every item at every retailer: source, item_key, price.
 
-    Cards without a price or a name are left out. Repeated cards are reduced before
-    their keys are computed.
+    ``by`` names columns, ``source`` among them, within which prices are compared. Cards
+    without a price or a name are left out. Repeated cards are reduced before their keys
+    are computed.
     """
     amount, units = T.price_amount_and_units("price_text")
     name = F.when(F.col("source") == "shop_mall", F.replace("name", F.lit(P.SHOP_TITLE_TAG), F.lit(""))).otherwise(F.col("name"))
-    priced = cards.select("source", name.alias("name"), F.try_divide(amount.cast("double"), units).alias("price")).filter(
+    priced = cards.select(*by, name.alias("name"), F.try_divide(amount.cast("double"), units).alias("price")).filter(
         F.col("price").isNotNull() & F.col("name").isNotNull())
-    named = priced.groupBy("source", "name").agg(F.min("price").alias("price"))
-    keyed = named.select("source", item_key(F.col("name")).alias("item_key"), "price").filter("item_key <> ''")
-    return keyed.groupBy("source", "item_key").agg(F.min("price").alias("price"))
+    named = priced.groupBy(*by, "name").agg(F.min("price").alias("price"))
+    keyed = named.select(*by, item_key(F.col("name")).alias("item_key"), "price").filter("item_key <> ''")
+    return keyed.groupBy(*by, "item_key").agg(F.min("price").alias("price"))
 
 
 def price_comparison(prices: DataFrame) -> DataFrame:

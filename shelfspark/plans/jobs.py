@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions import text
 from shelfspark.operators.classify import keyword_rules_of
-from shelfspark.plans import catalogs, comparisons, crawl, extracts, listings, loads, profiles, reports, rules
+from shelfspark.plans import card_store, catalogs, comparisons, crawl, extracts, listings, loads, price_periods as periods, profiles, reports, rules
 from shelfspark.plans.context import Inputs
 from shelfspark.sources import captures as C
 from shelfspark.sources.tables import table_path
@@ -264,6 +264,17 @@ def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
         comparisons.catalog_items(makers), comparisons.item_prices(_retailer_cards(spark, root)))
 
 
+def price_periods(spark: SparkSession, root: str) -> DataFrame:
+    """What every item cost in every market, from when until when, over the whole capture log.
+
+    The store of parsed pages is new for this run; a scheduled job keeps its own and adds to it.
+    """
+    inputs = Inputs(spark, root)
+    path = streams.run_folder(spark, "card_store")
+    card_store.add_pages(inputs.log, path, first=True)
+    return periods.price_periods(card_store.page_captures(inputs.log), card_store.read_store(spark, path), inputs.seeds)
+
+
 def promo_change_feed(spark: SparkSession, root: str) -> DataFrame:
     """What each new capture of a promotion page added, removed or repriced."""
     return comparisons.promo_changes(Inputs(spark, root).usable_where(F.col("source") == "promo_mart"))
