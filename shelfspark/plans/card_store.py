@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfspark.operators.extract import extract_html_many
 from shelfspark.plans import profiles as P
 from shelfspark.sources import captures as C
-from shelfspark.sources.tables import stored
+from shelfspark.sources.tables import kept_table, stored
 
 # Where each retailer's cards have their name and price text.
 CARDS = {
@@ -41,19 +41,14 @@ def page_captures(log: DataFrame) -> DataFrame:
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(STORE_SCHEMA).parquet(path)
+    return kept_table(spark, path, STORE_SCHEMA)
 
 
-def add_pages(log: DataFrame, path: str, first: bool = False) -> int:
-    """Parses the bodies of ``log`` that the store at ``path`` lacks, and returns how many those are.
-
-    ``first`` starts a new store.
-    """
+def add_pages(log: DataFrame, path: str) -> int:
+    """Parses the bodies of ``log`` that the store at ``path`` lacks, and returns how many those are."""
+    seen = read_store(log.sparkSession, path).filter("kind = 'page'").select("source", "digest")
     bodies = page_captures(log).groupBy("source", "digest").agg(F.min("capture_id").alias("capture_id"))
-    if not first:
-        seen = read_store(log.sparkSession, path).filter("kind = 'page'").select("source", "digest")
-        bodies = bodies.join(seen, ["source", "digest"], "left_anti")
-    new = stored(bodies)
+    new = stored(bodies.join(seen, ["source", "digest"], "left_anti"))
     pages = C.fetch_captures(log, new).withColumn("status_code", F.lit(200))
     no_results = (F.col("source") == "shop_mall") & F.col("body").contains(P.SHOP_EMPTY_MARKER)
     usable = C.usable_captures(C.capture_checks(pages)).filter(~no_results)
@@ -64,7 +59,7 @@ def add_pages(log: DataFrame, path: str, first: bool = False) -> int:
         cards = extract_html_many(shown, [("card", profile)], ["source", "digest"]).filter("kind = 'card'")
         rows = rows.unionByName(cards, allowMissingColumns=True)
     columns = [field.split()[0] for field in STORE_SCHEMA.split(", ")]
-    rows.select(*(F.col(name) for name in columns)).write.mode("errorifexists" if first else "append").parquet(path)
+    rows.select(*(F.col(name) for name in columns)).write.mode("append").parquet(path)
     return new.count()
 
 

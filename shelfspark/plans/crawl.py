@@ -120,7 +120,7 @@ LISTING_PROFILES = {
 
 
 def parse_listings(listings: DataFrame) -> DataFrame:
-    """Every listing page parsed once: url, source, empty, kind, item_pos, f1..f4.
+    """Every listing page parsed once: url, captured_at, source, empty, kind, item_pos, f1..f4.
 
     ``kind`` is ``page`` (one row per page), ``pager`` / ``next`` (next-link
     material) or ``card``; ``empty`` marks shop pages showing the no-results text.
@@ -129,9 +129,9 @@ def parse_listings(listings: DataFrame) -> DataFrame:
     parts = []
     for source, chosen in LISTING_PROFILES.items():
         pages = listings.filter(F.col("source") == source).select(
-            "url", "source", F.coalesce(F.col("body").contains(P.SHOP_EMPTY_MARKER), F.lit(False)).alias("empty")
+            "url", "captured_at", "source", F.coalesce(F.col("body").contains(P.SHOP_EMPTY_MARKER), F.lit(False)).alias("empty")
             if source == "shop_mall" else F.lit(False).alias("empty"), "body")
-        parts.append(extract_html_many(pages, chosen, ["url", "source", "empty"]))
+        parts.append(extract_html_many(pages, chosen, ["url", "captured_at", "source", "empty"]))
     return parts[0].unionByName(parts[1])
 
 

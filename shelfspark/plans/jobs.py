@@ -6,13 +6,16 @@ tables it needs, with declared schemas, and leaves the plan lazy.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions import text
 from shelfspark.operators.classify import keyword_rules_of
-from shelfspark.plans import card_store, catalogs, comparisons, crawl, extracts, listings, loads, price_periods as periods, profiles, reports, rules
+from shelfspark.plans import card_store, catalogs, comparisons, crawl, extracts, listings, loads, price_periods as periods, profiles, reports, rule_history, rules
 from shelfspark.plans.context import Inputs
+from shelfspark.session import kept_folder
 from shelfspark.sources import captures as C
 from shelfspark.sources.tables import table_path
 from shelfspark.streaming import captures as streams
@@ -224,6 +227,30 @@ def shop_load_rows(spark: SparkSession, root: str) -> DataFrame:
     return load.toDF(*(name.lower() for name in load.columns))
 
 
+def repeatable_load(spark: SparkSession, root: str) -> DataFrame:
+    """The stored rows of all three retailers after this load, which adds only rows not stored yet.
+
+    ``create_date`` is the time of the page capture that a row was read from. The table
+    lies in a folder of its own for each folder of input tables.
+    """
+    inputs, parsed, requests, words, brands = _listing_inputs(spark, root)
+    pages = parsed.filter("kind = 'page'").select("url", F.col("captured_at").alias("create_date"))
+    visited = inputs.chains.join(pages, "url").select("seed_id", "page_no", "create_date")
+    starts = inputs.start_pages("promo_mart")
+    promo = listings.promo_listings(starts, requests, words, brands).filter(F.col("category") != "").join(
+        starts.filter("request_key = ''").select(F.col("url").alias("request_url"), F.col("captured_at").alias("create_date")), "request_url")
+    paged, _ = listings.paged_listings(crawl.paged_cards_of(parsed), inputs.chains, requests, words, brands)
+    shop = listings.shop_listings(crawl.shop_cards_of(parsed), inputs.chains, requests, words, brands).filter(
+        (F.col("category") != "") & (F.col("brand") != ""))
+    extra = ("create_date",)
+    rows = listings.to_load_rows(promo.withColumn("price", F.col("price").cast("string")), profiles.PROMO_RETAILER, "price", extra=extra)
+    rows = rows.unionByName(listings.to_load_rows(paged.join(visited, ["seed_id", "page_no"]), profiles.PAGED_RETAILER, extra=extra))
+    rows = rows.unionByName(listings.to_load_rows(shop.join(visited, ["seed_id", "page_no"]), profiles.SHOP_RETAILER, new=None, extra=extra))
+    rows = rows.withColumnRenamed("PRODUCT_NAME", "name")
+    return loads.append_missing(rows.toDF(*map(str.lower, rows.columns)),
+                                kept_folder(spark, f"loaded_items/{hashlib.sha256(root.encode()).hexdigest()[:16]}"))
+
+
 def category_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows and branded rows per retailer and category across the three retailer jobs."""
     inputs, parsed, requests, words, brands = _listing_inputs(spark, root)
@@ -264,15 +291,34 @@ def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
         comparisons.catalog_items(makers), comparisons.item_prices(_retailer_cards(spark, root)))
 
 
-def price_periods(spark: SparkSession, root: str) -> DataFrame:
-    """What every item cost in every market, from when until when, over the whole capture log.
+def _card_history(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    """The retailers' page captures, and the cards of all their bodies.
 
     The store of parsed pages is new for this run; a scheduled job keeps its own and adds to it.
     """
+    path = streams.run_folder(inputs.spark, "card_store")
+    card_store.add_pages(inputs.log, path)
+    return card_store.page_captures(inputs.log), card_store.read_store(inputs.spark, path)
+
+
+def price_periods(spark: SparkSession, root: str) -> DataFrame:
+    """What every item cost in every market, from when until when, over the whole capture log."""
+    inputs = Inputs(spark, root)
+    return periods.price_periods(*_card_history(inputs), inputs.seeds)
+
+
+def promo_brands_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every promotion card ever captured, branded by the rules that were valid at that time.
+
+    The learned rules are saved, each with the time of the capture that taught it, in a new
+    folder of this run; a scheduled job keeps its own and adds to it.
+    """
     inputs = Inputs(spark, root)
-    path = streams.run_folder(spark, "card_store")
-    card_store.add_pages(inputs.log, path, first=True)
-    return periods.price_periods(card_store.page_captures(inputs.log), card_store.read_store(spark, path), inputs.seeds)
+    captures, store = _card_history(inputs)
+    path = streams.run_folder(spark, "learned_brand_rules")
+    rule_history.learn_from(rule_history.first_seen_cards(captures, store), inputs.keyword_rules, inputs.brand_rules, path)
+    return rule_history.promo_brands(
+        captures, store, inputs.keyword_rules, inputs.brand_rules, rule_history.read_learned(spark, path))
 
 
 def promo_change_feed(spark: SparkSession, root: str) -> DataFrame:

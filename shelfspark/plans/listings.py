@@ -204,8 +204,8 @@ def shop_listings(shop_cards: DataFrame, chains: DataFrame, requests: DataFrame,
 
 
 def to_load_rows(listings: DataFrame, retailer: str, price_col: str = "price_text",
-                 new: int | None = 0) -> DataFrame:
-    """The 13-column load shape: job tags, then the listing fields, NEW and STATUS."""
+                 new: int | None = 0, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The 13-column load shape: job tags, then the listing fields, NEW and STATUS, then ``extra`` columns."""
     price = F.col(price_col)
     return listings.select(
         F.lit(f"{retailer}.py").alias("CRAWLER_NAME"),
@@ -221,6 +221,7 @@ def to_load_rows(listings: DataFrame, retailer: str, price_col: str = "price_tex
         F.col("promo").alias("PROMO"),
         F.lit(new).cast("int").alias("NEW"),
         F.lit("").alias("STATUS"),
+        *extra,
     )
 
 

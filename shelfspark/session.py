@@ -65,6 +65,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def kept_folder(spark: SparkSession, name: str) -> str:
+    """A folder that outlasts the session, below the one that ``spark.checkpoint.dir`` names."""
+    own = checkpoint_dir(spark)
+    return f"{(spark.conf.get('spark.checkpoint.dir', None) or own).rstrip('/')}/{name}"
+
+
 def ship_code() -> None:
     """Lets Python workers run this package's helpers without installing it.
 

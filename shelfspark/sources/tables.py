@@ -92,6 +92,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def kept_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path`` that a job adds to from run to run; created empty on the first one."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df``, computed once and read back from a new table in the shared checkpoint folder.
 

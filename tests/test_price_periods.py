@@ -56,7 +56,7 @@ def test_periods_equal_a_walk_and_loads_add_up(spark, scratch_dir):
     log = spark.createDataFrame(rows, CAPTURES)
     seeds = spark.createDataFrame(SEEDS, "source string, base_url string")
     path = f"{scratch_dir}/store"
-    first = card_store.add_pages(log.filter("capture_id < 100"), path, first=True)
+    first = card_store.add_pages(log.filter("capture_id < 100"), path)
     second = card_store.add_pages(log, path)
     usable = {row[8] for row in rows if row[5] == 200}
     assert (first, first + second) == (len({row[8] for row in rows if row[0] < 100 and row[5] == 200}), len(usable))
