@@ -65,6 +65,37 @@ def resolve_chains(starts: DataFrame, pages: DataFrame) -> DataFrame:
     return reached.select("chain_id", (F.col("dist") + 1).alias("page_no"), "url")
 
 
+def update_chains(starts: DataFrame, pages: DataFrame, old_pages: DataFrame, old_chains: DataFrame) -> DataFrame:
+    """The chains of ``resolve_chains(starts, pages)``, made from those of an earlier state of the pages.
+
+    Adds ``renewed``: whether the chain was resolved again. That happens only
+    to chains with a changed page, an end at a page that is there now, or a new start. The old
+    chains lead back from a changed page to the seeds that reach it, and on from a page
+    that is newly linked, so the pages of all other chains take no part.
+    """
+    checkpoint_dir(starts.sparkSession)
+    old = F.struct(F.lit(True).alias("there"), "next_url")
+    states = old_pages.select("url", old.alias("old")).join(pages.select("url", old.alias("new")), "url", "full_outer")
+    changed = states.filter(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "url", F.col("old").isNull().alias("added"), F.col("new.next_url").alias("target")).checkpoint()
+    added = changed.filter("added").select("url")
+
+    firsts = old_chains.filter("page_no = 1").select("chain_id", F.col("url").alias("old_start"))
+    moved = starts.join(firsts, "chain_id", "left").filter(~F.col("start_url").eqNullSafe(F.col("old_start")))
+    ended = old_chains.join(old_pages, "url").select("chain_id", F.col("next_url").alias("url")).join(added, "url")
+    touched = old_chains.join(changed, "url").select("chain_id").union(ended.select("chain_id")).union(
+        moved.select("chain_id")).distinct().checkpoint()
+
+    targets = changed.select(F.col("target").alias("url")).union(moved.select("start_url")).distinct()
+    crossed = old_chains.join(targets, "url").select("chain_id").union(touched).distinct()
+    ways = old_chains.join(crossed, "chain_id").select("url").union(
+        pages.join(old_chains, "url", "left_anti").select("url")).distinct()
+    renewed = resolve_chains(starts.join(touched, "chain_id", "left_semi"), pages.join(ways, "url", "left_semi"))
+    kept = old_chains.join(starts, "chain_id", "left_semi").join(touched, "chain_id", "left_anti")
+    return kept.select("chain_id", "page_no", "url", F.lit(False).alias("renewed")).unionByName(
+        renewed.withColumn("renewed", F.lit(True)))
+
+
 def chain_outcomes(starts: DataFrame, chain_pages: DataFrame, pages: DataFrame,
                    stop_pages: DataFrame) -> DataFrame:
     """How each chain ended: (chain_id, n_pages, end_reason, last_url).

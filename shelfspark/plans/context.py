@@ -7,6 +7,7 @@ current capture per request, the category trees and the start URLs.
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -20,16 +21,19 @@ from shelfspark.sources.tables import read_table, stored
 
 
 class Inputs:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, until: datetime | None = None):
+        """``until`` leaves out later captures, as if the jobs ran at that time."""
         self.spark = spark
         self.root = root
+        self.until = until
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
     @cached_property
     def captures(self) -> DataFrame:
-        return self.table("captures")
+        log = self.table("captures")
+        return log if self.until is None else log.filter(F.col("captured_at") <= self.until)
 
     @cached_property
     def log(self) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions import text as T
-from shelfspark.operators.chains import chain_outcomes, resolve_chains
+from shelfspark.operators.chains import chain_outcomes, resolve_chains, update_chains
 from shelfspark.operators.extract import extract_html_many, first_record
 from shelfspark.operators.tree import flatten_category_tree
 from shelfspark.plans import profiles as P
@@ -209,6 +209,14 @@ def page_chains(requests: DataFrame, visitable: DataFrame) -> DataFrame:
     return resolve_chains(starts, visitable).withColumnRenamed("chain_id", "seed_id")
 
 
+def renew_page_chains(requests: DataFrame, visitable: DataFrame, old_visitable: DataFrame, old_chains: DataFrame) -> DataFrame:
+    """``page_chains`` from the chains of an earlier crawl: seed_id, page_no, url, renewed."""
+    starts = requests.filter(F.col("source").isin("paged_mart", "shop_mall")).select(
+        F.col("seed_id").alias("chain_id"), "start_url")
+    renewed = update_chains(starts, visitable, old_visitable, old_chains.withColumnRenamed("seed_id", "chain_id"))
+    return renewed.withColumnRenamed("chain_id", "seed_id")
+
+
 def broken_page_chains(requests: DataFrame, chains: DataFrame, visitable: DataFrame,
                        stops: DataFrame) -> DataFrame:
     """How each paged or shop seed's chain ended: seed_id, source, n_pages, end_reason, last_url."""

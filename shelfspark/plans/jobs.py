@@ -7,6 +7,7 @@ tables it needs, with declared schemas, and leaves the plan lazy.
 from __future__ import annotations
 
 import hashlib
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +82,17 @@ def resolve_page_chain(spark: SparkSession, root: str) -> DataFrame:
     return Inputs(spark, root).chains
 
 
+def renewed_page_chains(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """The pages reached from each listing seed, brought up to date with the last days' captures.
+
+    ``renewed`` marks the chains that those captures touched; only they are resolved again.
+    """
+    now = Inputs(spark, root)
+    newest = now.captures.agg(F.max("captured_at")).first()[0]
+    before = Inputs(spark, root, until=newest and newest - timedelta(days=days))
+    return crawl.renew_page_chains(now.requests, now.chain_parts[1], before.chain_parts[1], before.chains)
+
+
 def broken_page_chains(spark: SparkSession, root: str) -> DataFrame:
     """How each listing seed's page chain ended."""
     inputs = Inputs(spark, root)

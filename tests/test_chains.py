@@ -2,7 +2,7 @@
 
 import random
 
-from shelfspark.operators.chains import chain_outcomes, resolve_chains
+from shelfspark.operators.chains import chain_outcomes, resolve_chains, update_chains
 
 
 def walk(start, nxt):
@@ -47,3 +47,27 @@ def test_random_functional_graphs(spark):
     got = sorted(tuple(r) for r in resolve_chains(starts_df, pages_df).collect())
     want = sorted((cid, i + 1, u) for cid, s in starts for i, u in enumerate(walk(s, nxt)))
     assert got == want
+
+
+def test_updated_chains_equal_a_full_run(spark):
+    rnd = random.Random(9)
+    names = [f"p{i}" for i in range(120)]
+
+    def link():
+        return None if rnd.random() < 0.2 else rnd.choice(names)
+
+    old = {name: link() for name in names[:100]}
+    new = {name: link() if rnd.random() < 0.05 else target for name, target in old.items() if rnd.random() > 0.03}
+    new |= {name: link() for name in names[100:110]}
+    old_starts = [(i, rnd.choice(names)) for i in range(60)]
+    starts = [(i, start if rnd.random() < 0.9 else rnd.choice(names)) for i, start in old_starts[5:]] + [(99, "p1"), (98, "nowhere")]
+
+    def table(rows, schema):
+        return spark.createDataFrame(list(rows), schema)
+
+    pages, old_pages = (table(links.items(), "url string, next_url string") for links in (new, old))
+    chains = resolve_chains(table(old_starts, "chain_id int, start_url string"), old_pages)
+    got = update_chains(table(starts, "chain_id int, start_url string"), pages, old_pages, chains).collect()
+    assert sorted((r.chain_id, r.page_no, r.url) for r in got) == sorted(
+        (chain, i + 1, url) for chain, start in starts for i, url in enumerate(walk(start, new)))
+    assert {r.renewed for r in got} == {True, False}
