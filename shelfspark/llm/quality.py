@@ -133,15 +133,27 @@ def language_references(measured: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     themselves; each counts alike. The median of a class keeps the references clean even
     if many texts are junk.
     """
-    def typical(column: str, middle) -> np.ndarray:
-        total = F.aggregate(column, F.lit(0).cast("long"), lambda a, x: a + x)
-        rows = measured.where(F.col("lang").isNotNull() & (F.col("n_words") >= COMPARED_WORDS) & ~repeats_itself() & (total > 0))
-        parts = rows.select("lang", total.alias("total"), F.posexplode(column).alias("place", "n"))
-        parts = parts.groupBy("lang", "place").agg(middle(F.round(F.col("n") / F.col("total"), 4)).alias("share"))
-        found = parts.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "share"))).alias("shares"))
-        return shares(np.array([[share for _, share in row.shares] for row in found.orderBy("lang").collect()]))
-
-    return typical("classes", F.median), typical("common", F.avg)
+    rows = measured.where(F.col("lang").isNotNull() & (F.col("n_words") >= COMPARED_WORDS) & ~repeats_itself())
+
+    def sums(columns: dict) -> dict:
+        """Adds up the texts' shares of common words by language, so that few rows leave a task."""
+        found: dict[str, np.ndarray] = {}
+        for language, share in zip(columns["lang"], shares(np.array(columns["common"], np.float64)), strict=True):
+            found[language] = found.get(language, 0) + np.append(share, share.any())
+        return {"lang": list(found), "sums": list(found.values())}
+
+    added = map_columns(rows.select("lang", "common"), sums, "lang string, sums array<double>", rows=10_000)
+    common = added.select("lang", F.posexplode("sums").alias("place", "value")).groupBy("lang", "place").agg(F.sum("value").alias("value"))
+    letters = F.aggregate("classes", F.lit(0).cast("long"), lambda a, x: a + x)
+    classes = rows.select("lang", letters.alias("total"), F.posexplode("classes").alias("place", "n")).groupBy("lang", "place").agg(
+        F.median(F.round(F.col("n") / F.col("total"), 4)).alias("value"))
+
+    def by_language(values: DataFrame) -> np.ndarray:
+        found = values.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "value"))).alias("values"))
+        return np.array([[value for _, value in row["values"]] for row in found.orderBy("lang").collect()])
+
+    words = by_language(common)
+    return shares(by_language(classes)), shares(words[:, :-1]) if len(words) else words
 
 
 def text_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
