@@ -1,7 +1,7 @@
 """Language identification with hyperdimensional profiles.
 
-Each letter has a fixed random vector of -1 and +1. A letter trigram is the product
-of its letters' vectors, each shifted by its place (binding with permutation), and a
+Each letter has a fixed random vector of -1 and +1. A letter trigram multiplies
+its letters' vectors, each shifted by its place (binding with permutation), and a
 text is the sum of its trigrams' vectors (bundling). Languages are bundled the same
 way from labelled texts; a text gets the language whose vector lies at the smallest
 angle. Words are padded with a blank, so trigrams also tell how words begin and end.
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfspark.llm.tables import map_columns, written
+from shelfspark.llm.tables import map_columns
 
 DIMENSIONS = 512
 UNKNOWN = "und"
@@ -173,9 +173,15 @@ def keep_identified(docs: DataFrame, share: float = 0.25) -> DataFrame:
     All columns of ``docs`` stay; ``lang`` is replaced.
     """
     letters = F.length(F.regexp_replace(F.col("row.text"), r"\P{L}+", ""))
-    found = identify_languages(docs, learn_languages(docs.where(~held_out()))).where(F.col("lang_pred") != UNKNOWN)
-    found = written(found.withColumn("size", F.floor(F.log2(F.greatest(letters, F.lit(1)))).cast("int")))
-    reached = found.where("row.lang is not null").groupBy("size").agg(F.percentile_approx("score", 0.25).alias("score")).collect()
+    languages = learn_languages(docs.where(~held_out()))
+
+    def identified(rows: DataFrame) -> DataFrame:
+        found = identify_languages(rows, languages).where(F.col("lang_pred") != UNKNOWN)
+        return found.withColumn("size", F.floor(F.log2(F.greatest(letters, F.lit(1)))).cast("int"))
+
+    # Labelled texts are scored twice, which takes less than to store all texts in between.
+    found = identified(docs)
+    reached = identified(docs.select("text", "lang").where("lang is not null")).groupBy("size").agg(F.percentile_approx("score", 0.25).alias("score")).collect()
     least = F.lit(0.0)
     for size, score in sorted(map(tuple, reached)):
         least = F.when(F.col("size") < size, least).otherwise(share * score)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.llm.components import connected_components
-from shelfspark.llm.tables import map_columns, written
+from shelfspark.llm.tables import KEYS, keyed_rows, map_columns, written
 from shelfspark.llm.words import WordHashes, mixed, shingles
 
 # 40 bands of 6 samples: sets of similarity 0.8 miss each other in all bands once in 180,000 pairs.
@@ -193,8 +193,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def remove_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
     """``docs``, all columns, with one row of every group of near duplicates; of rows with the same id and text one stays."""
-    kept = near_duplicates(docs, id_column, text_column, **options).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    rows = docs.withColumn("_text_hash", F.xxhash64(text_column))
-    rows = rows.join(written(kept), F.col(id_column).eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left_semi")
-    return rows.dropDuplicates([id_column, "_text_hash"]).select(*docs.columns)
+    kept = near_duplicates(docs, id_column, text_column, **options).where("kept").select("doc_id", "text_hash")
+    kept = written(keyed_rows(kept, "text_hash", "doc_id").select(*KEYS).distinct())
+    rows = docs.withColumn(id_column, F.col(id_column).cast("long")) if dict(docs.dtypes)[id_column] != "bigint" else docs
+    rows = keyed_rows(rows, text_column, id_column).join(kept, KEYS).dropDuplicates(KEYS)
+    return rows.select(*(F.col("row")[name].alias(name) for name in docs.columns))

@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,6 +25,21 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+KEYS = ["text_key", "row_key"]
+
+
+def keyed_rows(df: DataFrame, text_hash: str, *others: str) -> DataFrame:
+    """``df`` as the struct ``row``, with two keys that are never null and equal for equal values.
+
+    ``text_hash`` names a hash column or a text to hash, ``others`` the columns that tell
+    rows with equal texts apart. Joining and dropping duplicates by these keys shuffles
+    the rows once, and no column of ``df`` can clash with another.
+    """
+    number = F.xxhash64(text_hash) if df.schema[text_hash].dataType.simpleString() != "bigint" else F.col(text_hash)
+    parts = [part for name in others for part in (F.isnull(name), F.col(name))]
+    return df.select(number.alias(KEYS[0]), F.xxhash64(*parts).alias(KEYS[1]), F.struct(*df.columns).alias("row"))
+
+
 def map_columns(df: DataFrame, function: Callable[[dict], dict], schema: str | StructType,
                 rows: int = 512) -> DataFrame:
     """Applies ``function`` to slices of at most ``rows`` rows.
