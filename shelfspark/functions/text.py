@@ -87,18 +87,6 @@ def price_amount_and_units(c) -> tuple[Column, Column]:
     return first(False).try_cast("bigint"), F.when(units.isNull() | (value == 0), F.lit(1)).otherwise(value)
 
 
-def parse_price_text(c) -> Column:
-    """A price amount: the first number, with thousands separators and full-width digits read.
-
-    ``$1,299`` gives 1299, ``１２９元`` gives 129, ``99.5`` gives 99, and text with
-    no digit such as ``免費`` gives null. A bundle price such as ``2件199元`` gives
-    its first number, 2.
-    """
-    normalized = F.translate(ascii_digits(c), "，", ",")
-    run = F.regexp_extract(normalized, "([0-9]{1,3}(?:,[0-9]{3})+|[0-9]+)", 1)
-    return F.when(run != "", F.replace(run, F.lit(","), F.lit("")).try_cast("bigint"))
-
-
 def unit_spec(c) -> Column:
     """The first number with ml, l, g or kg, lower-cased with inner spaces kept; else null.
 

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions import text
 from shelfspark.operators.classify import keyword_rules_of
-from shelfspark.plans import card_store, catalogs, comparisons, crawl, extracts, listings, loads, price_periods as periods, profiles, reports, rule_history, rules
+from shelfspark.plans import card_store, catalogs, comparisons, crawl, extracts, listings, loads, offers, price_periods as periods, profiles, reports, rule_history, rules, suggestions
 from shelfspark.plans.context import Inputs
 from shelfspark.session import kept_folder
 from shelfspark.sources import captures as C
-from shelfspark.sources.tables import table_path
+from shelfspark.sources.tables import stored, table_path
 from shelfspark.streaming import captures as streams
 
 
@@ -303,6 +303,35 @@ def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
         comparisons.catalog_items(makers), comparisons.item_prices(_retailer_cards(spark, root)))
 
 
+def catalog_match_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """The retail item most like each manufacturer's item that no retailer seems to sell."""
+    inputs = Inputs(spark, root)
+    makers = inputs.latest_of("api_maker", "keyword_maker", "collection_maker", "tile_maker")
+    prices = stored(comparisons.item_prices(_retailer_cards(spark, root)))
+    coverage = comparisons.catalog_coverage(comparisons.catalog_items(makers), prices)
+    return suggestions.match_candidates(stored(coverage), prices, inputs.brand_rules)
+
+
+def best_pack_size(spark: SparkSession, root: str) -> DataFrame:
+    """The pack size and retailer that cost least per litre or kilogram, for every item sold in several sizes."""
+    return offers.best_pack_sizes(_retailer_cards(spark, root))
+
+
+def promo_effective_prices(spark: SparkSession, root: str) -> DataFrame:
+    """What one unit of each promoted item costs once its best promotion is used."""
+    return offers.effective_prices(extract_promo_cards(spark, root))
+
+
+def category_by_shelf(spark: SparkSession, root: str) -> DataFrame:
+    """A category for every shop item that no keyword covers, from the items beside it in the shop's own categories."""
+    inputs, parsed, requests, words, brands = _listing_inputs(spark, root)
+    cards = crawl.shop_cards_of(parsed)
+    pages = inputs.chains.join(requests.filter("source = 'shop_mall'").select("seed_id", F.col("start_url").alias("shelf")), "seed_id")
+    shelves = cards.filter("item_url is not null").join(pages, "url").select("shelf", "item_url")
+    return suggestions.categories_by_shelf(
+        listings.shop_listings(cards, inputs.chains, requests, words, brands), shelves)
+
+
 def _card_history(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     """The retailers' page captures, and the cards of all their bodies.
 

@@ -28,9 +28,8 @@ def approx_price_quantiles(shop: DataFrame, accuracy: int = 10000) -> DataFrame:
     Uses Spark's streaming quantile sketch (mergeable, partially aggregated), whose
     rank error is at most n / accuracy.
     """
-    priced = shop.filter(F.col("category") != "").select(
-        "category", T.parse_price_text(F.col("price_text")).alias("amount")
-    ).filter(F.col("amount").isNotNull())
+    amount, _ = T.price_amount_and_units("price_text")
+    priced = shop.filter(F.col("category") != "").select("category", amount.alias("amount")).filter(F.col("amount").isNotNull())
     q = F.percentile_approx("amount", [0.5, 0.9], accuracy)
     return priced.groupBy("category").agg(F.count("*").alias("n_priced"), q.alias("q")).select(
         "category", "n_priced",

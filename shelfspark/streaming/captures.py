@@ -63,10 +63,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def _write_batches(table_path: str):
-    # Appending is safe to repeat: a batch replayed after a restart writes the
-    # same rows again, and the readers keep one newest row per key.
+    # A batch gets its folder by a rename once it is complete, so a batch replayed after a
+    # restart finds the folder and adds nothing. What a crash left half written stays
+    # under a name that readers skip.
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{table_path}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        final, fs = _file_system(spark, f"{table_path}/batch_id={batch_id}")
+        if fs.exists(final):
+            return
+        attempt = f"{table_path}/_attempt-{batch_id}-{uuid.uuid4().hex}"
+        batch.write.parquet(attempt)
+        if not fs.rename(_file_system(spark, attempt)[0], final):
+            raise OSError(f"cannot store batch {batch_id} in {table_path}")
     return write
 
 

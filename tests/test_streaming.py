@@ -95,3 +95,11 @@ def test_promo_cards_once_per_capture_after_restart(spark, data_root, scratch_di
     assert got.count() == got.dropDuplicates(["capture_id", "item_pos"]).count()
     batch = jobs.promo_cards_stream(spark, folder)
     assert normalized(got.collect()) == normalized(batch.select(*got.columns).collect())
+
+
+def test_a_replayed_batch_is_stored_once(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "table")
+    store = streams._write_batches(table)
+    for batch_id in (0, 1, 1):
+        store(spark.range(5).withColumn("batch", F.lit(batch_id)), batch_id)
+    assert spark.read.parquet(table).count() == 10

@@ -32,13 +32,6 @@ def test_first_int(spark, value, expected):
     assert one(spark, T.first_int, value) == expected
 
 
-@pytest.mark.parametrize("value,expected", [
-    ("$1,299", 1299), ("１２９元", 129), ("99.5", 99), ("免費", None), ("$12,34", 12), ("NT$ 2,000,000", 2000000),
-])
-def test_parse_price_text(spark, value, expected):
-    assert one(spark, T.parse_price_text, value) == expected
-
-
 @pytest.mark.parametrize("value,expected", [
     ("鮮乳 1.5 L", "1.5 l"), ("米 2KG", "2kg"), ("200ml*6 1.2L", "200ml"), ("油５００ml", "５００ml"),
     ("水 1,000ml", "000ml"), ("500mg", None), ("2公升", None), ("2 large", "2 l"), (None, None),
