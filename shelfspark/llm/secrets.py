@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 
 import zstandard
 from pyspark.sql import DataFrame
@@ -74,11 +75,13 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
 def novel_secrets(text: str, known: list[tuple[int, int, int]], novelty: Novelty) -> list[tuple[int, int, int]]:
     """Private keys, and incompressible strings shortly after a sensitive word that no known secret overlaps."""
     keys = [(m.start(), m.end(), 3) for m in PEM.finditer(text)]
-    taken, found = known + keys, []
+    starts, ends = _merged(known + keys)
+    found = []
 
     def novel(start: int, end: int) -> bool:
         mixed = _DIGIT.search(text, start, end) and _LETTER.search(text, start, end)
-        if not mixed or any(start < b and a < end for a, b, _ in taken):
+        after = bisect_right(ends, start)
+        if not mixed or (after < len(ends) and starts[after] < end):
             return False
         return novelty(text[start:end], text[max(0, start - CONTEXT):start], text[end:end + CONTEXT]) >= NOVELTY
 
@@ -92,9 +95,23 @@ def novel_secrets(text: str, known: list[tuple[int, int, int]], novelty: Novelty
                 found.append((*match.span(), 3))
             else:
                 found += [(*value.span(), 3) for value in VALUE.finditer(text, *match.span()) if novel(*value.span())]
+        tried = max(tried, reach)
     return keys + found
 
 
+def _merged(spans: list[tuple[int, int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that the spans cover, in order."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for start, end, _ in sorted(spans):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 _RUN_END = re.compile(r"[^A-Za-z0-9+/_=-]|\Z")
 
 
