@@ -4,9 +4,11 @@ A short item inside a long document is hopeless to find by plain MinHash: the tw
 are hardly alike. Here the number of samples follows the document's size. Each text's
 shingle hashes are cut into bins, a power of two that grows with the number of
 shingles, and the smallest hash of every bin is its sample. An item's shingle is found
-if it is the sample of its bin. The benchmark's smallest item sets how full the bins
-may be, so that a document holding it meets it in at least one bin. Candidates are
-verified by exact containment of the item's shingles.
+if it is the sample of its bin. Items are partitioned by size, each partition holding
+those with up to twice as many shingles as the one before, and documents are sampled
+for each partition: its smallest item sets how full the bins may be, so that a document
+holding it meets it in at least one bin. Candidates are verified by exact containment of
+the item's shingles.
 
 Everything runs in DataFrame functions.
 """
@@ -30,12 +32,13 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def shingle_hashes(text: Column, size: int) -> Column:
-    """Sorted distinct hashes of ``size`` consecutive words, compared in lower case and without punctuation.
+def words_of(text: Column) -> Column:
+    """The words of a text, in lower case and without punctuation."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), lambda word: word != "")
 
-    Texts with fewer words have none.
-    """
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), lambda word: word != "")
+
+def shingle_hashes(text: Column, size: int) -> Column:
+    """Sorted distinct hashes of ``size`` consecutive words; texts with fewer words have none."""
     none = F.array().cast("array<bigint>")
 
     def joined(hashes: Column) -> Column:
@@ -43,7 +46,7 @@ def shingle_hashes(text: Column, size: int) -> Column:
         found = F.transform(starts, lambda i: F.xxhash64(*(F.get(hashes, i + j) for j in range(size))))
         return F.when(F.size(hashes) >= size, F.array_sort(F.array_distinct(found))).otherwise(none)
 
-    return F.coalesce(_bind(F.transform(words, lambda word: F.xxhash64(word)), joined), none)
+    return F.coalesce(_bind(F.transform(words_of(text), lambda word: F.xxhash64(word)), joined), none)
 
 
 def bin_load(shingles: int) -> float:
@@ -66,38 +69,70 @@ def samples(hashes: Column, load: float) -> Column:
     return _bind(hashes, least)
 
 
+def _tagged(hashes: Column, words: int, size_class: int) -> Column:
+    """Structs (words, size_class, hash) of an array of hashes."""
+    return F.transform(hashes, lambda x: F.struct(F.lit(words).alias("words"), F.lit(size_class).alias("size_class"), x.alias("hash")))
+
+
+def _benchmark_shingles(benchmark: DataFrame, longest: int) -> DataFrame:
+    """Distinct shingles of the items: item_id, words (in each shingle), hash, n_shingles.
+
+    Shingles have ``longest`` words, or as many as the item has if those are fewer.
+    """
+    items = benchmark.filter("item_id is not null").withColumn("n_words", F.size(words_of(F.coalesce("text", F.lit("")))))
+    words = items.groupBy("item_id").agg(F.least(F.lit(longest), F.max("n_words")).alias("words"))
+    by_words = [F.when(F.col("words") == size, shingle_hashes(F.col("text"), size)) for size in range(1, longest + 1)]
+    shingles = items.join(words, "item_id").select("item_id", "words", F.explode(F.coalesce(*by_words)).alias("hash")).distinct()
+    return shingles.join(shingles.groupBy("item_id").agg(F.count("*").alias("n_shingles")), "item_id")
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, percent: int = 80,
                        id_column: str = "doc_id", text_column: str = "text",
-                       item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
+                       item_column: str = "item_id", item_text_column: str = "text", least_words: int = 1) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds: doc_id, item_id, n_found, n_shingles.
 
     A document holds an item if at least ``percent`` per cent of the item's distinct
-    word shingles occur in it, anywhere. Case, punctuation and white space do not
-    matter. Items and texts with fewer than ``shingle_words`` words match nothing, nor
-    do rows without an id. Repeated ids count as one document or item with the shingles
-    of all their rows. Other columns are ignored.
+    word shingles occur in it, anywhere. An item with fewer than ``shingle_words`` words is
+    one shingle, so it must occur as a whole; items with fewer than ``least_words`` words are
+    left out. Case, punctuation and white space do not matter. Rows without an id or
+    without words match nothing. Repeated ids count as one document or item with the
+    shingles of all their rows. Other columns are ignored.
     """
-    items = benchmark.select(F.col(item_column).alias("item_id"), F.explode(
-        shingle_hashes(F.col(item_text_column), shingle_words)).alias("hash")).where("item_id is not null").distinct()
-    items = items.join(items.groupBy("item_id").agg(F.count("*").alias("n_shingles")), "item_id")
+    items = benchmark.select(F.col(item_column).alias("item_id"), F.col(item_text_column).alias("text"))
     # Written first, so that Spark knows its size and can send a small benchmark to the documents.
-    items = written(items)
-    least = items.agg(F.min("n_shingles")).first()[0] or 1
+    size_class = F.floor(F.log2("n_shingles")).cast("int")
+    items = written(_benchmark_shingles(items, shingle_words).filter(F.col("words") >= least_words).withColumn("size_class", size_class))
+    # One row per length of shingle and doubling of the item size, so a few dozen at most.
+    classes = items.groupBy("words", "size_class").agg(F.min("n_shingles").alias("least")).orderBy("words", "size_class").collect()
 
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).where("doc_id is not null")
-    hashes = shingle_hashes(F.col("text"), shingle_words)
-    sampled = samples(hashes, bin_load(math.ceil(least * percent / 100)))
-    candidates = written(rows.select("doc_id", F.explode(sampled).alias("hash")).join(
-        items.select("hash", "item_id"), "hash").select("doc_id", "item_id").distinct())
+
+    def sampled(size: int) -> Column:
+        """(words, size_class, hash) of the samples for all items with shingles of ``size`` words."""
+        def every(hashes: Column) -> Column:
+            return F.concat(*(_tagged(samples(hashes, bin_load(math.ceil(row.least * percent / 100))), size, row.size_class)
+                              for row in classes if row.words == size))
+        return _bind(shingle_hashes(F.col("text"), size), every)
+
+    sizes = sorted({row.words for row in classes})
+    none = F.array().cast("array<struct<words:int,size_class:int,hash:bigint>>")  # for a benchmark without items
+    candidates = written(rows.select("doc_id", F.inline(F.concat(none, *map(sampled, sizes)))).join(
+        items.select("words", "size_class", "hash", "item_id"), ["words", "size_class", "hash"]).select("doc_id", "item_id").distinct())
 
     suspects = rows.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
-    found = suspects.select("doc_id", F.explode(hashes).alias("hash")).join(items, "hash")
+    hashes = F.concat(none, *(_tagged(shingle_hashes(F.col("text"), size), size, 0) for size in sizes))
+    found = suspects.select("doc_id", F.inline(hashes)).drop("size_class").join(items, ["words", "hash"])
     found = found.groupBy("doc_id", "item_id", "n_shingles").agg(F.count_distinct("hash").alias("n_found"))
     found = found.where(F.col("n_found") * 100 >= F.col("n_shingles") * percent)
     return found.join(candidates, ["doc_id", "item_id"], "left_semi").select("doc_id", "item_id", "n_found", "n_shingles")
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs``, all columns, that hold no benchmark item. Rows without an id stay."""
-    held = find_contamination(docs, benchmark, id_column=id_column, **options).select(F.col("doc_id").alias(id_column)).distinct()
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", least_words: int = 5, **options) -> DataFrame:
+    """The rows of ``docs``, all columns, that hold no benchmark item. Rows without an id stay.
+
+    Items with fewer than ``least_words`` words remove nothing: such words occur in texts that have
+    nothing to do with the benchmark.
+    """
+    held = find_contamination(docs, benchmark, id_column=id_column, least_words=least_words, **options).select(
+        F.col("doc_id").alias(id_column)).distinct()
     return docs.join(written(held), id_column, "left_anti").select(*docs.columns)

@@ -39,6 +39,15 @@ def test_odd_rows(spark):
     assert find_contamination(docs, items.limit(0)).collect() == find_contamination(docs.limit(0), items).collect() == []
 
 
+def test_short_items_are_found_as_a_whole(spark):
+    rows = [(1, "Now: to BE, or not to be!"), (2, "to be"), (3, "be to"), (4, "Forty-two is the answer"), (5, "or not"), (6, ""), (7, None)]
+    items = [(1, "To be"), (2, "forty two"), (3, "not to be or"), (4, "or not to be"), (5, "answer"), (6, "?"), (7, "now to be or not to be")]
+    docs, benchmark = spark.createDataFrame(rows, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string")
+    found = sorted(map(tuple, find_contamination(docs, benchmark).collect()))
+    assert found == [(1, 1, 1, 1), (1, 4, 1, 1), (1, 7, 3, 3), (2, 1, 1, 1), (4, 2, 1, 1), (4, 5, 1, 1)]
+    assert sorted(row.doc_id for row in remove_contaminated(docs, benchmark).collect()) == [2, 3, 4, 5, 6, 7]
+
+
 def test_samples_follow_the_size(spark):
     sizes = [len(spark.range(n).agg(F.array_sort(F.collect_list(F.xxhash64("id"))).alias("h")).select(
         samples(F.col("h"), 2.0).alias("s")).first().s) for n in (40, 4000)]
