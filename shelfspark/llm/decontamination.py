@@ -5,10 +5,11 @@ are hardly alike. Here the number of samples follows the document's size. Each t
 shingle hashes are cut into bins, a power of two that grows with the number of
 shingles, and the smallest hash of every bin is its sample. An item's shingle is found
 if it is the sample of its bin. Items are partitioned by size, each partition holding
-those with up to twice as many shingles as the one before, and documents are sampled
-for each partition: its smallest item sets how full the bins may be, so that a document
-holding it meets it in at least one bin. Candidates are verified by exact containment of
-the item's shingles.
+those with up to twice as many shingles as the one before. Each partition's smallest item
+sets how full the bins may be, so that a document holding it meets it in at least one
+bin. Larger bins consist of smaller ones, so a document is sampled once, for the smallest
+items, and each sample tells for which bins it counts. Candidates are verified by exact
+containment of the item's shingles.
 
 Everything runs in DataFrame functions.
 """
@@ -59,19 +60,32 @@ def bin_load(shingles: int) -> float:
     return low
 
 
+def _bin_shift(shingles: Column, load: Column) -> Column:
+    """By how many bits hashes are shifted to give their bins, with at most ``load`` of a set's hashes per bin on average."""
+    return (F.lit(64) - F.least(F.lit(63), F.greatest(F.lit(1), F.ceil(F.log2(shingles / load))))).cast("int")
+
+
 def samples(hashes: Column, load: float) -> Column:
     """The smallest hash of every bin of a sorted set, with at most ``load`` hashes per bin on average."""
     def least(values: Column) -> Column:
-        bits = F.least(F.lit(63), F.greatest(F.lit(1), F.ceil(F.log2(F.size(values) / F.lit(load))))).cast("int")
-        return _bind(F.lit(64) - bits, lambda shift: F.filter(values, lambda x, i: (i == 0) | (
+        return _bind(_bin_shift(F.size(values), F.lit(load)), lambda shift: F.filter(values, lambda x, i: (i == 0) | (
             F.call_function("shiftright", x, shift) != F.call_function("shiftright", F.get(values, i - 1), shift))))
 
     return _bind(hashes, least)
 
 
-def _tagged(hashes: Column, words: int, size_class: int) -> Column:
-    """Structs (words, size_class, hash) of an array of hashes."""
-    return F.transform(hashes, lambda x: F.struct(F.lit(words).alias("words"), F.lit(size_class).alias("size_class"), x.alias("hash")))
+def _samples_with_gaps(hashes: Column, load: float, words: int) -> Column:
+    """Structs (words, hash, gap, shingles) of the samples; ``gap`` holds the bits in which a sample differs from the one before."""
+    def every(values: Column) -> Column:
+        return _bind(samples(values, load), lambda kept: F.transform(kept, lambda x, i: F.struct(
+            F.lit(words).alias("words"), x.alias("hash"), x.bitwiseXOR(F.get(kept, i - 1)).alias("gap"), F.size(values).alias("shingles"))))
+
+    return _bind(hashes, every)
+
+
+def _tagged(hashes: Column, words: int) -> Column:
+    """Structs (words, hash) of an array of hashes."""
+    return F.transform(hashes, lambda x: F.struct(F.lit(words).alias("words"), x.alias("hash")))
 
 
 def _benchmark_shingles(benchmark: DataFrame, longest: int) -> DataFrame:
@@ -107,21 +121,22 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, shingle_words: int
 
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).where("doc_id is not null")
 
-    def sampled(size: int) -> Column:
-        """(words, size_class, hash) of the samples for all items with shingles of ``size`` words."""
-        def every(hashes: Column) -> Column:
-            return F.concat(*(_tagged(samples(hashes, bin_load(math.ceil(row.least * percent / 100))), size, row.size_class)
-                              for row in classes if row.words == size))
-        return _bind(shingle_hashes(F.col("text"), size), every)
-
+    loads = {(row.words, row.size_class): bin_load(math.ceil(row.least * percent / 100)) for row in classes}
     sizes = sorted({row.words for row in classes})
-    none = F.array().cast("array<struct<words:int,size_class:int,hash:bigint>>")  # for a benchmark without items
-    candidates = written(rows.select("doc_id", F.inline(F.concat(none, *map(sampled, sizes)))).join(
-        items.select("words", "size_class", "hash", "item_id"), ["words", "size_class", "hash"]).select("doc_id", "item_id").distinct())
+    if not sizes:
+        return items.select(F.lit(None).cast(rows.schema["doc_id"].dataType).alias("doc_id"), "item_id",
+                            F.lit(None).cast("long").alias("n_found"), "n_shingles")
+    sampled = F.concat(*(_samples_with_gaps(
+        shingle_hashes(F.col("text"), size), min(load for (words, _), load in loads.items() if words == size), size) for size in sizes))
+    load = F.coalesce(*(F.when((F.col("words") == words) & (F.col("size_class") == size), F.lit(value)) for (words, size), value in loads.items()))
+    # A sample counts for an item if it is also the first of its bin among the bins for items of that size.
+    first = F.col("gap").isNull() | (F.call_function("shiftright", F.col("gap"), _bin_shift(F.col("shingles"), F.col("load"))) != 0)
+    candidates = written(rows.select("doc_id", F.inline(sampled)).join(
+        items.select("words", "hash", "item_id", load.alias("load")), ["words", "hash"]).filter(first).select("doc_id", "item_id").distinct())
 
     suspects = rows.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
-    hashes = F.concat(none, *(_tagged(shingle_hashes(F.col("text"), size), size, 0) for size in sizes))
-    found = suspects.select("doc_id", F.inline(hashes)).drop("size_class").join(items, ["words", "hash"])
+    hashes = F.concat(*(_tagged(shingle_hashes(F.col("text"), size), size) for size in sizes))
+    found = suspects.select("doc_id", F.inline(hashes)).join(items, ["words", "hash"])
     found = found.groupBy("doc_id", "item_id", "n_shingles").agg(F.count_distinct("hash").alias("n_found"))
     found = found.where(F.col("n_found") * 100 >= F.col("n_shingles") * percent)
     return found.join(candidates, ["doc_id", "item_id"], "left_semi").select("doc_id", "item_id", "n_found", "n_shingles")
