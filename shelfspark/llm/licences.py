@@ -25,14 +25,14 @@ _GNU_HEADER = (
 
 
 def _gnu(kind: str, version: str, date: str) -> list[str]:
-    """Notice, title and header of a GNU licence; the header also without its disclaimer."""
+    """Notices, title and header of a GNU licence; the header also without its disclaimer."""
     header = _GNU_HEADER.format(kind, version)
     return [f"This work is licensed under the GNU {kind}General Public License, version {version}",
+            f"Released under the GNU {kind}General Public License version {version}",
             f"GNU {kind}General Public License Version {version}, {date}", header, header[:header.index(" This program is dist")]]
 
 
-# Short notices and standard headers by SPDX identifier. The full texts lie in licence_texts; those of AGPL-3.0,
-# CC-BY-4.0 and CC-BY-NC-4.0 are adapted from their sister licences and serve for comparison only.
+# Short notices and standard headers by SPDX identifier. Full texts, where there are any, lie in licence_texts.
 TEMPLATES = {
     "MIT": ["Released under the MIT License"],
     "Apache-2.0": [
@@ -72,13 +72,26 @@ TEMPLATES = {
 # What tells a licence from its sisters; a passage without that term does not name it.
 NEEDED = {"GPL-1.0": "1", "GPL-2.0": "2", "GPL-3.0": "3", "LGPL-2.0": "library", "LGPL-2.1": "2", "LGPL-3.0": "3",
           "AGPL-3.0": "affero", "MPL-1.1": "1", "MPL-2.0": "2"}
-MENTION = r"(?i)licen[cs]e|copyright|creative commons|public domain|spdx|redistribution|permission (is|to)\b"
+MENTION = r"(?i)licen[cs]e|\b[al]?gpl|copyright|creative commons|public domain|spdx|redistribution|permission (is|to)\b"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)(\.[a-z]+)?$"
 
 
+# Short names of licences and versions, and what they stand for, in lower case.
+SHORT_NAMES = {
+    r"\b([al]?gpl|mpl)[- ]?v?\.? ?(?=\d)": "$1 version ", r"\bv\.? ?(?=\d)": "version ", r"\bagpl\b": "gnu affero general public license",
+    r"\blgpl\b": "gnu lesser general public license", r"\bgpl\b": "gnu general public license", r"\bmpl\b": "mozilla public license"}
+# "Not licensed under ..." names a licence that does not hold.
+DENIED = r"(?i)\bnot\s+(?:\w+\s+){0,2}(?:licen[cs]ed|released|available|distributed)\s+under\b[^.\r\n]*"
+# An SPDX expression of several licences, such as Apache-2.0 OR MIT.
+EXPRESSION = r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)+)"
+
+
 def _terms(text):
-    """Lower-case words and numbers; a version's trailing .0 is no part of it."""
-    plain = F.regexp_replace(F.lower(text), r"(\d)\.0\b", "$1")
+    """Lower-case words and numbers, short names written out; a version's trailing .0 is no part of it."""
+    plain = F.lower(text)
+    for short, name in SHORT_NAMES.items():
+        plain = F.regexp_replace(plain, short, name)
+    plain = F.regexp_replace(plain, r"(\d)\.0\b", "$1")
     return F.filter(F.split(plain, r"[^\p{L}\p{N}]+"), lambda term: term != "")
 
 
@@ -93,8 +106,9 @@ def _known_terms(files: DataFrame) -> DataFrame:
     Terms weigh by the number of licences that hold them.
     """
     texts = package_files("shelfspark.llm") / "licence_texts"
-    every = [(licence, text) for licence, short in TEMPLATES.items()
-             for text in (*short, f"SPDX-License-Identifier: {licence}", (texts / f"{licence}.txt").read_text("utf-8"))]
+    full = {licence: texts / f"{licence}.txt" for licence in TEMPLATES}
+    every = [(licence, text) for licence, short in TEMPLATES.items() for text in (
+        *short, f"SPDX-License-Identifier: {licence}", *([full[licence].read_text("utf-8")] if full[licence].is_file() else []))]
     rows = F.array(*(F.struct(F.lit(place).alias("template"), F.lit(licence).alias("licence"),
                               F.lit(NEEDED.get(licence)).cast("string").alias("needed"), F.lit(text).alias("text"))
                      for place, (licence, text) in enumerate(every)))
@@ -155,15 +169,19 @@ def scan_licences(files: DataFrame, least: float = 0.6, id_column: str = "file_i
     inherited from the nearest licence file above it, and null without either; then the
     licence is null too. Paths are split at slashes. Null and empty texts have no
     notice, null paths inherit nothing. Of several licence files in a directory the
-    closest to a template counts, then the first by name. Repeated rows give repeated
-    results; other columns are ignored.
+    closest to a template counts, then the first by name. An SPDX expression of several
+    licences is reported as it stands. Licences that a file says it is not under do not
+    count. Repeated rows give repeated results; other columns are ignored.
     """
     rows = files.select(F.col(id_column).alias("file_id"), F.col(path_column).alias("path"), F.col(text_column).alias("text"))
-    rows = written(rows.select("file_id", "path", _passages(F.col("text")).alias("passages")))
+    text = F.when(F.col("text").rlike(DENIED), F.regexp_replace("text", DENIED, " ")).otherwise(F.col("text"))
+    rows = written(rows.select("file_id", "path", F.regexp_extract("text", EXPRESSION, 1).alias("expression"), _passages(text).alias("passages")))
     passages = rows.select(F.explode("passages").alias("text")).select(F.md5("text").alias("key"), "text")
     found = written(notices(passages.groupBy("key").agg(F.first("text").alias("text")), least))
     own = rows.select("file_id", "path", F.explode("passages").alias("text")).withColumn("key", F.md5("text")).drop("text").join(found, "key")
-    own = written(own.groupBy("file_id", "path").agg(F.min(F.struct((-F.col("score")).alias("rank"), "licence")).alias("best")).select(
+    own = own.select("file_id", "path", (-F.col("score")).alias("rank"), F.lit(1).alias("place"), "licence").unionByName(
+        rows.filter("expression <> ''").select("file_id", "path", F.lit(-1.0).alias("rank"), F.lit(0).alias("place"), F.col("expression").alias("licence")))
+    own = written(own.groupBy("file_id", "path").agg(F.min(F.struct("rank", "place", "licence")).alias("best")).select(
         F.col("file_id").alias("_id"), F.col("path").alias("_path"), F.col("best.licence").alias("licence"), (-F.col("best.rank")).alias("score")))
 
     parent = F.regexp_replace("_path", r"/?[^/]*$", "")

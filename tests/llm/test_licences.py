@@ -45,3 +45,12 @@ the Free Software Foundation; either version 2 of the License, or
     found = {row.file_id: row for row in scan_licences(files).collect()}
     assert {i: row.licence for i, row in found.items()} == {i: licence for i, (_, _, licence) in texts.items()}
     assert {i for i, row in found.items() if row.origin == "directory"} == {"unversioned", "below"}
+
+
+def test_short_names_denials_and_expressions(spark):
+    notices = {
+        "Licensed under the GPL v3.": "GPL-3.0", "GNU General Public License v2 or later": "GPL-2.0", "Released under the LGPLv3": "LGPL-3.0",
+        "Not licensed under the MIT License": None, "This is not released under the GPL v3.\nReleased under the MIT License": "MIT",
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": "Apache-2.0 OR MIT", "// SPDX-License-Identifier: MIT": "MIT"}
+    files = spark.createDataFrame([(text, None, text) for text in notices], "file_id string, path string, text string")
+    assert {row.file_id: row.licence for row in scan_licences(files).collect()} == notices
