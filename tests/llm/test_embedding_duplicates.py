@@ -30,3 +30,18 @@ def test_equals_brute_force(spark, monkeypatch, block):
     frame = spark.createDataFrame([(i, x, 1) for i, x in rows], "vec_id long, embedding array<float>, content int")
     assert sorted(map(tuple, link_embeddings(frame).collect())) == brute_force(rows, 0.95)
     assert link_embeddings(frame.limit(0)).collect() == []
+
+
+def test_a_vector_is_shuffled_a_few_times_however_long_the_table(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "BLOCK", 16)
+    draw = np.random.default_rng(3)
+    tables, write = [], embedding_duplicates.written
+    monkeypatch.setattr(embedding_duplicates, "written", lambda df: tables.append(write(df)) or tables[-1])
+    copies = []
+    for count in (400, 1600):
+        tables.clear()
+        rows = [(i, [float(x) for x in draw.normal(size=32)]) for i in range(count)]
+        assert link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).count() == count
+        blocks = next(table for table in tables if {"a", "b", "block"} <= set(table.columns))
+        copies.append(blocks.groupBy("block").count().agg({"count": "max"}).first()[0])
+    assert max(copies) <= embedding_duplicates.STRETCHES + 1
