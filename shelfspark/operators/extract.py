@@ -20,6 +20,10 @@ from shelfspark.functions import html, records
 from shelfspark.functions.records import HtmlProfile
 from shelfspark.session import ship_code
 
+# Bodies that a task holds as Python strings at a time. Arrow batches are larger, and their
+# strings and records together would take several times the memory of the batch.
+BODIES = 64
+
 _ARROW_TYPES = {
     T.StringType: pa.string(),
     T.LongType: pa.int64(),
@@ -35,6 +39,13 @@ def _arrow_type(dtype: T.DataType):
     raise TypeError(f"unsupported column type for extraction: {dtype}")
 
 
+def small_batches(batches):
+    """The rows of Arrow batches in slices of at most ``BODIES``."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, BODIES):
+            yield batch.slice(start, BODIES)
+
+
 def map_records(df: DataFrame, body_col: str, keys: list[str],
                 parser: Callable[[str | None], list[tuple]],
                 fields: list[tuple[str, T.DataType]]) -> DataFrame:
@@ -58,7 +69,7 @@ def map_records(df: DataFrame, body_col: str, keys: list[str],
     n_keys = len(keys)
 
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             key_values = [batch.column(k).to_pylist() for k in keys]
             bodies = batch.column(body_col).to_pylist()
             columns: list[list] = [[] for _ in names]
