@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.operators.bloom import bloom_filter, maybe_in
-from shelfspark.session import checkpoint_dir
 from shelfspark.sources import captures as C
 from shelfspark.sources.tables import read_table, stored
 
@@ -118,11 +117,10 @@ class Inputs:
 
     @cached_property
     def listing_parsed(self) -> DataFrame:
-        """Every listing page parsed once; checkpointed, since chains, cards and learning all read it."""
+        """Every listing page parsed once and stored, since chains, cards and learning all read it."""
         from shelfspark.plans.crawl import parse_listings
 
-        checkpoint_dir(self.spark)
-        return parse_listings(self.listing_latest).checkpoint()
+        return stored(parse_listings(self.listing_latest))
 
     @cached_property
     def tree(self) -> DataFrame:

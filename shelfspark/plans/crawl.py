@@ -15,7 +15,7 @@ from shelfspark.operators.chains import chain_outcomes, resolve_chains, update_c
 from shelfspark.operators.extract import extract_html_many, first_record
 from shelfspark.operators.tree import flatten_category_tree
 from shelfspark.plans import profiles as P
-from shelfspark.session import checkpoint_dir
+from shelfspark.sources.tables import stored
 
 
 def captures_of(latest: DataFrame, source: str, contains: str | None = None,
@@ -195,8 +195,7 @@ def empty_result_pages(latest: DataFrame) -> DataFrame:
 
 def chain_inputs(parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(next links, pages a chain may visit, stop pages) from the parsed listing pages."""
-    checkpoint_dir(parsed.sparkSession)
-    links = next_links(parsed).checkpoint()
+    links = stored(next_links(parsed))
     stops = parsed.filter((F.col("kind") == "page") & F.col("empty")).select("url")
     visitable = links.join(stops, "url", "left_anti")
     return links, visitable, stops
