@@ -36,6 +36,15 @@ def test_targets_are_met(spark, monkeypatch):
     assert sorted(map(str, mix)) == sorted(map(str, mix_sources(docs.repartition(5), CURRICULUM).collect()))
 
 
+def test_copies_are_numbered_in_training_order(spark):
+    rows, docs = made_up(spark)
+    mix = mix_sources(docs.repartition(7), CURRICULUM).collect()
+    order = sorted((place, time) for row in mix for place, time in zip(row.places, row.times, strict=True))
+    assert len(mix) == len(rows) and len(order) > len(rows)
+    assert [place for place, _ in order] == list(range(len(order)))
+    assert [time for _, time in order] == sorted(time for _, time in order)
+
+
 def test_excess_is_reshared(spark):
     sources = spark.createDataFrame([("a", 10, 5.0), ("b", 30, 2.0), ("c", 60, 1.0)], "source string, source_size long, weight double")
     found = {row.source: row.target for row in source_targets(sources, 1.5, 2.0).collect()}
