@@ -33,6 +33,7 @@ from shelfspark.operators.learn import apply_learned, learn_rules
 from shelfspark.plans import extracts
 from shelfspark.plans import profiles as P
 from shelfspark.plans.crawl import captures_of
+from shelfspark.sources.tables import stored
 
 def _non_empty(c: Column) -> Column:
     return c.isNotNull() & (c != "")
@@ -188,8 +189,9 @@ def shop_listings(shop_cards: DataFrame, chains: DataFrame, requests: DataFrame,
     if seen is not None:
         cards = exclude_seen(cards.withColumnRenamed("item_url", "request_url"), seen).withColumnRenamed(
             "request_url", "item_url")
-    first = dedup_keep_first(cards, "item_url", ["seed_id", "page_no", "item_pos"])
-    classified = classify(first, "name", keyword_rules_of(keyword_rules, P.ITEM_TO_CATEGORY), "category")
+    # Matching reads its rows twice, once for their distinct texts: keep them rather than re-derive them.
+    first = stored(dedup_keep_first(cards, "item_url", ["seed_id", "page_no", "item_pos"]))
+    classified = stored(classify(first, "name", keyword_rules_of(keyword_rules, P.ITEM_TO_CATEGORY), "category"))
     branded = resolve_brand(classified, ["name"], brand_rules_ranked(brand_rules))
     return branded.select(
         "category", "manufacturer", "brand",
